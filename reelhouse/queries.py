@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import reports
+from reelhouse.plans import rentals, reports
 from reelhouse.tables import RentalTables
 
 
@@ -64,6 +64,86 @@ def top_category_id_by_city_pattern(spark: SparkSession, root: str) -> DataFrame
     return reports.top_category_id_by_city_pattern(_tables(spark, root))
 
 
+# Rental analytics ----------------------------------------------------------
+
+
+def revenue_by_category_month(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.revenue_by_category_month(_tables(spark, root))
+
+
+def revenue_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.revenue_by_city(_tables(spark, root))
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.customer_lifetime_value(_tables(spark, root))
+
+
+def top_customers_by_spend(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.top_customers_by_spend(_tables(spark, root))
+
+
+def top_films_by_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.top_films_by_rentals(_tables(spark, root))
+
+
+def films_never_rented(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.films_never_rented(_tables(spark, root))
+
+
+def overdue_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.overdue_rentals(_tables(spark, root))
+
+
+def open_rentals_as_of(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.open_rentals_as_of(_tables(spark, root))
+
+
+def inventory_utilization(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.inventory_utilization(_tables(spark, root))
+
+
+def store_monthly_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.store_monthly_rentals(_tables(spark, root))
+
+
+def category_rank_per_city(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.category_rank_per_city(_tables(spark, root))
+
+
+def daily_rental_activity(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.daily_rental_activity(_tables(spark, root))
+
+
+def actor_category_breadth(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.actor_category_breadth(_tables(spark, root))
+
+
+def rental_duration_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.rental_duration_by_category(_tables(spark, root))
+
+
+def monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.monthly_active_customers(_tables(spark, root))
+
+
+def unpaid_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.unpaid_rentals(_tables(spark, root))
+
+
+def duplicate_renter_emails(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.duplicate_renter_emails(_tables(spark, root))
+
+
+def late_return_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.late_return_rate_by_category(_tables(spark, root))
+
+
+def renter_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.renter_cohort_retention(_tables(spark, root))
+
+
 REFERENCE_SQL: dict[str, str] = {
     **reports.REPORT_SQL,
+    **rentals.RENTAL_SQL,
 }
