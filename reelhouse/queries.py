@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import rentals, reports
-from reelhouse.tables import RentalTables
+from reelhouse.plans import feed, rentals, reports
+from reelhouse.session import new_work_dir
+from reelhouse.tables import RentalTables, read_table
 
 
 def _tables(spark: SparkSession, root: str) -> RentalTables:
@@ -143,7 +144,45 @@ def renter_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return rentals.renter_cohort_retention(_tables(spark, root))
 
 
+# Out-of-stock feed -----------------------------------------------------------
+
+def _answers(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "stock_feed")
+
+
+def feed_status_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Classifies every answer; bad ones are written with their reason to a
+    quarantine table in a fresh folder under the checkpoint root."""
+    classified = feed.classify_answers(_answers(spark, root))
+    (classified.where(~classified.good)
+     .select("fetch_id", "ds", "status", "reason", "body", "fetched_at")
+     .write.mode("error").partitionBy("reason")
+     .parquet(new_work_dir(spark, "feed_quarantine")))
+    return classified.select("fetch_id", "ds", "status", "good", "reason")
+
+
+def feed_items(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_items(_answers(spark, root))
+
+
+def out_of_stock_days_per_product(spark: SparkSession, root: str) -> DataFrame:
+    return feed.out_of_stock_days_per_product(feed.feed_items(_answers(spark, root)))
+
+
+def out_of_stock_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return feed.out_of_stock_streaks(feed.feed_items(_answers(spark, root)))
+
+
+def feed_fetch_health(spark: SparkSession, root: str) -> DataFrame:
+    return feed.fetch_health(_answers(spark, root))
+
+
+def approx_distinct_out_of_stock_products(spark: SparkSession, root: str) -> DataFrame:
+    return feed.approx_distinct_products_per_month(feed.feed_items(_answers(spark, root)))
+
+
 REFERENCE_SQL: dict[str, str] = {
     **reports.REPORT_SQL,
     **rentals.RENTAL_SQL,
+    **feed.FEED_SQL,
 }
