@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.jobs.snapshots import snapshot_tables
+from reelhouse.landing.snapshots import read_snapshot, write_snapshot
 from reelhouse.plans import feed, rentals, reports
 from reelhouse.session import new_work_dir
 from reelhouse.tables import RentalTables, read_table
@@ -181,8 +183,42 @@ def approx_distinct_out_of_stock_products(spark: SparkSession, root: str) -> Dat
     return feed.approx_distinct_products_per_month(feed.feed_items(_answers(spark, root)))
 
 
+# Table snapshots -------------------------------------------------------------
+
+SNAPSHOT_DS = "2022-02-07"
+
+
+def csv_table_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot of address as dated CSV, read back with address's schema."""
+    address = read_table(spark, root, "address")
+    out = new_work_dir(spark, "snapshots")
+    write_snapshot(address, out, "address", SNAPSHOT_DS)
+    return read_snapshot(spark, out, "address", SNAPSHOT_DS, address.schema)
+
+
+def multi_table_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Dated CSV snapshots of five tables, with the rows written per table."""
+    names = ["category", "city", "address", "renter", "inventory"]
+    result = snapshot_tables(spark, {n: read_table(spark, root, n) for n in names},
+                             new_work_dir(spark, "snapshots"), SNAPSHOT_DS)
+    return result.select("table_name", "ds", "row_count")
+
+
+CSV_TABLE_SNAPSHOT_SQL = "SELECT * FROM address"
+
+MULTI_TABLE_SNAPSHOT_SQL = """
+SELECT 'category' AS table_name, DATE '2022-02-07' AS ds, count(*) AS row_count FROM category
+UNION ALL SELECT 'city', DATE '2022-02-07', count(*) FROM city
+UNION ALL SELECT 'address', DATE '2022-02-07', count(*) FROM address
+UNION ALL SELECT 'renter', DATE '2022-02-07', count(*) FROM renter
+UNION ALL SELECT 'inventory', DATE '2022-02-07', count(*) FROM inventory
+"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     **reports.REPORT_SQL,
     **rentals.RENTAL_SQL,
     **feed.FEED_SQL,
+    "csv_table_snapshot": CSV_TABLE_SNAPSHOT_SQL,
+    "multi_table_snapshot": MULTI_TABLE_SNAPSHOT_SQL,
 }
