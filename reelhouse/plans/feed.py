@@ -171,7 +171,15 @@ SELECT CAST(date_trunc('month', ds) AS DATE) AS month, CAST(count(*) AS BIGINT)
 FROM {_CLASSIFIED} GROUP BY 1
 """
 
+FEED_STREAM_SQL = f"SELECT * FROM {_LANDED}"
+
+LANDED_FEED_READ_SQL = f"""
+SELECT ds, body FROM {_LANDED} WHERE ds BETWEEN DATE '2022-06-01' AND DATE '2022-06-30'
+"""
+
 FEED_SQL = {
+    "feed_stream": FEED_STREAM_SQL,
+    "feed_items_stream": FEED_ITEMS_SQL,
     "feed_status_gate": FEED_STATUS_GATE_SQL,
     "feed_items": FEED_ITEMS_SQL,
     "out_of_stock_days_per_product": OUT_OF_STOCK_DAYS_PER_PRODUCT_SQL,

@@ -491,7 +491,32 @@ SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, m.month) AS INTEG
 FROM m JOIN c USING (customer_id) GROUP BY 1, 2
 """
 
+RENTAL_STREAM_HOURLY_SQL = """
+SELECT date_trunc('hour', rental_date) AS hour_start, CAST(count(DISTINCT rental_id) AS BIGINT) AS rentals
+FROM rental GROUP BY 1
+"""
+
+PAYMENT_STREAM_DAILY_REVENUE_SQL = f"""
+SELECT CAST(payment_date AS DATE) AS day, CAST(sum(amount) AS DECIMAL(17,2)) AS revenue,
+       CAST(count(*) AS BIGINT) AS payments
+FROM {_PAYMENT} GROUP BY 1
+"""
+
+RENTAL_LATEST_STATE_SQL = f"""
+SELECT rental_id, rental_date, inventory_id, customer_id, return_date, staff_id, last_update FROM {_RENTAL}
+"""
+
+OPEN_RENTALS_STREAM_SQL = f"""
+SELECT i.store_id, CAST(count(*) FILTER (WHERE r.return_date IS NULL) AS BIGINT) AS out
+FROM {_RENTAL} r JOIN inventory i ON i.inventory_id = r.inventory_id GROUP BY 1
+"""
+
 RENTAL_SQL = {
+    "rental_stream_hourly": RENTAL_STREAM_HOURLY_SQL,
+    "payment_stream_daily_revenue": PAYMENT_STREAM_DAILY_REVENUE_SQL,
+    "rental_state_stream_upsert": RENTAL_LATEST_STATE_SQL,
+    "rental_latest_state": RENTAL_LATEST_STATE_SQL,
+    "open_rentals_stream": OPEN_RENTALS_STREAM_SQL,
     "revenue_by_category_month": REVENUE_BY_CATEGORY_MONTH_SQL,
     "revenue_by_city": REVENUE_BY_CITY_SQL,
     "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE_SQL,

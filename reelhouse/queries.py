@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.jobs.snapshots import snapshot_tables
+from reelhouse.landing.feed import read_documents
 from reelhouse.landing.snapshots import read_snapshot, write_snapshot
 from reelhouse.plans import feed, rentals, reports
 from reelhouse.session import new_work_dir
+from reelhouse.streaming import jobs as streams
 from reelhouse.tables import RentalTables, read_table
 
 
@@ -204,6 +206,64 @@ def multi_table_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return result.select("table_name", "ds", "row_count")
 
 
+# Streams ---------------------------------------------------------------------
+
+def _run_stream(start) -> None:
+    query = start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
+    schema = read_table(spark, root, name).schema
+    return streams.table_stream(spark, root, schema, name=name)
+
+
+def rental_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "rental_hourly")
+    _run_stream(lambda: streams.start_rental_hourly(
+        _stream_of(spark, root, "rental"), f"{work}/table", f"{work}/checkpoint"))
+    return streams.read_rental_hourly(spark, f"{work}/table")
+
+
+def payment_stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "payment_daily")
+    _run_stream(lambda: streams.start_payment_daily_revenue(
+        _stream_of(spark, root, "payment"), f"{work}/table", f"{work}/checkpoint"))
+    return streams.read_payment_daily_revenue(spark, f"{work}/table")
+
+
+def rental_state_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "rental_state")
+    _run_stream(lambda: streams.start_rental_state_upsert(
+        _stream_of(spark, root, "rental"), f"{work}/table", f"{work}/checkpoint"))
+    return streams.read_rental_state(spark, f"{work}/table")
+
+
+def open_rentals_stream(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "open_rentals")
+    _run_stream(lambda: streams.start_open_rentals(
+        _stream_of(spark, root, "rental"), read_table(spark, root, "inventory"),
+        f"{work}/state", f"{work}/counts", f"{work}/checkpoint"))
+    return streams.read_open_rentals(spark, f"{work}/counts")
+
+
+def feed_stream(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "feed_stream")
+    _run_stream(lambda: streams.start_feed_landing(
+        _stream_of(spark, root, "stock_feed"), f"{work}/landing", f"{work}/checkpoint"))
+    return read_documents(spark, f"{work}/landing").select("ds", "fetch_id", "fetched_at", "body")
+
+
+def feed_items_stream(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "feed_items_stream")
+    _run_stream(lambda: streams.start_feed_landing(
+        _stream_of(spark, root, "stock_feed"), f"{work}/landing", f"{work}/checkpoint",
+        items_table=f"{work}/items"))
+    return streams.read_feed_items(spark, f"{work}/items")
+
+
 CSV_TABLE_SNAPSHOT_SQL = "SELECT * FROM address"
 
 MULTI_TABLE_SNAPSHOT_SQL = """
