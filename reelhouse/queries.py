@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.jobs.snapshots import snapshot_tables
 from reelhouse.landing.feed import read_documents
 from reelhouse.landing.snapshots import read_snapshot, write_snapshot
-from reelhouse.plans import feed, rentals, reports
+from reelhouse.plans import approx, feed, graphs, quality, rentals, reports
+from reelhouse.sources.jdbc import scan_key_ranges
 from reelhouse.session import new_work_dir
 from reelhouse.streaming import jobs as streams
 from reelhouse.tables import RentalTables, read_table
@@ -264,6 +265,59 @@ def feed_items_stream(spark: SparkSession, root: str) -> DataFrame:
     return streams.read_feed_items(spark, f"{work}/items")
 
 
+# Current state and quality ---------------------------------------------------
+
+def rental_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    return quality.rental_latest_state(_tables(spark, root), new_work_dir(spark, "rental_current"))
+
+
+def payment_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return quality.payment_dedup(_tables(spark, root), new_work_dir(spark, "payment_unique"))
+
+
+def rental_tables_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts per table and check; violating rows are written to a
+    quarantine folder per check."""
+    return quality.validate(_tables(spark, root), quarantine_root=new_work_dir(spark, "quarantine"))
+
+
+def database_table_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The rental table read as 16 parallel key ranges of rental_id."""
+    return scan_key_ranges(read_table(spark, root, "rental"), "rental_id", 16)
+
+
+# Approximate answers and samples ---------------------------------------------
+
+def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_monthly_active_customers(_tables(spark, root))
+
+
+def approx_rental_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_rental_length_quantiles(_tables(spark, root))
+
+
+def approx_top_films(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_films(_tables(spark, root))
+
+
+def sampled_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return approx.sampled_rentals(read_table(spark, root, "rental"), 0.01, 42)
+
+
+# Graphs ----------------------------------------------------------------------
+
+def actor_costar_components(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.actor_costar_components(_tables(spark, root))
+
+
+def actor_costar_distance(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.actor_costar_distance(_tables(spark, root))
+
+
+def renter_household_groups(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.renter_household_groups(_tables(spark, root))
+
+
 CSV_TABLE_SNAPSHOT_SQL = "SELECT * FROM address"
 
 MULTI_TABLE_SNAPSHOT_SQL = """
@@ -279,6 +333,9 @@ REFERENCE_SQL: dict[str, str] = {
     **reports.REPORT_SQL,
     **rentals.RENTAL_SQL,
     **feed.FEED_SQL,
+    **quality.QUALITY_SQL,
+    **graphs.GRAPH_SQL,
+    "database_table_scan": "SELECT * FROM rental",
     "csv_table_snapshot": CSV_TABLE_SNAPSHOT_SQL,
     "multi_table_snapshot": MULTI_TABLE_SNAPSHOT_SQL,
 }
