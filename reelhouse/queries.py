@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.jobs.snapshots import snapshot_tables
 from reelhouse.landing.feed import read_documents
 from reelhouse.landing.snapshots import read_snapshot, write_snapshot
-from reelhouse.plans import approx, feed, graphs, quality, rentals, reports
+from reelhouse.plans import approx, feed, graphs, models, quality, rentals, reports
 from reelhouse.sources.jdbc import scan_key_ranges
 from reelhouse.session import new_work_dir
 from reelhouse.streaming import jobs as streams
@@ -318,6 +318,24 @@ def renter_household_groups(spark: SparkSession, root: str) -> DataFrame:
     return graphs.renter_household_groups(_tables(spark, root))
 
 
+# Learned reports --------------------------------------------------------------
+
+def film_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return models.film_recommendations(_tables(spark, root))
+
+
+def rental_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.rental_demand_forecast(_tables(spark, root))
+
+
+def renter_activity_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.renter_activity_model(_tables(spark, root))
+
+
+def renter_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.renter_segments(_tables(spark, root))
+
+
 CSV_TABLE_SNAPSHOT_SQL = "SELECT * FROM address"
 
 MULTI_TABLE_SNAPSHOT_SQL = """
