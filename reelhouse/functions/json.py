@@ -11,25 +11,29 @@ fields then runs JVM-side on the variant value.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _reject_constant(name: str):
-    raise ValueError(f"not JSON: {name}")
+# Executors get this module's functions by value, so they need not be able to
+# import the package themselves.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-_DECODER = json.JSONDecoder(parse_constant=_reject_constant)
+def _reject_constant(name: str):
+    raise ValueError(f"not JSON: {name}")
 
 
-def _valid(text) -> bool:
+def _valid(decoder: json.JSONDecoder, text) -> bool:
     if text is None:
         return False
     try:
-        _DECODER.decode(text)
+        decoder.decode(text)
     except (ValueError, RecursionError):
         return False
     return True
@@ -37,7 +41,8 @@ def _valid(text) -> bool:
 
 @F.pandas_udf(T.BooleanType())
 def _is_json_text(texts: pd.Series) -> pd.Series:
-    return texts.map(_valid).astype(bool)
+    decoder = json.JSONDecoder(parse_constant=_reject_constant)
+    return texts.map(lambda text: _valid(decoder, text)).astype(bool)
 
 
 def is_json_text(c) -> Column:

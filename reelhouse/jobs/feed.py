@@ -38,14 +38,14 @@ class BadAnswer(RuntimeError):
     """A date's answer was missing, not HTTP 200, or not one JSON text."""
 
 
-def rest_fetcher(spark: SparkSession, options: dict[str, str]) -> Fetcher:
+def rest_fetcher(spark: SparkSession, options: dict[str, str], transport_class=None) -> Fetcher:
     """Fetch dates from the REST API with the ``daily_api`` source."""
     def fetch(dates: list[dt.date]) -> DataFrame:
         opts = dict(options)
         opts.pop("start", None)
         opts.pop("end", None)
         opts["dates"] = ",".join(d.isoformat() for d in dates)
-        return read_answers(spark, opts)
+        return read_answers(spark, opts, transport_class)
     return fetch
 
 

@@ -22,7 +22,7 @@ from reelhouse.functions.time import (
 )
 from reelhouse.operators.dates import date_spine
 from reelhouse.operators.ranking import top_k, top_n_with_ties
-from reelhouse.tables import RentalTables
+from reelhouse.tables import RentalTables, payments_by_rental
 
 
 def _copy_film(t: RentalTables) -> DataFrame:
@@ -57,8 +57,7 @@ def _instant(value: str | dt.datetime) -> F.Column:
 
 def revenue_by_category_month(t: RentalTables) -> DataFrame:
     """Revenue and payment count per (category_id, UTC month of payment)."""
-    per_rental = (t.unique_payments()
-                  .where(F.col("rental_id").isNotNull())
+    per_rental = (payments_by_rental(t.payment)
                   .groupBy("rental_id", month_start("payment_date").alias("month"))
                   .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("payments")))
     rentals = t.current_rentals().select("rental_id", "inventory_id")
@@ -203,14 +202,13 @@ def store_monthly_rentals(t: RentalTables) -> DataFrame:
 
 def category_rank_per_city(t: RentalTables, n: int = 3) -> DataFrame:
     """Per city id, its ``n`` most rented categories by dense rank, ties kept."""
-    per_pair = (t.current_rentals()
-                .groupBy("customer_id", "inventory_id").agg(F.count(F.lit(1)).alias("n")))
     copy_category = (_copy_film(t).join(_film_categories(t), "film_id")
                      .select("inventory_id", "category_id"))
-    counts = (per_pair.join(_customer_city(t).select("customer_id", "city_id"), "customer_id")
+    counts = (t.current_rentals().select("customer_id", "inventory_id")
+              .join(_customer_city(t).select("customer_id", "city_id"), "customer_id")
               .join(copy_category, "inventory_id")
               .groupBy("city_id", "category_id")
-              .agg(F.sum("n").cast("bigint").alias("rentals")))
+              .agg(F.count(F.lit(1)).cast("bigint").alias("rentals")))
     ranked = top_n_with_ties(counts, "rentals", n, method="dense", partition_by=["city_id"])
     return ranked.select("city_id", "category_id", "rentals", F.col("rank").cast("int").alias("rank"))
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.time import elapsed_micros, epoch_seconds, micros_to_seconds
 from reelhouse.operators.ranking import first_per_group, top_k, top_n_with_ties
 from reelhouse.operators.patterns import tag_patterns
-from reelhouse.tables import RentalTables
+from reelhouse.tables import RentalTables, payments_by_rental
 
 DEFAULT_CATEGORY = "Children"
 DEFAULT_PATTERNS = ("a%", "%-%")
@@ -60,15 +60,14 @@ def top_actors_by_rental_duration(t: RentalTables, k: int = 10) -> DataFrame:
 def revenue_per_film(t: RentalTables) -> DataFrame:
     """Sum of payments per film, through the rental and its copy.
 
-    Payments are summed per rental before meeting the rental table, and per
-    film before meeting the bridge, so each join sees one row per key."""
-    per_rental = (t.unique_payments()
-                  .where(F.col("rental_id").isNotNull())
+    Payments are de-duplicated and summed per rental in the partitioning the
+    current rentals already have, so that join needs no further shuffle; the
+    sum per film comes before the bridge, which then sees one row per film."""
+    per_rental = (payments_by_rental(t.payment)
                   .groupBy("rental_id").agg(F.sum("amount").alias("amount")))
     rentals = t.current_rentals().select("rental_id", "inventory_id")
-    per_copy = (per_rental.join(rentals, "rental_id")
-                .groupBy("inventory_id").agg(F.sum("amount").alias("amount")))
-    return (per_copy.join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
+    return (per_rental.join(rentals, "rental_id")
+            .join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
             .groupBy("film_id").agg(F.sum("amount").alias("amount")))
 
 
@@ -151,30 +150,26 @@ def _customer_patterns(t: RentalTables, patterns: Sequence[str], ignore_case: bo
 
 
 def _copy_categories(t: RentalTables) -> DataFrame:
-    """(inventory_id, category_id) for every category of each copy's film;
-    only categories present in the category table."""
+    """(inventory_id, category_id, name) for every category of each copy's
+    film; only categories present in the category table."""
     return (t.inventory.select("inventory_id", "film_id")
             .join(t.film_category_pairs(), "film_id")
-            .join(t.category.select("category_id"), "category_id")
-            .select("inventory_id", "category_id"))
-
-
-def _rental_time_per_pattern_category(t: RentalTables, patterns: Sequence[str],
-                                      ignore_case: bool, measure) -> DataFrame:
-    """Total rental time per (city_filter, category_id).
-
-    Rental time is first summed per (customer_id, inventory_id), which
-    collapses the corporate account's rentals map-side; the small
-    customer-pattern and copy-category maps are joined afterwards."""
-    rentals = (t.current_rentals()
-               .select("customer_id", "inventory_id", measure.alias("span"))
-               .groupBy("customer_id", "inventory_id")
-               .agg(F.sum("span").alias("span")))
-    return (rentals
+            .join(t.category.select("category_id", "name"), "category_id")
+            .select("inventory_id", "category_id", "name"))
+
+
+def _rental_spans_by_pattern(t: RentalTables, patterns: Sequence[str], ignore_case: bool,
+                             measure) -> DataFrame:
+    """(city_filter, category_id, name, span) per current rental, for every
+    pattern its customer's city matches and every category of its film.
+
+    Both maps joined here are dimension-sized (customers in matching cities;
+    copies to categories); the fact side is shuffled once, for its current
+    state, and the aggregation that follows is partial per task."""
+    return (t.current_rentals()
+            .select("customer_id", "inventory_id", measure.alias("span"))
             .join(_customer_patterns(t, patterns, ignore_case), "customer_id")
-            .join(_copy_categories(t), "inventory_id")
-            .groupBy("city_filter", "category_id")
-            .agg(F.sum("span").alias("span")))
+            .join(_copy_categories(t), "inventory_id"))
 
 
 def top_category_by_city_pattern(t: RentalTables, patterns: Sequence[str] = DEFAULT_PATTERNS,
@@ -185,8 +180,7 @@ def top_category_by_city_pattern(t: RentalTables, patterns: Sequence[str] = DEFA
     NULL totals (no returned rental) rank lowest; ``nulls_first=True`` ranks
     them highest instead, as a database sorting NULLs first would."""
     micros = elapsed_micros("rental_date", "return_date").cast("decimal(38,0)")
-    per_id = _rental_time_per_pattern_category(t, patterns, True, micros)
-    by_name = (per_id.join(t.category.select("category_id", "name"), "category_id")
+    by_name = (_rental_spans_by_pattern(t, patterns, True, micros)
                .groupBy("city_filter", F.col("name").alias("category_name"))
                .agg(micros_to_seconds(F.sum("span")).alias("rent_duration")))
     best = first_per_group(by_name, ["city_filter"], "rent_duration",
@@ -199,9 +193,10 @@ def top_category_id_by_city_pattern(t: RentalTables,
     """DataFrame edition: case-sensitive patterns, category ids, whole epoch
     seconds (each end truncated first), no pattern column; equal rows stay."""
     seconds = (epoch_seconds("return_date") - epoch_seconds("rental_date")).cast("bigint")
-    per_id = _rental_time_per_pattern_category(t, patterns, False, seconds)
-    best = first_per_group(per_id.withColumnRenamed("span", "rent_duration"),
-                           ["city_filter"], "rent_duration", tie_break=["category_id"])
+    per_id = (_rental_spans_by_pattern(t, patterns, False, seconds)
+              .groupBy("city_filter", "category_id")
+              .agg(F.sum("span").alias("rent_duration")))
+    best = first_per_group(per_id, ["city_filter"], "rent_duration", tie_break=["category_id"])
     return best.select("category_id", F.col("rent_duration").cast("bigint").alias("rent_duration"))
 
 

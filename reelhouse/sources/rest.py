@@ -26,13 +26,19 @@ from __future__ import annotations
 import datetime as dt
 import importlib
 import json
+import sys
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
+# The reader runs in Python worker processes; ship this module by value so
+# they need not be able to import the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FORMAT = "daily_api"
 ANSWER_SCHEMA = StructType([
     StructField("ds", DateType(), False),
@@ -61,11 +67,14 @@ class HttpTransport:
             return err.code, err.read().decode("utf-8", errors="replace")
 
 
-def load_transport(options: dict[str, str]):
-    """Build the transport named in ``options['transport']``
-    (``package.module:Class``) from the ``transport.*`` options."""
-    spec = options.get("transport", "")
+def load_transport(options: dict[str, str], transport_class=None):
+    """Build the transport: ``transport_class`` when given, else the class
+    named in ``options['transport']`` (``package.module:Class``), else HTTP;
+    its arguments are the ``transport.*`` options."""
     kwargs = {k[len("transport."):]: v for k, v in options.items() if k.startswith("transport.")}
+    if transport_class is not None:
+        return transport_class(**kwargs)
+    spec = options.get("transport", "")
     if not spec:
         return HttpTransport(**kwargs)
     module, _, name = spec.partition(":")
@@ -114,20 +123,21 @@ class DatesPartition(InputPartition):
 
 
 class DailyApiReader(DataSourceReader):
-    def __init__(self, options: dict[str, str]):
+    def __init__(self, options: dict[str, str], transport_class=None):
         self.options = dict(options)
+        self.transport_class = transport_class
         self.dates = requested_dates(self.options)
 
     def partitions(self) -> list[DatesPartition]:
         if not self.dates:
             return []
-        token = login(load_transport(self.options), self.options)
+        token = login(load_transport(self.options, self.transport_class), self.options)
         n = max(1, min(int(self.options.get("partitions", 8)), len(self.dates)))
         chunks = [self.dates[i::n] for i in range(n)]
         return [DatesPartition([d.isoformat() for d in chunk], token) for chunk in chunks]
 
     def read(self, partition: DatesPartition) -> Iterator[tuple]:
-        transport = load_transport(self.options)
+        transport = load_transport(self.options, self.transport_class)
         for text in partition.dates:
             day = dt.date.fromisoformat(text)
             answer = fetch_date(transport, self.options, partition.token, day)
@@ -145,6 +155,8 @@ class DailyApiDataSource(DataSource):
     ``start`` and ``end`` or ``dates``, ``partitions`` (parallel requests,
     default 8), ``transport`` and ``transport.*``."""
 
+    transport_class = None
+
     @classmethod
     def name(cls) -> str:
         return FORMAT
@@ -153,18 +165,27 @@ class DailyApiDataSource(DataSource):
         return ANSWER_SCHEMA
 
     def reader(self, schema: StructType) -> DailyApiReader:
-        return DailyApiReader(self.options)
+        return DailyApiReader(self.options, self.transport_class)
+
 
+def register(spark, transport_class=None) -> None:
+    """Register the ``daily_api`` format, optionally bound to a transport
+    class (which then travels with the reader, by value)."""
+    if transport_class is None:
+        spark.dataSource.register(DailyApiDataSource)
+        return
 
-def register(spark) -> None:
-    spark.dataSource.register(DailyApiDataSource)
+    class BoundDailyApiDataSource(DailyApiDataSource):
+        pass
+    BoundDailyApiDataSource.transport_class = transport_class
+    spark.dataSource.register(BoundDailyApiDataSource)
 
 
-def read_answers(spark, options: dict[str, str]):
+def read_answers(spark, options: dict[str, str], transport_class=None):
     """Answers for the requested dates as a DataFrame (ds, status, body).
 
     Every action on the result calls the API again; callers that use the
     answers more than once checkpoint them first."""
-    requested_dates(options)  # reject a bad range before planning
-    register(spark)
+    requested_dates(options)
+    register(spark, transport_class)
     return spark.read.format(FORMAT).options(**options).load()

@@ -129,6 +129,19 @@ def unique_payments(payment: DataFrame) -> DataFrame:
     return payment.dropDuplicates(["payment_id"])
 
 
+def payments_by_rental(payment: DataFrame) -> DataFrame:
+    """Unique payments that name a rental, hash-partitioned by rental_id.
+
+    Copies share their payment_id and hence their rental_id, so removing
+    them within each rental_id partition is the same as removing them
+    globally.  One shuffle then serves the de-duplication, any per-rental
+    aggregation and a join with the current rentals (which are partitioned
+    by rental_id too).  Fees (NULL rental_id) are left out."""
+    return (payment.where(F.col("rental_id").isNotNull())
+            .repartition("rental_id")
+            .dropDuplicates(["rental_id", "payment_id"]))
+
+
 def distinct_pairs(bridge: DataFrame, left: str, right: str) -> DataFrame:
     return bridge.select(left, right).distinct()
 
