@@ -85,14 +85,22 @@ def validate(t: RentalTables, quarantine_root: str | None = None,
              fail_on_violation: bool = False) -> DataFrame:
     """One row per (table_name, check) with its number of violating rows,
     zeros included.  With ``quarantine_root``, each check's violating rows
-    are written to ``<root>/<table>/<check>/``; with ``fail_on_violation``,
+    are written to ``<root>/<table>/check=<check>/``; with ``fail_on_violation``,
     any violation raises ``ValidationFailed`` after the counts are known."""
     parts = []
+    violating: dict[str, list[DataFrame]] = {}
     for table, check, counted, rows in _checks(t):
         parts.append(counted.select(F.lit(table).alias("table_name"), F.lit(check).alias("check"),
                                     F.col("violations").cast("bigint").alias("violations")))
-        if quarantine_root:
-            rows.write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/{table}/{check}")
+        violating.setdefault(table, []).append(rows.withColumn("check", F.lit(check)))
+    if quarantine_root:
+        # One write per table; its checks become ``check=<name>`` folders.
+        for table, frames in violating.items():
+            rows = frames[0]
+            for f in frames[1:]:
+                rows = rows.unionByName(f)
+            (rows.write.mode("overwrite").partitionBy("check")
+             .parquet(f"{quarantine_root.rstrip('/')}/{table}"))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

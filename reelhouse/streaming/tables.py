@@ -33,7 +33,10 @@ def read_table_or_none(spark: SparkSession, path: str, schema) -> DataFrame | No
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Rewrite the partitions present in ``df``; each is written by one task
+    (partitions are hash buckets or calendar periods, so none is oversized)."""
+    (df.repartition(partition_col)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
