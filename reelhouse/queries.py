@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.jobs.snapshots import snapshot_tables
 from reelhouse.landing.feed import read_documents
 from reelhouse.landing.snapshots import read_snapshot, write_snapshot
-from reelhouse.plans import approx, feed, graphs, models, quality, rentals, reports
+from reelhouse.plans import approx, feed, fragments, graphs, models, quality, rentals, reports
 from reelhouse.sources.jdbc import scan_key_ranges
 from reelhouse.session import new_work_dir
 from reelhouse.streaming import jobs as streams
@@ -336,6 +336,172 @@ def renter_segments(spark: SparkSession, root: str) -> DataFrame:
     return models.renter_segments(_tables(spark, root))
 
 
+# Building blocks, one operator each --------------------------------------------
+
+
+def project_alias(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.project_alias(_tables(spark, root))
+
+
+def derived_column(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.derived_column(_tables(spark, root))
+
+
+def filter_equals(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.filter_equals(_tables(spark, root))
+
+
+def filter_at_most(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.filter_at_most(_tables(spark, root))
+
+
+def filter_is_null(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.filter_is_null(_tables(spark, root))
+
+
+def filter_like(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.filter_like(_tables(spark, root))
+
+
+def filter_ilike(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.filter_ilike(_tables(spark, root))
+
+
+def derived_table(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.derived_table(_tables(spark, root))
+
+
+def join_inner_on(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.join_inner_on(_tables(spark, root))
+
+
+def join_inner_using(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.join_inner_using(_tables(spark, root))
+
+
+def join_bridge(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.join_bridge(_tables(spark, root))
+
+
+def join_chain(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.join_chain(_tables(spark, root))
+
+
+def join_left_outer(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.join_left_outer(_tables(spark, root))
+
+
+def join_anti(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.join_anti(_tables(spark, root))
+
+
+def agg_count_rows(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.agg_count_rows(_tables(spark, root))
+
+
+def agg_count_column(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.agg_count_column(_tables(spark, root))
+
+
+def agg_sum_integer(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.agg_sum_integer(_tables(spark, root))
+
+
+def agg_sum_money(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.agg_sum_money(_tables(spark, root))
+
+
+def agg_conditional_counts(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.agg_conditional_counts(_tables(spark, root))
+
+
+def agg_sum_duration(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.agg_sum_duration(_tables(spark, root))
+
+
+def agg_sum_epoch_seconds(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.agg_sum_epoch_seconds(_tables(spark, root))
+
+
+def window_dense_rank(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.window_dense_rank(_tables(spark, root))
+
+
+def window_rank(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.window_rank(_tables(spark, root))
+
+
+def top_n_with_ties(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.top_n_with_ties_query(_tables(spark, root))
+
+
+def sort_descending(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.sort_descending(_tables(spark, root))
+
+
+def sort_ascending(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.sort_ascending(_tables(spark, root))
+
+
+def top_k(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.top_k_query(_tables(spark, root))
+
+
+def top_one(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.top_one(_tables(spark, root))
+
+
+def union_distinct(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.union_distinct(_tables(spark, root))
+
+
+def union_by_name(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.union_by_name(_tables(spark, root))
+
+
+def case_simple(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.case_simple(_tables(spark, root))
+
+
+def case_searched(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.case_searched(_tables(spark, root))
+
+
+def timestamp_difference(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.timestamp_difference(_tables(spark, root))
+
+
+def epoch_seconds(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.epoch_seconds_query(_tables(spark, root))
+
+
+def date_spine(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.date_spine_query(_tables(spark, root))
+
+
+def json_encode(spark: SparkSession, root: str) -> DataFrame:
+    return fragments.json_encode(_tables(spark, root))
+
+
+def jdbc_scan(spark: SparkSession, root: str) -> DataFrame:
+    """A whole table read in parallel key ranges (rental, by rental_id)."""
+    return scan_key_ranges(read_table(spark, root, "rental"), "rental_id", 16)
+
+
+def json_daily_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Each date's latest good answer written under ds=<date> as JSON Lines,
+    many dates in one write, and read back."""
+    from reelhouse.landing.feed import write_documents
+    landing = new_work_dir(spark, "feed_landing")
+    write_documents(feed.landed_documents(_answers(spark, root)), landing)
+    return read_documents(spark, landing).select("ds", "fetch_id", "fetched_at", "body")
+
+
+def json_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Answer bodies decoded into one row per listed item."""
+    return feed.feed_items(_answers(spark, root))
+
+
 CSV_TABLE_SNAPSHOT_SQL = "SELECT * FROM address"
 
 MULTI_TABLE_SNAPSHOT_SQL = """
@@ -353,6 +519,10 @@ REFERENCE_SQL: dict[str, str] = {
     **feed.FEED_SQL,
     **quality.QUALITY_SQL,
     **graphs.GRAPH_SQL,
+    **fragments.FRAGMENT_SQL,
+    "jdbc_scan": "SELECT * FROM rental",
+    "json_daily_sink": feed.FEED_STREAM_SQL,
+    "json_decode": feed.FEED_ITEMS_SQL,
     "database_table_scan": "SELECT * FROM rental",
     "csv_table_snapshot": CSV_TABLE_SNAPSHOT_SQL,
     "multi_table_snapshot": MULTI_TABLE_SNAPSHOT_SQL,
