@@ -11,7 +11,6 @@ A rerun replaces only the dates it lands.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession

@@ -17,7 +17,7 @@ from reelhouse.functions.time import (
     elapsed_micros, epoch_seconds, micros_to_seconds, sum_exact_seconds, utc_date,
 )
 from reelhouse.operators.dates import date_spine, iso_date
-from reelhouse.operators.ranking import rank_column, top_k, top_n_with_ties
+from reelhouse.operators.ranking import rank_column, top_n_with_ties
 from reelhouse.plans import reports
 from reelhouse.tables import RentalTables
 
