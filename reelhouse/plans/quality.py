@@ -81,19 +81,57 @@ def _checks(t: RentalTables) -> Iterator[tuple[str, str, DataFrame, DataFrame]]:
         yield name, f"dangling_{col}", dangling.agg(F.count(F.lit(1)).alias("violations")), dangling
 
 
+def _counts(t: RentalTables) -> DataFrame:
+    """Violation counts, one row per (table_name, check).
+
+    Null keys, duplicate keys and null references of a table come from one
+    aggregation over that table; exact copies from one distinct count; each
+    dangling reference from one anti join."""
+    parts = []
+    refs_of: dict[str, list[str]] = {}
+    for name, col, _, _ in REFERENCES:
+        refs_of.setdefault(name, []).append(col)
+    for name in TABLE_ORDER:
+        df = getattr(t, name)
+        key = KEYS.get(name)
+        aggs, checks = [], []
+        if key:
+            aggs += [F.count_if(F.col(key).isNull()).alias("null_key"),
+                     (F.count(F.lit(1)) - F.count_distinct(key)).alias("duplicate_key")]
+            checks += ["null_key", "duplicate_key"]
+        for col in refs_of.get(name, []):
+            aggs.append(F.count_if(F.col(col).isNull()).alias(f"null_{col}"))
+            checks.append(f"null_{col}")
+        if aggs:
+            pairs = ", ".join(f"'{c}', CAST(`{c}` AS BIGINT)" for c in checks)
+            parts.append(df.agg(*aggs).select(F.lit(name).alias("table_name"),
+                                              F.expr(f"stack({len(checks)}, {pairs})")
+                                              .alias("check", "violations")))
+        parts.append(df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+                     .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("violations"))
+                     .select(F.lit(name).alias("table_name"), F.lit("exact_copy").alias("check"), "violations"))
+    for name, col, parent, parent_key in REFERENCES:
+        ids = getattr(t, parent).select(F.col(parent_key).alias(col)).where(F.col(col).isNotNull())
+        dangling = getattr(t, name).select(col).where(F.col(col).isNotNull()).join(ids, col, "left_anti")
+        parts.append(dangling.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
+                     .select(F.lit(name).alias("table_name"), F.lit(f"dangling_{col}").alias("check"),
+                             "violations"))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result.select("table_name", "check", F.col("violations").cast("bigint").alias("violations"))
+
+
 def validate(t: RentalTables, quarantine_root: str | None = None,
              fail_on_violation: bool = False) -> DataFrame:
     """One row per (table_name, check) with its number of violating rows,
     zeros included.  With ``quarantine_root``, each check's violating rows
     are written to ``<root>/<table>/check=<check>/``; with ``fail_on_violation``,
     any violation raises ``ValidationFailed`` after the counts are known."""
-    parts = []
-    violating: dict[str, list[DataFrame]] = {}
-    for table, check, counted, rows in _checks(t):
-        parts.append(counted.select(F.lit(table).alias("table_name"), F.lit(check).alias("check"),
-                                    F.col("violations").cast("bigint").alias("violations")))
-        violating.setdefault(table, []).append(rows.withColumn("check", F.lit(check)))
     if quarantine_root:
+        violating: dict[str, list[DataFrame]] = {}
+        for table, check, _, rows in _checks(t):
+            violating.setdefault(table, []).append(rows.withColumn("check", F.lit(check)))
         # One write per table; its checks become ``check=<name>`` folders.
         for table, frames in violating.items():
             rows = frames[0]
@@ -101,9 +139,7 @@ def validate(t: RentalTables, quarantine_root: str | None = None,
                 rows = rows.unionByName(f)
             (rows.write.mode("overwrite").partitionBy("check")
              .parquet(f"{quarantine_root.rstrip('/')}/{table}"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
+    result = _counts(t)
     if fail_on_violation:
         bad = result.where(F.col("violations") > 0).collect()
         if bad:
