@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -78,12 +78,12 @@ def write_snapshot(df: DataFrame, root: str, table: str, ds: str | dt.date,
     """Export the whole DataFrame as CSV with a header to
     ``<root>[/<source>]/<table>/ds=<ds>/``, replacing that date only.
 
-    Returns the number of rows written, counted while writing."""
+    Returns the number of rows written, counted from the written files (so
+    the count is of what landed, not of what was meant to)."""
     path = dated_path(root, table, ds, source)
-    observed = Observation(f"snapshot_{table}")
-    counted = _csv_ready(df).observe(observed, F.count(F.lit(1)).alias("rows"))
-    counted.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
-    return int(observed.get["rows"])
+    _csv_ready(df).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    spark = df.sparkSession
+    return spark.read.options(**READ_OPTIONS).csv(path).count()
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str, ds: str | dt.date,

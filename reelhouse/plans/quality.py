@@ -57,7 +57,7 @@ class ValidationFailed(RuntimeError):
     """At least one check found violating rows."""
 
 
-def _checks(t: RentalTables) -> Iterator[tuple[str, str, DataFrame, DataFrame]]:
+def _violations(t: RentalTables) -> Iterator[tuple[str, str, DataFrame, DataFrame]]:
     """(table, check, count frame with one ``violations`` row, violating rows)."""
     for name in TABLE_ORDER:
         df = getattr(t, name)
@@ -130,7 +130,7 @@ def validate(t: RentalTables, quarantine_root: str | None = None,
     any violation raises ``ValidationFailed`` after the counts are known."""
     if quarantine_root:
         violating: dict[str, list[DataFrame]] = {}
-        for table, check, _, rows in _checks(t):
+        for table, check, _, rows in _violations(t):
             violating.setdefault(table, []).append(rows.withColumn("check", F.lit(check)))
         # One write per table; its checks become ``check=<name>`` folders.
         for table, frames in violating.items():
