@@ -4,7 +4,7 @@ A data file is a run of records, one per document, all little-endian:
 
     u64  payload length in bytes
     u32  masked CRC-32 of the eight length bytes
-    ...  payload: the token ids as u32
+    ...  payload: the token ids, u16 if the vocabulary allows it, else u32
     u32  masked CRC-32 of the payload
 
 A mask rotates a checksum right by 15 bits and adds 0xA282EAD8, so that a
@@ -69,6 +69,11 @@ def open_folder(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{os.path.abspath(path)}")
 
 
+def id_width(vocabulary: int) -> int:
+    """Bytes that an id of a vocabulary of this size takes."""
+    return 2 if vocabulary <= 1 << 16 else 4
+
+
 class WordEncoder:
     """Whole texts as ids, through a tokenizer that never joins words across
     spaces.  Each distinct word is encoded once per worker."""
@@ -80,14 +85,15 @@ class WordEncoder:
         self.name = f"words-{zlib.crc32(tokenizer_json.encode())}"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.width = id_width(self.tokenizer.get_vocab_size())
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian u32."""
+        """Ids of each text, little-endian, ``width`` bytes each."""
         known = worker_cache(self.name, CACHED_WORDS)
         split = [(text or "").encode().lower().replace(b"\n", b" ").split(b" ") for text in texts]
         new = list({word for words in split for word in words}.difference(known))
         found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        known.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found)))
+        known.update(zip(new, (np.array(x.ids, f"<u{self.width}").tobytes() for x in found)))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
@@ -95,8 +101,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, *,
                       text_column: str = "text", end_id: int = END_ID) -> DataFrame:
     """Encode every whole text, append ``end_id``, and write the records in
     ascending order of id (a whole number).  Returns one row per file:
-    ``file``, ``records``, ``ids``.  NULL texts count as empty; NULL ids come
-    first.  The tokenizer must lower-case and split at spaces and line breaks.
+    ``file``, ``records``, ``ids`` and the ``width`` of an id in bytes.  NULL
+    texts count as empty; NULL ids come first.  The tokenizer must lower-case
+    and split at spaces and line breaks.
 
     Each task writes under a name of its own and then renames, so a repeated
     task replaces its file with an equal one."""
@@ -107,7 +114,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, *,
         store, root = open_folder(folder)
         store.create_dir(root, recursive=True)
         name, own = f"{TaskContext.get().partitionId():07d}", uuid.uuid4().hex
-        encoder, end = WordEncoder(tokenizer.value), struct.pack("<I", end_id)
+        encoder = WordEncoder(tokenizer.value)
+        end = end_id.to_bytes(encoder.width, "little")
         records = ids = position = 0
         with (store.open_output_stream(f"{root}/.{own}.records") as data,
               store.open_output_stream(f"{root}/.{own}.offsets") as offsets):
@@ -120,33 +128,34 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, *,
                         offsets.write(struct.pack("<qQ", key, position))
                         position += len(record)
                         records += 1
-                        ids += len(payload) // 4 + 1
+                        ids += len(payload) // encoder.width + 1
         for kind in ("records", "offsets"):
             store.move(f"{root}/.{own}.{kind}", f"{root}/{name}.{kind}")
-        yield pd.DataFrame({"file": [name], "records": [records], "ids": [ids]})
+        yield pd.DataFrame({"file": [name], "records": [records], "ids": [ids], "width": [encoder.width]})
 
     key = F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id")
     ordered = documents.select(key, F.col(text_column).alias("text")).repartitionByRange("id")
-    return ordered.sortWithinPartitions("id").mapInPandas(write, "file string, records long, ids long")
+    return ordered.sortWithinPartitions("id").mapInPandas(write, "file string, records long, ids long, width int")
 
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """Read records back, checking every checksum: one row per document with
     ``id``, ``start`` (ids of all documents before it), ``n_tokens`` and
-    ``ids_crc32``.  ``files`` is what ``write_token_files`` returned, stored."""
+    ``ids_crc32`` (of the ids as u32).  ``files`` is what ``write_token_files`` returned, stored."""
     before = F.sum("ids").over(W.orderBy("file").rowsBetween(W.unboundedPreceding, -1))
-    numbered = files.where("records > 0").select("file", F.coalesce(before, F.lit(0)).alias("start"))
+    numbered = files.where("records > 0").select("file", "width", F.coalesce(before, F.lit(0)).alias("start"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = open_folder(folder)
-        for name, start in (row for batch in batches for row in batch.itertuples(index=False)):
+        for name, width, start in (row for batch in batches for row in batch.itertuples(index=False)):
             with store.open_input_stream(f"{root}/{name}.offsets") as file:
                 index = np.frombuffer(file.read(), dtype=[("id", "<i8"), ("position", "<u8")])
             found = []
             with store.open_input_stream(f"{root}/{name}.records", buffer_size=1 << 20) as file:
                 while (payload := read_record(file)) is not None:
-                    found.append((start, len(payload) // 4, zlib.crc32(payload)))
-                    start += len(payload) // 4
+                    ids = np.frombuffer(payload, f"<u{width}")
+                    found.append((start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
+                    start += len(ids)
             if len(found) != len(index):
                 raise ValueError(f"{name}: {len(found)} records, {len(index)} offsets")
             out = pd.DataFrame(found, columns=["start", "n_tokens", "ids_crc32"])
