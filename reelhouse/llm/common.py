@@ -44,10 +44,13 @@ def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
 
 def worker_cache(name: str, limit: int) -> dict:
     """A dictionary that lives as long as the Python worker, so that tasks
-    which run one after another share what they have worked out.  It starts
-    anew once it holds ``limit`` entries; results never depend on it."""
+    which run one after another share what they have worked out.  A worker
+    keeps one at a time, and starts it anew once it holds ``limit`` entries;
+    results never depend on it."""
     home = sys.modules.setdefault("reelhouse_worker_cache", types.ModuleType("reelhouse_worker_cache"))
-    cache = vars(home).setdefault(name, {})
+    if getattr(home, "held", None) != name:
+        home.held, home.cache = name, {}
+    cache = home.cache
     if len(cache) >= limit:
         cache.clear()
     return cache

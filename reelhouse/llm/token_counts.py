@@ -24,7 +24,7 @@ from reelhouse.llm.common import table, worker_cache
 SPACE = "▁"
 CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 UNKNOWN_COST = 10.0
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 1_000_000
 
 
 def read_vocabulary(model_file: str) -> dict[str, float]:
@@ -93,8 +93,8 @@ def count_tokens(documents: DataFrame, model_file: str, *, id_column: str = "doc
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter = PieceCounter(vocabulary.value)
         for batch in batches:
-            known = worker_cache(name, CACHED_WORDS)
-            yield pd.DataFrame({"id": batch["id"], "n_tokens": [counter.count(text, known) for text in batch["text"]]})
+            found = [counter.count(text, worker_cache(name, CACHED_WORDS)) for text in batch["text"]]
+            yield pd.DataFrame({"id": batch["id"], "n_tokens": found})
 
     return (documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
             .mapInPandas(count, f"id {id_type}, n_tokens long").withColumnRenamed("id", id_column))

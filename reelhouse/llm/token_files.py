@@ -35,7 +35,7 @@ from reelhouse.session import new_work_dir
 
 END_ID = 1
 NO_ID = -(1 << 63)
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 1_200_000
 TEXTS_AT_ONCE = 200
 
 
