@@ -1,62 +1,43 @@
-"""JSON checks and extraction over text columns.
-
-``is_json_text`` decides whether a text is exactly one JSON text as RFC 8259
-defines it (any top-level value, white space around it allowed).  Spark's
-variant parser stops after the first value and rejects repeated object keys,
-so it cannot decide this alone; the check runs as an Arrow-batched pandas
-function using Python's strict decoder.  Extraction of array elements and
-fields then runs JVM-side on the variant value.
+"""JSON checks and extraction over text columns, all on the JVM.
+
+Objects may repeat a key, as RFC 8259 allows; the last value counts.  Texts
+beyond the variant parser's limits (nesting deeper than 1,000 levels, values
+too large for a variant) are not recognised as JSON.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-# Executors get this module's functions by value, so they need not be able to
-# import the package themselves.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
-def _reject_constant(name: str):
-    raise ValueError(f"not JSON: {name}")
 
-
-def _valid(decoder: json.JSONDecoder, text) -> bool:
-    if text is None:
-        return False
-    try:
-        decoder.decode(text)
-    except (ValueError, RecursionError):
-        return False
-    return True
-
-
-@F.pandas_udf(T.BooleanType())
-def _is_json_text(texts: pd.Series) -> pd.Series:
-    decoder = json.JSONDecoder(parse_constant=_reject_constant)
-    return texts.map(lambda text: _valid(decoder, text)).astype(bool)
+def _parsed(c: Column) -> Column:
+    """A text's first JSON value.  The parser refuses numbers of over 1,000
+    digits; where it fails, their digits from the 31st on are left out, which
+    no integer column could hold anyway."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.coalesce(F.try_parse_json(c), F.try_parse_json(F.regexp_replace(c, "(?<=[0-9]{30})[0-9]{300,}", "")))
 
 
 def is_json_text(c) -> Column:
     """True when the text is exactly one RFC 8259 JSON text; False for NULL,
-    empty, truncated or trailing-garbage text, and for NaN or Infinity."""
+    empty, truncated or trailing-garbage text, and for NaN or Infinity.
+
+    The parser stops after the first value, so the text is wrapped in an array
+    together with its own hash: only a single whole value leaves the hash as
+    the second of two elements."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.isNull(), F.lit(False)).otherwise(_is_json_text(c))
+    seal = F.sha2(c, 256)
+    pair = F.try_variant_get(_parsed(F.concat(F.lit("["), c, F.lit(',"'), seal, F.lit('"]'))), "$", "array<variant>")
+    return F.coalesce((F.size(pair) == 2) & (F.try_variant_get(F.get(pair, F.lit(1)), "$", "string") == seal),
+                      F.lit(False))
 
 
 def json_array_elements(c) -> Column:
     """The elements of a JSON array text as ``array<variant>``; NULL when the
     text is not a JSON array."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.try_variant_get(F.try_parse_json(c), "$", "array<variant>")
+    return F.try_variant_get(_parsed(c), "$", "array<variant>")
 
 
 def is_object(v: Column) -> Column:

@@ -38,14 +38,13 @@ STATE_BUCKETS = 64
 
 def table_stream(spark: SparkSession, folder: str, schema: StructType, name: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet folder read as a stream; ``name`` restricts it to
-    ``<name>.parquet`` files (new files are picked up as they appear)."""
+    """A Parquet folder read as a stream; ``name`` picks the table
+    ``<name>.parquet`` in it, one file or a folder of part files."""
     reader = spark.readStream.schema(schema)
-    if name:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # Only as a pattern may a stream's path be a single file.
+    return reader.parquet(f"{folder}/{name}.parque[t]" if name else folder)
 
 
 def _start(df: DataFrame, checkpoint: str, mode: str,

@@ -80,11 +80,6 @@ class RentalTables:
             if missing:
                 raise ValueError(f"table {name} lacks columns {missing}")
 
-    def register_views(self, prefix: str = "") -> None:
-        """Temp views for ``spark.sql``, named after the tables."""
-        for name in RENTAL_SCHEMA_COLUMNS:
-            getattr(self, name).createOrReplaceTempView(prefix + name)
-
     # Current state ---------------------------------------------------------
 
     def current_rentals(self) -> DataFrame:
@@ -104,17 +99,14 @@ def latest_per_key(df: DataFrame, key: str, order_by: list[str],
                    columns: list[str] | None = None) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order_by`` values.
 
-    Planned as a hash aggregate with ``max_by``: each task keeps only the
-    newest row per key before the shuffle, so versions and copies of a hot key
-    never pile up in one task.  Rows whose ordering values are fully equal
-    must be copies (they are interchangeable).
+    Each column has its own ``max_by``, so a query reads only the columns it
+    uses, and each task keeps only the newest row per key before the shuffle.
+    Rows whose ordering values are fully equal must be copies (they are
+    interchangeable).
     """
     columns = columns or df.columns
-    rest = [c for c in columns if c != key]
-    packed = F.max_by(F.struct(*[F.col(c) for c in rest]),
-                      F.struct(*[F.col(c) for c in order_by])).alias("_row")
-    return (df.groupBy(key).agg(packed)
-            .select(F.col(key), *[F.col(f"_row.{c}").alias(c) for c in rest])
+    newest = F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
+    return (df.groupBy(key).agg(*[F.max_by(c, newest).alias(c) for c in columns if c != key])
             .select(*columns))
 
 

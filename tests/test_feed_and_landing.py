@@ -9,6 +9,7 @@ import os
 import threading
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelhouse.functions.json import is_json_text
 from reelhouse.jobs.feed import BadAnswer, backfill, catch_up, import_day, rest_fetcher
@@ -163,3 +164,13 @@ def test_rerun_days_replaces_only_those_days(spark, tmp_root):
     rerun_days(rerun, tmp_root, ["2024-01-02", "2024-01-03"])
     got = sorted(tuple(r) for r in spark.read.parquet(tmp_root).select("ds", "v").collect())
     assert got == [(D(2024, 1, 1), 0), (D(2024, 1, 1), 1), (D(2024, 1, 1), 2), (D(2024, 1, 2), 99)]
+
+
+def test_repeated_keys_and_long_numbers_are_json(spark):
+    """The bodies are made up for the test."""
+    from reelhouse.functions.json import json_array_elements
+
+    body = '[{"product_id": 1, "product_id": 2}, {"product_id": 3}]'
+    df = spark.createDataFrame([(body,), ("9" * 5000,), ("[1] [2]",), ('1,"x"',)], "body string")
+    assert [r.ok for r in df.select(is_json_text("body").alias("ok")).collect()] == [True, True, False, False]
+    assert df.limit(1).select(F.size(json_array_elements("body"))).first()[0] == 2

@@ -93,3 +93,19 @@ def test_feed_landing_keeps_latest_good_answer(spark, tmp_root, with_items):
                  read_documents(spark, landing)))
     want = feed_items(source) if with_items else landed_documents(source).select("ds", "fetch_id", "fetched_at", "body")
     assert rows(got) == rows(want)
+
+
+def test_stream_reads_tables_of_one_file_or_many(spark, tmp_root):
+    from reelhouse.streaming.jobs import table_stream
+
+    rows = spark.range(100)
+    rows.repartition(4).write.parquet(f"{tmp_root}/many.parquet")
+    rows.coalesce(1).write.parquet(f"{tmp_root}/parts")
+    import glob
+    import shutil
+    shutil.copy(glob.glob(f"{tmp_root}/parts/part-*.parquet")[0], f"{tmp_root}/one.parquet")
+    for name in ("many", "one"):
+        query = (table_stream(spark, tmp_root, rows.schema, name).writeStream.format("memory").queryName(f"read_{name}")
+                 .option("checkpointLocation", f"{tmp_root}/ck-{name}").trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert spark.table(f"read_{name}").count() == 100
