@@ -212,10 +212,11 @@ def test_repeated_runs_leave_unmarked_pages(spark):
     shared = "you are reading the daily paper of our small town"
     pages = spark.createDataFrame(
         [(i, f"http://h{i // 3}.example/{i}", f"<div>{shared}</div><div>{i} has own words {i * 7}</div>") for i in range(4)]
-        + [(9, None, None)], "page_id long, url string, html string")
+        + [(8, "http://h9.example/", "<article><h1>Head</h1><p>One<br>two</p></article>"), (9, None, None)], "page_id long, url string, html string")
     found = {r.page_id: r.text for r in page_text.extract_page_text(pages).collect()}
     assert found[0] == "0 has own words 0" and found[2] == "2 has own words 14"
     assert found[3].startswith(shared) and found[9] == ""
+    assert found[8] == "Head\n\nOne two"
 
 
 def test_language_of_unseen_documents(spark):
