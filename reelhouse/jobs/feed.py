@@ -67,19 +67,25 @@ def _fetch_checked(fetch: Fetcher, dates: list[dt.date]) -> DataFrame:
 
 
 def backfill(spark: SparkSession, fetch: Fetcher, landing_root: str, start, end,
-             mode: str = "stop") -> DataFrame:
+             mode: str = "stop", at_once: int = 8) -> DataFrame:
     """Fetch every date of ``start``..``end`` and land the good answers.
 
     Returns one row per date: ds, status (NULL when none or not fetched) and
     outcome: 'landed', 'failed' (bad or missing), 'not_fetched' (after the
     stop in 'stop' mode) or 'skipped' (bad, in 'skip' mode).  Dates are
-    fetched in parallel; in 'stop' mode answers after the stopping date are
-    discarded, neither landed nor reported."""
+    fetched in parallel, in 'stop' mode ``at_once`` at a time: later groups are
+    not requested once a group holds the stopping date."""
     if mode not in ("stop", "skip", "raise"):
         raise ValueError(f"unknown mode {mode!r}")
     s, e = check_range(start, end)
     dates = [s + dt.timedelta(days=i) for i in range((e - s).days + 1)]
-    answers = _fetch_checked(fetch, dates)
+    group = at_once if mode == "stop" else len(dates)
+    answers = None
+    for i in range(0, len(dates), group):
+        fetched = _fetch_checked(fetch, dates[i:i + group])
+        answers = fetched if answers is None else answers.unionByName(fetched)
+        if mode == "stop" and fetched.where("good").select("ds").distinct().count() < len(dates[i:i + group]):
+            break
     spine = date_spine(spark, s, e)
     per_date = spine.join(answers.select("ds", "status", "good", "body", "fetch_id", "fetched_at"),
                           "ds", "left").withColumn("good", F.coalesce("good", F.lit(False)))

@@ -39,7 +39,7 @@ def snapshot_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root:
         try:
             return (name, day, write_snapshot(df, root, name, day, source), None)
         except Exception as err:
-            return (name, day, None, f"{type(err).__name__}: {err}"[:1000])
+            return (name, day, None, f"{type(err).__name__}: {err}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(export, tables.items()))

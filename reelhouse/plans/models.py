@@ -5,7 +5,8 @@ rental tables, so training data is spread over the cluster like any other
 aggregate:
 
 * ``film_recommendations``: implicit-feedback ALS on (customer, film,
-  rentals); each customer's top films minus those already rented;
+  rentals); customers of like taste share one ranking of the films, and each
+  gets its best films not rented yet;
 * ``rental_demand_forecast``: a linear model of daily rentals per store
   (trend, weekday, month and store effects), projected 28 days past the
   last rental day;
@@ -22,6 +23,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -38,31 +40,57 @@ def customer_film_counts(t: RentalTables) -> DataFrame:
             .groupBy("customer_id", "film_id").agg(F.count(F.lit(1)).alias("rentals")))
 
 
-def film_recommendations(t: RentalTables, k: int = 10, candidates: int = 50, rank: int = 16,
+def numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` with ``number``, counting from 1 in ascending ``order``.  Each
+    task counts its own range; only the ranges' sizes come together."""
+    dealt = rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint()
+    before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
+    starts = dealt.groupBy("part").count().select("part", before.alias("before"))
+    own = F.row_number().over(Window.partitionBy("part").orderBy(*order))
+    return (dealt.withColumn("own", own).join(F.broadcast(starts), "part")
+            .withColumn("number", F.col("own") + F.col("before")).drop("part", "own", "before"))
+
+
+def film_recommendations(t: RentalTables, k: int = 10, segments: int = 50, rank: int = 16,
                          max_iter: int = 10, seed: int = 42) -> DataFrame:
-    """Up to ``k`` films per customer that the customer has not rented, by
-    implicit-feedback ALS score: customer_id, film_id, rank, score.
+    """The ``k`` best films per customer among those the customer has not
+    rented: customer_id, film_id, rank, score.
 
-    ALS scores ``candidates`` films per customer (blocked, inside Spark ML);
-    already rented films are removed from those, so a customer who rented
-    nearly all candidates gets fewer than ``k``."""
+    Customers are grouped into ``segments`` by their ALS factors, and all films
+    are ranked once per segment.  Of a customer who rented s films, the k best
+    others lie within the first s + k of that ranking, so the work grows with
+    the rentals.  Only a customer who rented nearly all films gets fewer."""
     counts = customer_film_counts(t).checkpoint(eager=True)
-    als = ALS(userCol="customer_id", itemCol="film_id", ratingCol="rentals", implicitPrefs=True,
-              rank=rank, maxIter=max_iter, regParam=0.05, alpha=10.0, seed=seed,
-              coldStartStrategy="drop", nonnegative=True)
-    model = als.fit(counts.select(F.col("customer_id").cast("int").alias("customer_id"),
-                                  F.col("film_id").cast("int").alias("film_id"),
-                                  F.col("rentals").cast("float").alias("rentals")))
-    recs = (model.recommendForAllUsers(candidates)
-            .select(F.col("customer_id").cast("bigint").alias("customer_id"),
-                    F.posexplode("recommendations").alias("pos", "rec"))
-            .select("customer_id", F.col("rec.film_id").cast("bigint").alias("film_id"),
-                    F.col("rec.rating").cast("double").alias("score"), "pos"))
-    unseen = recs.join(counts.select("customer_id", "film_id"), ["customer_id", "film_id"], "left_anti")
-    ranked = unseen.withColumn("rank", F.row_number().over(
-        Window.partitionBy("customer_id").orderBy(F.desc("score"), "film_id")))
-    return ranked.where(F.col("rank") <= k).select("customer_id", "film_id",
-                                                   F.col("rank").cast("int").alias("rank"), "score")
+    if counts.isEmpty():
+        return counts.selectExpr("customer_id", "film_id", "1 AS rank", "0D AS score")
+    # ALS takes ids up to 2^31 only.
+    customers = numbered(counts.groupBy("customer_id").agg(F.count("*").alias("rented")), "customer_id").checkpoint()
+    films = numbered(counts.select("film_id").distinct(), "film_id").checkpoint()
+    ratings = (counts.join(customers.select("customer_id", F.col("number").cast("int").alias("user")), "customer_id")
+               .join(films.select("film_id", F.col("number").cast("int").alias("item")), "film_id"))
+    model = ALS(userCol="user", itemCol="item", ratingCol="rentals", implicitPrefs=True, rank=rank,
+                maxIter=max_iter, regParam=0.05, alpha=10.0, seed=seed, nonnegative=True).fit(
+        ratings.select("user", "item", F.col("rentals").cast("float").alias("rentals")))
+    tastes = model.userFactors.select("id", array_to_vector("features").alias("features")).checkpoint()
+    clusters = KMeans(k=segments, seed=seed, predictionCol="segment").fit(tastes)
+    member = (clusters.transform(tastes).join(customers, F.col("id") == F.col("number"))
+              .select("customer_id", "segment", "rented"))
+
+    def score(centre):
+        weighted = F.zip_with("features", F.array(*[F.lit(float(x)) for x in centre]), lambda a, b: a * b)
+        return F.aggregate(weighted, F.lit(0.0), lambda total, x: total + x)
+
+    scored = (model.itemFactors.select("id", F.posexplode(F.array(*map(score, clusters.clusterCenters())))
+                                       .alias("segment", "score"))
+              .join(films, F.col("id") == F.col("number"))
+              .select("segment", (-F.col("score")).alias("cost"), "film_id"))
+    ranked = numbered(scored, "segment", "cost", "film_id")
+    ranking = ranked.select("segment", "film_id", "cost", (F.col("number") - F.col("segment") * films.count()).alias("place"))
+    places = member.select("customer_id", "segment", F.explode(F.sequence(F.lit(1), F.col("rented") + k)).alias("place"))
+    unseen = places.join(ranking, ["segment", "place"]).join(counts, ["customer_id", "film_id"], "left_anti")
+    best = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
+    return unseen.withColumn("rank", best).where(F.col("rank") <= k).select(
+        "customer_id", "film_id", "rank", (-F.col("cost")).alias("score"))
 
 
 def daily_store_rentals(t: RentalTables) -> DataFrame:

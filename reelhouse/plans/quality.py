@@ -16,11 +16,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.streaming.tables import bucket_of, upsert_newest
+from reelhouse.streaming.tables import add_batch, read_newest
 from reelhouse.tables import RENTAL_COLUMNS, RentalTables
 
-STATE_BUCKETS = 64
-
 # Primary key of each table that has one.
 KEYS = {
     "category": "category_id",
@@ -163,23 +161,16 @@ def payment_dedup(t: RentalTables, path: str) -> DataFrame:
     return write_table(t.unique_payments(), path)
 
 
-def merge_rentals(batch: DataFrame, table: str) -> None:
+def merge_rentals(batch: DataFrame, table: str, number: int) -> None:
     """Upsert changed rentals into the stored current-state table at
-    ``table`` (bucketed by rental_id): a row replaces the stored one only
-    when its last_update is greater; merging the same batch twice changes
+    ``table`` as its batch ``number``: a row replaces the stored one only
+    when its last_update is greater; merging the same rows twice changes
     nothing."""
-    upsert_newest(batch.select(*RENTAL_COLUMNS), table, "rental_id", ["last_update"],
-                  "bucket", bucket_of("rental_id", STATE_BUCKETS))
-
-
-def init_rental_state(current: DataFrame, table: str) -> None:
-    """Store a current-state DataFrame as the bucketed state table."""
-    (current.select(*RENTAL_COLUMNS).withColumn("bucket", bucket_of("rental_id", STATE_BUCKETS))
-     .write.mode("overwrite").partitionBy("bucket").parquet(table))
+    add_batch(batch.select(*RENTAL_COLUMNS), table, number, "rental_id", ["last_update"])
 
 
 def read_rental_state(spark, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*RENTAL_COLUMNS)
+    return read_newest(spark, table, "rental_id", ["last_update"]).select(*RENTAL_COLUMNS)
 
 
 # Reference SQL (DuckDB) over views named after the tables.

@@ -244,10 +244,9 @@ def rental_state_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def open_rentals_stream(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "open_rentals")
-    _run_stream(lambda: streams.start_open_rentals(
-        _stream_of(spark, root, "rental"), read_table(spark, root, "inventory"),
-        f"{work}/state", f"{work}/counts", f"{work}/checkpoint"))
-    return streams.read_open_rentals(spark, f"{work}/counts")
+    _run_stream(lambda: streams.start_rental_state_upsert(
+        _stream_of(spark, root, "rental"), f"{work}/state", f"{work}/checkpoint"))
+    return streams.read_open_rentals(spark, f"{work}/state", read_table(spark, root, "inventory"))
 
 
 def feed_stream(spark: SparkSession, root: str) -> DataFrame:

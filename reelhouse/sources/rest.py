@@ -24,6 +24,7 @@ default speaks HTTP(S) with the standard library.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import importlib
 import json
 import sys
@@ -58,13 +59,15 @@ class HttpTransport:
         self.timeout = float(timeout)
 
     def send(self, method: str, url: str, headers: dict[str, str],
-             body: bytes | None) -> tuple[int, str]:
+             body: bytes | None) -> tuple[int, str] | None:
         request = urllib.request.Request(url, data=body, headers=headers, method=method)
         try:
             with urllib.request.urlopen(request, timeout=self.timeout) as response:
                 return response.status, response.read().decode("utf-8")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace")
+        except (OSError, http.client.HTTPException):  # refused, timed out or cut off
+            return None
 
 
 def load_transport(options: dict[str, str], transport_class=None):
@@ -88,14 +91,17 @@ def join_url(base: str, endpoint: str) -> str:
 def login(transport, options: dict[str, str]) -> str:
     payload = json.dumps({"username": options.get("username", ""),
                           "password": options.get("password", "")}).encode("utf-8")
-    status, text = transport.send("POST", join_url(options["url"], options.get("login_endpoint", "/auth")),
-                                  {"content-type": "application/json"}, payload)
+    answer = transport.send("POST", join_url(options["url"], options.get("login_endpoint", "/auth")),
+                            {"content-type": "application/json"}, payload)
+    if answer is None:
+        raise ApiError("no answer to the login")
+    status, text = answer
     if status != 200:
         raise ApiError(f"login failed with status {status}")
     return json.loads(text)["access_token"]
 
 
-def fetch_date(transport, options: dict[str, str], token: str, day: dt.date) -> tuple[int, str]:
+def fetch_date(transport, options: dict[str, str], token: str, day: dt.date) -> tuple[int, str] | None:
     payload = json.dumps({"date": day.isoformat()}).encode("utf-8")
     headers = {"content-type": "application/json", "Authorization": f"JWT {token}"}
     return transport.send("GET", join_url(options["url"], options.get("endpoint", "/out_of_stock")),

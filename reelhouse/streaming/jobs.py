@@ -6,10 +6,10 @@ repeating input.  Results are exact whatever the micro-batch boundaries:
 
 * hourly rentals and daily revenue use the engine's own state (streaming
   de-duplication, then an aggregation in update mode); every update carries
-  absolute values, merged into a month-partitioned table;
-* the rental current state, copies out per store and the feed landing are
-  keyed merges done in ``foreachBatch`` (newest version wins, so arrival
-  order does not matter), rewriting only the partitions a batch touches.
+  absolute values, so the latest batch wins;
+* the rental current state keeps the newest version of each rental, so
+  arrival order does not matter; copies out per store are counted from it;
+* the feed landing overwrites only the dates that a batch brings anew.
 
 No watermark drops data: rows may arrive months late and still count.
 """
@@ -28,13 +28,9 @@ from reelhouse.landing.days import rerun_days
 from reelhouse.landing.feed import read_documents, write_documents
 from reelhouse.plans.feed import classify_answers, parse_items
 from reelhouse.session import checkpoint_root
-from reelhouse.streaming.tables import (
-    bucket_of, read_table_or_none, replace_partitions, replace_rows_by_key, upsert_newest,
-)
+from reelhouse.streaming.tables import add_batch, read_newest, read_table_or_none
 from reelhouse.tables import RENTAL_COLUMNS
 
-STATE_BUCKETS = 64
-
 
 def table_stream(spark: SparkSession, folder: str, schema: StructType, name: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,25 +54,21 @@ def _start(df: DataFrame, checkpoint: str, mode: str,
 
 # Hourly rentals -------------------------------------------------------------
 
-HOURLY_SCHEMA = "hour_start timestamp, rentals bigint"
-
-
 def start_rental_hourly(rentals: DataFrame, table: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Rentals started per UTC hour: distinct rental ids per hour, late rows
-    and repeats included once; written to ``table`` partitioned by month."""
+    and repeats included once."""
     counts = (rentals.select("rental_id", hour_start("rental_date").alias("hour_start"))
               .dropDuplicates(["rental_id", "hour_start"])
               .groupBy("hour_start").agg(F.count(F.lit(1)).alias("rentals")))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        replace_rows_by_key(batch, table, "hour_start", "month",
-                            F.trunc(utc_date("hour_start"), "month"))
+        add_batch(batch, table, epoch, "hour_start")
     return _start(counts, checkpoint, "update", merge, available_now)
 
 
 def read_rental_hourly(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("hour_start", "rentals")
+    return read_newest(spark, table, "hour_start").select("hour_start", "rentals")
 
 
 # Daily revenue ---------------------------------------------------------------
@@ -91,90 +83,66 @@ def start_payment_daily_revenue(payments: DataFrame, table: str, checkpoint: str
                   F.count(F.lit(1)).alias("payments")))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        replace_rows_by_key(batch, table, "day", "month", F.trunc(F.col("day"), "month"))
+        add_batch(batch, table, epoch, "day")
     return _start(daily, checkpoint, "update", merge, available_now)
 
 
 def read_payment_daily_revenue(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("day", "revenue", "payments")
+    return read_newest(spark, table, "day").select("day", "revenue", "payments")
 
 
 # Rental current state and copies out -----------------------------------------
 
-def _rental_state_merge(batch: DataFrame, table: str) -> DataFrame:
-    cols = [c for c in RENTAL_COLUMNS if c in batch.columns]
-    return upsert_newest(batch.select(*cols), table, "rental_id", ["last_update"],
-                         "bucket", bucket_of("rental_id", STATE_BUCKETS))
-
-
 def start_rental_state_upsert(rentals: DataFrame, table: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
     """Upsert the change stream into a current-state table keyed by
     rental_id; the greatest last_update wins even when it arrives first."""
     def merge(batch: DataFrame, epoch: int) -> None:
-        _rental_state_merge(batch, table)
+        add_batch(batch.select(*RENTAL_COLUMNS), table, epoch, "rental_id", ["last_update"])
     return _start(rentals, checkpoint, "append", merge, available_now)
 
 
 def read_rental_state(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*RENTAL_COLUMNS)
-
-
-def start_open_rentals(rentals: DataFrame, inventory: DataFrame, state_table: str,
-                       counts_table: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Copies currently out per store.  Each batch updates the rental state,
-    then recounts open rentals per (bucket, store) for the buckets it
-    touched, so counts stay exact and replays are harmless."""
-    stores = inventory.select("inventory_id", "store_id")
+    return read_newest(spark, table, "rental_id", ["last_update"]).select(*RENTAL_COLUMNS)
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        touched = _rental_state_merge(batch, state_table)
-        counts = (touched.join(stores, "inventory_id")
-                  .groupBy("bucket", "store_id")
-                  .agg(F.count_if(F.col("return_date").isNull()).cast("bigint").alias("out")))
-        replace_partitions(counts, counts_table, "bucket")
-    return _start(rentals, checkpoint, "append", merge, available_now)
 
-
-def read_open_rentals(spark: SparkSession, counts_table: str) -> DataFrame:
-    return (spark.read.parquet(counts_table).groupBy("store_id")
-            .agg(F.sum("out").cast("bigint").alias("out")))
+def read_open_rentals(spark: SparkSession, table: str, inventory: DataFrame) -> DataFrame:
+    """Copies out per store, from the current state that
+    ``start_rental_state_upsert`` keeps in ``table``.  Stores whose copies are
+    all in have a row with 0."""
+    return (read_rental_state(spark, table).join(inventory.select("inventory_id", "store_id"), "inventory_id")
+            .groupBy("store_id").agg(F.count_if(F.col("return_date").isNull()).cast("bigint").alias("out")))
 
 
 # Feed landing and items -------------------------------------------------------
 
-def _newer_documents(batch: DataFrame, landing: str) -> DataFrame:
-    """Good answers of the batch that beat the landed document of their ds
-    (greatest fetched_at, then fetch_id); at most one per ds."""
-    spark = batch.sparkSession
-    good = classify_answers(batch).where(F.col("good"))
-    latest = F.max_by(F.struct("fetch_id", "fetched_at", "body"), F.struct("fetched_at", "fetch_id"))
-    candidates = good.groupBy("ds").agg(latest.alias("d")).select("ds", "d.*").checkpoint(eager=True)
-    days = [r[0] for r in candidates.select("ds").collect()]
-    if not days:
-        return candidates
-    landed = read_documents(spark, landing).where(F.col("ds").isin(days))
-    both = candidates.unionByName(landed)
-    return (both.groupBy("ds").agg(latest.alias("d")).select("ds", "d.*")
-            .join(landed.select("ds", "fetch_id"), ["ds", "fetch_id"], "left_anti")
-            .checkpoint(eager=True))
-
-
 def start_feed_landing(answers: DataFrame, landing: str, checkpoint: str,
                        items_table: str | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Each answer is a daily run: a good one overwrites its date's landed
-    document (when newer than what is landed), a bad one changes nothing.
-    With ``items_table``, a re-landed date's items are replaced as a whole."""
+    document when it is newer (greatest fetched_at, then fetch_id), a bad one
+    changes nothing.  With ``items_table``, the items of every date that the
+    batch has good answers for are replaced by those of the landed document,
+    whether this run landed it or one that failed right after."""
+    latest = F.max_by(F.struct("fetch_id", "fetched_at", "body"), F.struct("fetched_at", "fetch_id"))
+
     def merge(batch: DataFrame, epoch: int) -> None:
-        newer = _newer_documents(batch, landing)
-        days = [r[0] for r in newer.select("ds").collect()]
+        spark = batch.sparkSession
+        good = classify_answers(batch).where("good").groupBy("ds").agg(latest.alias("d")).select("ds", "d.*")
+        good = good.checkpoint(eager=True)
+        days = [r.ds for r in good.select("ds").collect()]
         if not days:
             return
-        write_documents(newer, landing)
+        landed = read_documents(spark, landing).where(F.col("ds").isin(days)).select(
+            "ds", F.struct("fetched_at", "fetch_id").alias("landed"))
+        newer = good.join(landed, "ds", "left").where(
+            F.col("landed").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("landed"))).drop("landed")
+        newer = newer.checkpoint(eager=True)
+        if newer.count():
+            write_documents(newer, landing)
         if items_table:
-            rerun_days(parse_items(newer.select("ds", "body")), items_table, days)
+            documents = read_documents(spark, landing).where(F.col("ds").isin(days))
+            rerun_days(parse_items(documents.select("ds", "body")), items_table, days)
     return _start(answers, checkpoint, "append", merge, available_now)
 
 

@@ -1,12 +1,12 @@
-"""Tables that streaming jobs update in place, one micro-batch at a time.
-
-Without a transactional table format on the classpath, a "table" here is a
-Parquet dataset partitioned by a column (a day, or a hash bucket of the
-key).  A batch rewrites only the partitions it touches: the touched
-partitions are read, merged with the batch, materialised to the checkpoint
-folder (so the write never reads the files it replaces), and written back
-with dynamic partition overwrite.  Every merge is idempotent: replaying a
-micro-batch after a failure gives the same table.
+"""Keyed tables that change one batch at a time.
+
+A table is a folder.  Each batch adds its newest rows under
+``changes/batch=<number>/``, so a small batch never rewrites the table, and a
+batch that runs again after a failure replaces only what it wrote itself.
+Readers take the newest row per key.  ``compact`` merges finished batches into
+``merged/upto=<number>/``; readers switch over once that is complete.
+
+Batch numbers come from the one stream or job that writes the table.
 """
 
 from __future__ import annotations
@@ -14,13 +14,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def bucket_of(key: str, buckets: int) -> Column:
-    """A stable hash bucket of a key column, for partitioning a keyed table."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+from reelhouse.tables import latest_per_key
 
 
 def read_table_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -32,55 +29,40 @@ def read_table_or_none(spark: SparkSession, path: str, schema) -> DataFrame | No
         raise
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Rewrite the partitions present in ``df``; each is written by one task
-    (partitions are hash buckets or calendar periods, so none is oversized)."""
-    (df.repartition(partition_col)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-
-
-def upsert_newest(batch: DataFrame, path: str, key: str, order_by: Sequence[str],
-                  partition_col: str, partition_expr: Column) -> DataFrame:
-    """Merge ``batch`` into the table at ``path`` by ``key``: a row replaces
-    the stored row only when its ``order_by`` values are greater; keys new
-    to the table are inserted; copies and older versions change nothing.
-
-    Returns the full contents of the partitions the batch touched, after
-    the merge (materialised in the checkpoint folder)."""
-    spark = batch.sparkSession
-    cols = list(batch.columns)
-    newest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order_by]))
-    incoming = (batch.groupBy(key).agg(newest.alias("r")).select("r.*")
-                .withColumn(partition_col, partition_expr)).checkpoint(eager=True)
-    # The touched partitions are a bounded control list (buckets or days).
-    parts = [r[0] for r in incoming.select(partition_col).distinct().collect()]
-    if not parts:
-        return incoming
-    stored = read_table_or_none(spark, path, incoming.schema)
-    if stored is None:
-        merged = incoming
-    else:
-        touched = stored.where(F.col(partition_col).isin(parts))
-        merged = (touched.unionByName(incoming).groupBy(key).agg(newest.alias("r")).select("r.*")
-                  .withColumn(partition_col, partition_expr)).checkpoint(eager=True)
-    replace_partitions(merged, path, partition_col)
-    return merged
-
-
-def replace_rows_by_key(batch: DataFrame, path: str, key: str, partition_col: str,
-                        partition_expr: Column) -> None:
-    """Merge ``batch`` into the table at ``path``: rows whose ``key`` occurs
-    in the batch take the batch's values (absolute values, not increments)."""
-    spark = batch.sparkSession
-    incoming = batch.withColumn(partition_col, partition_expr).checkpoint(eager=True)
-    parts = [r[0] for r in incoming.select(partition_col).distinct().collect()]
-    if not parts:
-        return
-    stored = read_table_or_none(spark, path, incoming.schema)
-    if stored is None:
-        merged = incoming
-    else:
-        kept = stored.where(F.col(partition_col).isin(parts)).join(incoming.select(key), key, "left_anti")
-        merged = kept.unionByName(incoming).checkpoint(eager=True)
-    replace_partitions(merged, path, partition_col)
+def add_batch(rows: DataFrame, path: str, batch: int, key: str, order_by: Sequence[str] = ()) -> None:
+    """Add batch number ``batch``.  With ``order_by``, only the newest row per
+    key is stored; without, keys must be unique and later batches win."""
+    newest = latest_per_key(rows, key, list(order_by)) if order_by else rows
+    newest.write.mode("overwrite").parquet(f"{path}/changes/batch={batch}")
+
+
+def _last_finished(spark: SparkSession, pattern: str) -> int | None:
+    """The greatest number among folders ``<name>=<number>`` that are complete."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found or []), default=None)
+
+
+def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    rows = spark.read.parquet(f"{path}/changes").withColumn("batch", F.col("batch").cast("long"))
+    merged = _last_finished(spark, f"{path}/merged/*")
+    if merged is None:
+        return rows
+    return rows.where(F.col("batch") > merged).unionByName(spark.read.parquet(f"{path}/merged/upto={merged}"))
+
+
+def read_newest(spark: SparkSession, path: str, key: str, order_by: Sequence[str] = ()) -> DataFrame:
+    """One row per key: the greatest ``order_by``, or else the latest batch.
+    Column ``batch`` tells which batch brought it."""
+    return latest_per_key(_stored_rows(spark, path), key, list(order_by) or ["batch"])
+
+
+def compact(spark: SparkSession, path: str, key: str, order_by: Sequence[str] = ()) -> int | None:
+    """Merge all finished batches, for faster reads; returns the last one's
+    number.  Run it beside the stream, one run at a time."""
+    last = _last_finished(spark, f"{path}/changes/*")
+    if last is not None and last != _last_finished(spark, f"{path}/merged/*"):
+        finished = _stored_rows(spark, path).where(F.col("batch") <= last)
+        latest_per_key(finished, key, list(order_by) or ["batch"]).write.mode("overwrite").parquet(
+            f"{path}/merged/upto={last}")
+    return last

@@ -109,3 +109,44 @@ def test_stream_reads_tables_of_one_file_or_many(spark, tmp_root):
                  .option("checkpointLocation", f"{tmp_root}/ck-{name}").trigger(availableNow=True).start())
         query.awaitTermination()
         assert spark.table(f"read_{name}").count() == 100
+
+
+def test_items_survive_a_crash_after_the_landing(spark, tmp_root, monkeypatch):
+    source = read_table(spark, data_dir("sf0.001"), "stock_feed")
+    landing, items, checkpoint = (f"{tmp_root}/{name}" for name in ("landing", "items", "ckpt"))
+
+    def run():
+        stream = jobs.table_stream(spark, data_dir("sf0.001"), source.schema, name="stock_feed")
+        jobs.start_feed_landing(stream, landing, checkpoint, items_table=items).awaitTermination()
+
+    def crash(*_):
+        raise RuntimeError("made up for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(jobs, "rerun_days", crash)
+        with pytest.raises(Exception, match="made up"):
+            run()
+    assert read_documents(spark, landing).count() > 0
+    run()
+    assert rows(jobs.read_feed_items(spark, items)) == rows(feed_items(source))
+
+
+def test_stored_table_takes_batches_again_and_compacts(spark, tmp_root):
+    from reelhouse.streaming.tables import add_batch, compact, read_newest
+
+    def batch(*values):
+        return spark.createDataFrame(values, "id long, at long, value string")
+
+    def stored():
+        return rows(read_newest(spark, tmp_root, "id", ["at"]).select("id", "at", "value"))
+
+    add_batch(batch((1, 5, "a"), (2, 1, "b"), (2, 3, "c")), tmp_root, 0, "id", ["at"])
+    for _ in range(2):
+        add_batch(batch((1, 4, "late"), (3, 1, None)), tmp_root, 1, "id", ["at"])
+    want = [(1, 5, "a"), (2, 3, "c"), (3, 1, None)]
+    assert stored() == want
+    assert compact(spark, tmp_root, "id", ["at"]) == 1
+    assert stored() == want
+    add_batch(batch((2, 9, "d")), tmp_root, 2, "id", ["at"])
+    assert stored() == [(1, 5, "a"), (2, 9, "d"), (3, 1, None)]
+    assert compact(spark, tmp_root, "id", ["at"]) == 2 and stored()[1] == (2, 9, "d")
