@@ -33,6 +33,23 @@ def is_json_text(c) -> Column:
                       F.lit(False))
 
 
+def json_value(c) -> Column:
+    """A JSON text as a variant."""
+    return _parsed(F.col(c) if isinstance(c, str) else c)
+
+
+def object_fields(v: Column) -> Column:
+    """The fields of a JSON object as a map from name to variant."""
+    return F.try_variant_get(v, "$", "map<string,variant>")
+
+
+def json_type(v: Column) -> Column:
+    """'string', 'number', 'boolean', 'null', 'object' or 'array'."""
+    schema = F.schema_of_variant(v)
+    return (F.when(schema.isin("STRING", "BOOLEAN"), F.lower(schema)).when(schema == "VOID", "null")
+            .when(schema.startswith("OBJECT"), "object").when(schema.startswith("ARRAY"), "array").otherwise("number"))
+
+
 def json_array_elements(c) -> Column:
     """The elements of a JSON array text as ``array<variant>``; NULL when the
     text is not a JSON array."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.json import (
-    integer_field, is_json_text, is_object, json_array_elements, string_field,
+    integer_field, is_json_text, is_object, json_array_elements, json_type, json_value, object_fields, string_field,
 )
 from reelhouse.functions.time import month_start
 from reelhouse.operators.ranking import first_per_group
@@ -69,6 +69,20 @@ def feed_items(answers: DataFrame) -> DataFrame:
     return parse_items(landed_documents(answers).select("ds", "body"))
 
 
+def field_profile(documents: DataFrame) -> DataFrame:
+    """The fields and value types that landed documents hold: level
+    ('document' for a document that is an object, 'item' for the objects of an
+    array), field, json_type, objects that have it, first_ds and last_ds."""
+    whole = json_value("body")
+    elements = F.coalesce(json_array_elements("body"), F.array())
+    found = F.when(is_object(whole), F.array(F.struct(F.lit("document").alias("level"), whole.alias("value")))).otherwise(
+        F.transform(elements, lambda e: F.struct(F.lit("item").alias("level"), e.alias("value"))))
+    objects = documents.select("ds", F.explode(found).alias("o")).where(is_object(F.col("o.value")))
+    fields = objects.select("ds", "o.level", F.explode(object_fields(F.col("o.value"))).alias("field", "value"))
+    return (fields.groupBy("level", "field", json_type(F.col("value")).alias("json_type"))
+            .agg(F.count("*").alias("objects"), F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds")))
+
+
 def _product_days(items: DataFrame) -> DataFrame:
     return items.where(F.col("product_id").isNotNull()).select("product_id", "ds").distinct()
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.jobs.snapshots import snapshot_tables
 from reelhouse.landing.feed import read_documents
 from reelhouse.landing.snapshots import read_snapshot, write_snapshot
-from reelhouse.plans import approx, feed, fragments, graphs, models, quality, rentals, reports
+from reelhouse.plans import approx, copies, feed, fragments, graphs, models, quality, rentals, reports, warehouse
 from reelhouse.sources.jdbc import scan_key_ranges
 from reelhouse.session import new_work_dir
 from reelhouse.streaming import jobs as streams
@@ -149,6 +149,29 @@ def renter_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return rentals.renter_cohort_retention(_tables(spark, root))
 
 
+def film_revenue_per_copy(spark: SparkSession, root: str) -> DataFrame:
+    return copies.film_revenue_per_copy(_tables(spark, root))
+
+
+def film_peak_demand(spark: SparkSession, root: str) -> DataFrame:
+    return copies.film_peak_demand(_tables(spark, root))
+
+
+# Tables for analysts ---------------------------------------------------------
+
+def rental_version_history(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.rental_version_history(_tables(spark, root), new_work_dir(spark, "rental_history"))
+
+
+def rental_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.rental_star_schema(_tables(spark, root), new_work_dir(spark, "star"))
+
+
+def rental_reports_landed(spark: SparkSession, root: str) -> DataFrame:
+    """Every rental report as its own dated table."""
+    return warehouse.land_reports(_tables(spark, root), new_work_dir(spark, "raw_zone"), SNAPSHOT_DS)
+
+
 # Out-of-stock feed -----------------------------------------------------------
 
 def _answers(spark: SparkSession, root: str) -> DataFrame:
@@ -166,6 +189,11 @@ def feed_status_gate(spark: SparkSession, root: str) -> DataFrame:
     return classified.select("fetch_id", "ds", "status", "good", "reason")
 
 
+def feed_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and value types of the landed documents."""
+    return feed.field_profile(feed.landed_documents(_answers(spark, root)))
+
+
 def feed_items(spark: SparkSession, root: str) -> DataFrame:
     return feed.feed_items(_answers(spark, root))
 
@@ -515,6 +543,8 @@ UNION ALL SELECT 'inventory', DATE '2022-02-07', count(*) FROM inventory
 REFERENCE_SQL: dict[str, str] = {
     **reports.REPORT_SQL,
     **rentals.RENTAL_SQL,
+    **copies.COPIES_SQL,
+    **warehouse.WAREHOUSE_SQL,
     **feed.FEED_SQL,
     **quality.QUALITY_SQL,
     **graphs.GRAPH_SQL,
