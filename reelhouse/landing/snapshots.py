@@ -20,7 +20,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Read-side marker for NULL: the reader sees it for unquoted empty fields only.
@@ -61,16 +61,14 @@ def dated_path(root: str, dataset: str, ds: str | dt.date, source: str | None =
     return "/".join(parts)
 
 
+def _is_nested(field: StructField) -> bool:
+    return isinstance(field.dataType, (ArrayType, MapType, StructType))
+
+
 def _csv_ready(df: DataFrame) -> DataFrame:
-    """Complex columns (arrays, structs, maps) become JSON text; CSV holds
-    only flat values."""
-    cols = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, StructType) or field.dataType.typeName() in ("array", "map"):
-            cols.append(F.to_json(F.col(field.name)).alias(field.name))
-        else:
-            cols.append(F.col(field.name))
-    return df.select(*cols)
+    """Nested columns become JSON text; CSV holds only flat values."""
+    return df.select(*[F.to_json(f.name, {"ignoreNullFields": "false"}).alias(f.name) if _is_nested(f) else F.col(f.name)
+                       for f in df.schema])
 
 
 def write_snapshot(df: DataFrame, root: str, table: str, ds: str | dt.date,
@@ -89,4 +87,7 @@ def write_snapshot(df: DataFrame, root: str, table: str, ds: str | dt.date,
 def read_snapshot(spark: SparkSession, root: str, table: str, ds: str | dt.date,
                   schema: StructType, source: str | None = None) -> DataFrame:
     """A snapshot read back with the table's declared schema."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(dated_path(root, table, ds, source))
+    flat = StructType([StructField(f.name, StringType() if _is_nested(f) else f.dataType) for f in schema])
+    rows = spark.read.schema(flat).options(**READ_OPTIONS).csv(dated_path(root, table, ds, source))
+    return rows.select(*[F.from_json(f.name, f.dataType).alias(f.name) if _is_nested(f) else F.col(f.name)
+                         for f in schema])

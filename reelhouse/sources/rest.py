@@ -33,7 +33,7 @@ import urllib.request
 from collections.abc import Iterator
 
 from pyspark import cloudpickle
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 # The reader runs in Python worker processes; ship this module by value so
@@ -128,19 +128,19 @@ class DatesPartition(InputPartition):
         self.token = token
 
 
-class DailyApiReader(DataSourceReader):
+class DatesReader:
+    """What batch and stream readers share: dealing out dates, and fetching."""
+
     def __init__(self, options: dict[str, str], transport_class=None):
         self.options = dict(options)
         self.transport_class = transport_class
-        self.dates = requested_dates(self.options)
 
-    def partitions(self) -> list[DatesPartition]:
-        if not self.dates:
+    def deal(self, dates: list[dt.date]) -> list[DatesPartition]:
+        if not dates:
             return []
         token = login(load_transport(self.options, self.transport_class), self.options)
-        n = max(1, min(int(self.options.get("partitions", 8)), len(self.dates)))
-        chunks = [self.dates[i::n] for i in range(n)]
-        return [DatesPartition([d.isoformat() for d in chunk], token) for chunk in chunks]
+        n = max(1, min(int(self.options.get("partitions", 8)), len(dates)))
+        return [DatesPartition([d.isoformat() for d in dates[i::n]], token) for i in range(n)]
 
     def read(self, partition: DatesPartition) -> Iterator[tuple]:
         transport = load_transport(self.options, self.transport_class)
@@ -153,8 +153,30 @@ class DailyApiReader(DataSourceReader):
                 yield (day, int(answer[0]), answer[1])
 
 
+class DailyApiReader(DatesReader, DataSourceReader):
+    def partitions(self) -> list[DatesPartition]:
+        return self.deal(requested_dates(self.options))
+
+
+class DailyApiStreamReader(DatesReader, DataSourceStreamReader):
+    """The API as a stream of days.  Its offset is the next date to ask for,
+    from ``start`` to ``end``, or to the current UTC date without ``end``."""
+
+    def initialOffset(self) -> dict:
+        return {"next": self.options["start"]}
+
+    def latestOffset(self) -> dict:
+        start, today = dt.date.fromisoformat(self.options["start"]), dt.datetime.now(dt.timezone.utc).date()
+        last = min(today, dt.date.fromisoformat(self.options.get("end", today.isoformat())))
+        return {"next": max(start, last + dt.timedelta(days=1)).isoformat()}
+
+    def partitions(self, start: dict, end: dict) -> list[DatesPartition]:
+        first, stop = dt.date.fromisoformat(start["next"]), dt.date.fromisoformat(end["next"])
+        return self.deal([first + dt.timedelta(days=i) for i in range((stop - first).days)])
+
+
 class DailyApiDataSource(DataSource):
-    """``spark.read.format('daily_api')``: one row per requested date.
+    """``daily_api`` for ``spark.read`` and ``spark.readStream``: one row per date.
 
     Options: ``url``, ``endpoint`` (default ``/out_of_stock``),
     ``login_endpoint`` (default ``/auth``), ``username``, ``password``,
@@ -173,6 +195,9 @@ class DailyApiDataSource(DataSource):
     def reader(self, schema: StructType) -> DailyApiReader:
         return DailyApiReader(self.options, self.transport_class)
 
+    def streamReader(self, schema: StructType) -> DailyApiStreamReader:
+        return DailyApiStreamReader(self.options, self.transport_class)
+
 
 def register(spark, transport_class=None) -> None:
     """Register the ``daily_api`` format, optionally bound to a transport
@@ -195,3 +220,9 @@ def read_answers(spark, options: dict[str, str], transport_class=None):
     requested_dates(options)
     register(spark, transport_class)
     return spark.read.format(FORMAT).options(**options).load()
+
+
+def answer_stream(spark, options: dict[str, str], transport_class=None):
+    """Answers as a stream of days, each requested once it has come."""
+    register(spark, transport_class)
+    return spark.readStream.format(FORMAT).options(**options).load()

@@ -152,3 +152,26 @@ def read_feed_items(spark: SparkSession, items_table: str) -> DataFrame:
     if df is None:
         return spark.createDataFrame([], "ds date, item_index int, product_id bigint, item_date string")
     return df.select("ds", "item_index", "product_id", "item_date")
+
+
+# The API as a stream of days ---------------------------------------------------
+
+def start_api_landing(answers: DataFrame, landing: str, log: str, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Land each day of ``answer_stream``: a good answer under its date, while
+    a bad or missing one holds up no later date.  Table ``log`` keeps every
+    date's status."""
+    def merge(batch: DataFrame, epoch: int) -> None:
+        fetched = classify_answers(batch).checkpoint(eager=True)  # the API is asked only once
+        good = fetched.where("good")
+        if not good.isEmpty():
+            write_documents(good.select("ds", "body"), landing)
+        add_batch(fetched.select("ds", "status"), log, epoch, "ds")
+    return _start(answers, checkpoint, "append", merge, available_now)
+
+
+def read_api_days(spark: SparkSession, landing: str, log: str) -> DataFrame:
+    """One row per date asked for: ds, status (NULL without an answer) and
+    body (NULL when nothing was landed)."""
+    return (read_newest(spark, log, "ds").join(read_documents(spark, landing), "ds", "left")
+            .select("ds", "status", "body"))

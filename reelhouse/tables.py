@@ -16,6 +16,7 @@ holding a tenth of all rentals) costs no more than its distinct rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,8 @@ RENTAL_SCHEMA_COLUMNS = {
     "city": ["city_id", "city"],
 }
 
+DATABASE_NAMES = {"renter": "customer"}
+
 RENTAL_COLUMNS = ["rental_id", "rental_date", "inventory_id", "customer_id",
                   "return_date", "staff_id", "last_update"]
 PAYMENT_COLUMNS = ["payment_id", "customer_id", "staff_id", "rental_id", "amount",
@@ -73,6 +76,12 @@ class RentalTables:
         frames = {name: read_table(spark, root, name) for name in RENTAL_SCHEMA_COLUMNS}
         return cls(**frames)
 
+    @classmethod
+    def from_database(cls, read: Callable[[str], DataFrame]) -> "RentalTables":
+        """The tables by their names in the rental database, where ``renter``
+        is called ``customer``.  ``read`` gives the table of a name."""
+        return cls(**{name: read(DATABASE_NAMES.get(name, name)) for name in RENTAL_SCHEMA_COLUMNS})
+
     def __post_init__(self) -> None:
         for name, required in RENTAL_SCHEMA_COLUMNS.items():
             df = getattr(self, name)

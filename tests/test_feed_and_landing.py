@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 import threading
 
 import pytest
@@ -107,6 +108,15 @@ def test_backfill_stop_skip_raise(spark, tmp_root):
     docs = {r.ds: r.body for r in read_documents(spark, stop_root).collect()}
     assert docs[D(2024, 1, 2)] == "[]"
 
+    asked = []
+
+    def noted(dates):
+        asked.extend(dates)
+        return fetch(dates)
+
+    backfill(spark, noted, os.path.join(tmp_root, "few"), "2024-01-01", "2024-01-31", at_once=2)
+    assert max(asked) == D(2024, 1, 4)
+
     skip_root = os.path.join(tmp_root, "skip")
     backfill(spark, fetch, skip_root, "2024-01-01", "2024-01-06", mode="skip").collect()
     assert sorted(r.ds for r in landed_dates(spark, skip_root).collect()) == [
@@ -138,7 +148,7 @@ def test_landing_read_prunes_to_requested_dates(spark, tmp_root):
     backfill(spark, fetch, root, "2024-01-01", "2024-01-06", mode="skip").collect()
     df = read_documents(spark, root, "2024-01-02", "2024-01-02")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "ds" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*ds", plan)
     assert [r.ds for r in df.collect()] == [D(2024, 1, 2)]
 
 
@@ -174,3 +184,43 @@ def test_repeated_keys_and_long_numbers_are_json(spark):
     df = spark.createDataFrame([(body,), ("9" * 5000,), ("[1] [2]",), ('1,"x"',)], "body string")
     assert [r.ok for r in df.select(is_json_text("body").alias("ok")).collect()] == [True, True, False, False]
     assert df.limit(1).select(F.size(json_array_elements("body"))).first()[0] == 2
+
+
+def test_dead_connections_are_missing_answers(monkeypatch):
+    from reelhouse.sources import rest
+
+    def refuse(*_, **__):
+        raise TimeoutError("made up for the test")
+
+    monkeypatch.setattr(rest.urllib.request, "urlopen", refuse)
+    assert rest.HttpTransport().send("GET", "https://api.example", {}, None) is None
+
+
+def test_database_dump_reads_back_with_its_types(spark, tmp_root):
+    from reelhouse.jobs.database import DumpFailed, dump_database
+    from reelhouse.tables import read_table
+    from tests.conftest import data_dir
+
+    def read(name):
+        if name == "city":
+            raise OSError("made up for the test")
+        return read_table(spark, data_dir("odd"), {"customer": "renter"}.get(name, name))
+
+    with pytest.raises(DumpFailed, match="city"):
+        dump_database(spark, read, tmp_root, "2024-01-01")
+    manifest = spark.read.parquet(f"{tmp_root}/manifest/ds=2024-01-01")
+    assert manifest.select("table_name").distinct().count() == 10
+    for name in ("film", "customer", "rental"):
+        source = read(name)
+        back = read_snapshot(spark, tmp_root, name, "2024-01-01", source.schema, source="db")
+        assert back.exceptAll(source).isEmpty() and source.exceptAll(back).isEmpty()
+
+
+def test_database_tables_are_read_over_jdbc(monkeypatch):
+    from types import SimpleNamespace
+    from reelhouse.jobs.database import jdbc_reader
+
+    seen = []
+    spark = SimpleNamespace(read=SimpleNamespace(jdbc=lambda url, table, **more: seen.append((url, table, more))))
+    jdbc_reader(spark, "jdbc:x", {"user": "u"})("customer")
+    assert seen == [("jdbc:x", "customer", {"properties": {"user": "u"}})]
