@@ -45,11 +45,24 @@ def rank_column(by: str | Column, method: str = "dense", ascending: bool = False
     raise ValueError(f"unknown rank method {method!r}")
 
 
+def ranked_overall(df: DataFrame, by: str, method: str = "dense", ascending: bool = False,
+                   rank_name: str = "rank") -> DataFrame:
+    """``df`` with the rank of ``by`` over the whole frame.  Only the distinct
+    values are put in one order; the rows get their value's rank by a join.
+    Rows where ``by`` is NULL drop."""
+    values = df.groupBy(by).agg(F.count("*").alias("rows"))
+    order = _order(by, ascending, False)
+    rank = (F.dense_rank().over(Window.orderBy(order)) if method == "dense" else
+            F.sum("rows").over(Window.orderBy(order)) - F.col("rows") + 1)
+    return df.join(values.select(by, rank.alias(rank_name)), by).select(*df.columns, rank_name)
+
+
 def top_n_with_ties(df: DataFrame, by: str | Column, n: int, method: str = "dense",
                     ascending: bool = False, partition_by: Sequence[str] = (),
                     rank_name: str = "rank") -> DataFrame:
     """Every row ranked ``n`` or better; can return more than ``n`` rows."""
-    ranked = df.withColumn(rank_name, rank_column(by, method, ascending, partition_by))
+    ranked = (df.withColumn(rank_name, rank_column(by, method, ascending, partition_by)) if partition_by else
+              ranked_overall(df, by, method, ascending, rank_name))
     return ranked.where(F.col(rank_name) <= F.lit(n))
 
 
@@ -64,10 +77,3 @@ def first_per_group(df: DataFrame, group: Sequence[str], by: str | Column,
         _order(by, False, nulls_first), *[F.col(c).asc_nulls_last() for c in tie_break])
     return (df.withColumn("_pos", F.row_number().over(w))
             .where(F.col("_pos") == 1).drop("_pos"))
-
-
-def conditional_counts(df: DataFrame, keys: Sequence[str],
-                       conditions: dict[str, Column]) -> DataFrame:
-    """Several conditional counts in one pass; 0 when no row matches."""
-    aggs = [F.count_if(cond).cast("bigint").alias(name) for name, cond in conditions.items()]
-    return df.groupBy(*keys).agg(*aggs)

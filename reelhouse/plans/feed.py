@@ -33,11 +33,6 @@ def classify_answers(answers: DataFrame) -> DataFrame:
             .withColumn("good", F.col("reason") == F.lit(GOOD)))
 
 
-def status_gate(answers: DataFrame) -> DataFrame:
-    """One row per answer: fetch_id, ds, status, good, reason."""
-    return classify_answers(answers).select("fetch_id", "ds", "status", "good", "reason")
-
-
 def latest_answer_per_date(answers: DataFrame) -> DataFrame:
     """Per ds, the answer the API gives now: greatest fetched_at, then fetch_id."""
     cols = [c for c in ("fetch_id", "status", "body", "fetched_at") if c in answers.columns]

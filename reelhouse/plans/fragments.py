@@ -17,7 +17,7 @@ from reelhouse.functions.time import (
     elapsed_micros, epoch_seconds, micros_to_seconds, sum_exact_seconds, utc_date,
 )
 from reelhouse.operators.dates import date_spine, iso_date
-from reelhouse.operators.ranking import rank_column, top_n_with_ties
+from reelhouse.operators.ranking import ranked_overall, top_n_with_ties
 from reelhouse.plans import reports
 from reelhouse.tables import RentalTables
 
@@ -161,13 +161,13 @@ def agg_sum_epoch_seconds(t: RentalTables) -> DataFrame:
 def window_dense_rank(t: RentalTables) -> DataFrame:
     """Dense rank, descending, over per-name film counts in Children."""
     counts = reports.actor_film_counts_in_category(t)
-    return counts.withColumn("rank", rank_column("films_count", "dense").cast("int"))
+    return ranked_overall(counts, "films_count").withColumn("rank", F.col("rank").cast("int"))
 
 
 def window_rank(t: RentalTables) -> DataFrame:
     """Rank with gaps, ascending, over per-name film counts in Children."""
     counts = reports.actor_film_counts_in_category(t)
-    return counts.withColumn("rank", rank_column("films_count", "rank", ascending=True).cast("int"))
+    return ranked_overall(counts, "films_count", "rank", ascending=True).withColumn("rank", F.col("rank").cast("int"))
 
 
 def top_n_with_ties_query(t: RentalTables) -> DataFrame:

@@ -204,11 +204,11 @@ def category_rank_per_city(t: RentalTables, n: int = 3) -> DataFrame:
     """Per city id, its ``n`` most rented categories by dense rank, ties kept."""
     copy_category = (_copy_film(t).join(_film_categories(t), "film_id")
                      .select("inventory_id", "category_id"))
-    counts = (t.current_rentals().select("customer_id", "inventory_id")
-              .join(_customer_city(t).select("customer_id", "city_id"), "customer_id")
-              .join(copy_category, "inventory_id")
-              .groupBy("city_id", "category_id")
-              .agg(F.count(F.lit(1)).cast("bigint").alias("rentals")))
+    per_customer = (t.current_rentals().select("customer_id", "inventory_id")
+                    .join(copy_category, "inventory_id")
+                    .groupBy("customer_id", "category_id").agg(F.count(F.lit(1)).alias("rentals")))
+    counts = (per_customer.join(_customer_city(t).select("customer_id", "city_id"), "customer_id")
+              .groupBy("city_id", "category_id").agg(F.sum("rentals").alias("rentals")))
     ranked = top_n_with_ties(counts, "rentals", n, method="dense", partition_by=["city_id"])
     return ranked.select("city_id", "category_id", "rentals", F.col("rank").cast("int").alias("rank"))
 

@@ -160,16 +160,17 @@ def _copy_categories(t: RentalTables) -> DataFrame:
 
 def _rental_spans_by_pattern(t: RentalTables, patterns: Sequence[str], ignore_case: bool,
                              measure) -> DataFrame:
-    """(city_filter, category_id, name, span) per current rental, for every
-    pattern its customer's city matches and every category of its film.
+    """(customer_id, category_id, name, span, city_filter): the span of all
+    current rentals of a customer in a category, for every pattern that the
+    customer's city matches.
 
-    Both maps joined here are dimension-sized (customers in matching cities;
-    copies to categories); the fact side is shuffled once, for its current
-    state, and the aggregation that follows is partial per task."""
+    Rentals are added up before customers are joined, so a customer with very
+    many rentals brings one row per category to that join."""
     return (t.current_rentals()
             .select("customer_id", "inventory_id", measure.alias("span"))
-            .join(_customer_patterns(t, patterns, ignore_case), "customer_id")
-            .join(_copy_categories(t), "inventory_id"))
+            .join(_copy_categories(t), "inventory_id")
+            .groupBy("customer_id", "category_id", "name").agg(F.sum("span").alias("span"))
+            .join(_customer_patterns(t, patterns, ignore_case), "customer_id"))
 
 
 def top_category_by_city_pattern(t: RentalTables, patterns: Sequence[str] = DEFAULT_PATTERNS,
@@ -216,24 +217,21 @@ REPORTS = {
 
 def rental_reports(t: RentalTables) -> DataFrame:
     """All reports of both editions in one run, as one DataFrame:
-    ``report``, ``position`` (order within the report) and ``row`` (the
-    report's row as JSON, NULL fields kept)."""
+    ``report``, ``position`` (ascending in the report's order, with gaps) and
+    ``row`` (the report's row as JSON, NULL fields kept)."""
     parts = []
     for name, report in REPORTS.items():
         df = report(t)
         encoded = F.to_json(F.struct(*[F.col(c) for c in df.columns]),
                             {"ignoreNullFields": "false"})
-        parts.append(df.select(F.lit(name).alias("report"), encoded.alias("row")))
+        parts.append(df.select(F.lit(name).alias("report"), F.monotonically_increasing_id().alias("position"),
+                               encoded.alias("row")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def load(spark: SparkSession, root: str) -> RentalTables:
-    return RentalTables.load(spark, root)
-
-
 # Reference SQL (DuckDB or Spark SQL over views named after the tables); each
 # states what the report of the same name returns.
 

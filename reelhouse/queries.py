@@ -8,6 +8,9 @@ other subpackages, which take DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.jobs.snapshots import snapshot_tables
@@ -24,137 +27,52 @@ def _tables(spark: SparkSession, root: str) -> RentalTables:
     return RentalTables.load(spark, root)
 
 
-# Reports -------------------------------------------------------------------
-
-def rental_reports(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rental_reports(_tables(spark, root))
-
-
-def films_per_category(spark: SparkSession, root: str) -> DataFrame:
-    return reports.films_per_category(_tables(spark, root))
-
-
-def top_actors_by_rental_duration(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_actors_by_rental_duration(_tables(spark, root))
-
-
-def top_category_by_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_category_by_revenue(_tables(spark, root))
-
-
-def films_not_in_inventory(spark: SparkSession, root: str) -> DataFrame:
-    return reports.films_not_in_inventory(_tables(spark, root))
-
-
-def titles_not_in_inventory(spark: SparkSession, root: str) -> DataFrame:
-    return reports.titles_not_in_inventory(_tables(spark, root))
-
-
-def top_actors_in_category(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_actors_in_category(_tables(spark, root))
-
-
-def bottom_actors_in_category(spark: SparkSession, root: str) -> DataFrame:
-    return reports.bottom_actors_in_category(_tables(spark, root))
-
-
-def customer_activity_by_city(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_activity_by_city(_tables(spark, root))
+def over_tables(plan: Callable[[RentalTables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """A plan over the rental tables as a query over their folder."""
+    @wraps(plan)
+    def query(spark: SparkSession, root: str) -> DataFrame:
+        return plan(_tables(spark, root))
+    return query
 
 
-def top_category_by_city_pattern(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_category_by_city_pattern(_tables(spark, root))
-
+# Reports -------------------------------------------------------------------
 
-def top_category_id_by_city_pattern(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_category_id_by_city_pattern(_tables(spark, root))
+rental_reports = over_tables(reports.rental_reports)
+films_per_category = over_tables(reports.films_per_category)
+top_actors_by_rental_duration = over_tables(reports.top_actors_by_rental_duration)
+top_category_by_revenue = over_tables(reports.top_category_by_revenue)
+films_not_in_inventory = over_tables(reports.films_not_in_inventory)
+titles_not_in_inventory = over_tables(reports.titles_not_in_inventory)
+top_actors_in_category = over_tables(reports.top_actors_in_category)
+bottom_actors_in_category = over_tables(reports.bottom_actors_in_category)
+customer_activity_by_city = over_tables(reports.customer_activity_by_city)
+top_category_by_city_pattern = over_tables(reports.top_category_by_city_pattern)
+top_category_id_by_city_pattern = over_tables(reports.top_category_id_by_city_pattern)
 
 
 # Rental analytics ----------------------------------------------------------
 
-
-def revenue_by_category_month(spark: SparkSession, root: str) -> DataFrame:
-    return rentals.revenue_by_category_month(_tables(spark, root))
-
-
-def revenue_by_city(spark: SparkSession, root: str) -> DataFrame:
-    return rentals.revenue_by_city(_tables(spark, root))
-
-
-def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
-    return rentals.customer_lifetime_value(_tables(spark, root))
-
-
-def top_customers_by_spend(spark: SparkSession, root: str) -> DataFrame:
-    return rentals.top_customers_by_spend(_tables(spark, root))
-
-
-def top_films_by_rentals(spark: SparkSession, root: str) -> DataFrame:
-    return rentals.top_films_by_rentals(_tables(spark, root))
-
-
-def films_never_rented(spark: SparkSession, root: str) -> DataFrame:
-    return rentals.films_never_rented(_tables(spark, root))
-
-
-def overdue_rentals(spark: SparkSession, root: str) -> DataFrame:
-    return rentals.overdue_rentals(_tables(spark, root))
-
-
-def open_rentals_as_of(spark: SparkSession, root: str) -> DataFrame:
-    return rentals.open_rentals_as_of(_tables(spark, root))
-
-
-def inventory_utilization(spark: SparkSession, root: str) -> DataFrame:
-    return rentals.inventory_utilization(_tables(spark, root))
-
-
-def store_monthly_rentals(spark: SparkSession, root: str) -> DataFrame:
-    return rentals.store_monthly_rentals(_tables(spark, root))
-
-
-def category_rank_per_city(spark: SparkSession, root: str) -> DataFrame:
-    return rentals.category_rank_per_city(_tables(spark, root))
-
-
-def daily_rental_activity(spark: SparkSession, root: str) -> DataFrame:
-    return rentals.daily_rental_activity(_tables(spark, root))
-
-
-def actor_category_breadth(spark: SparkSession, root: str) -> DataFrame:
-    return rentals.actor_category_breadth(_tables(spark, root))
-
-
-def rental_duration_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return rentals.rental_duration_by_category(_tables(spark, root))
-
-
-def monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
-    return rentals.monthly_active_customers(_tables(spark, root))
-
-
-def unpaid_rentals(spark: SparkSession, root: str) -> DataFrame:
-    return rentals.unpaid_rentals(_tables(spark, root))
-
-
-def duplicate_renter_emails(spark: SparkSession, root: str) -> DataFrame:
-    return rentals.duplicate_renter_emails(_tables(spark, root))
-
-
-def late_return_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return rentals.late_return_rate_by_category(_tables(spark, root))
-
-
-def renter_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    return rentals.renter_cohort_retention(_tables(spark, root))
-
-
-def film_revenue_per_copy(spark: SparkSession, root: str) -> DataFrame:
-    return copies.film_revenue_per_copy(_tables(spark, root))
-
-
-def film_peak_demand(spark: SparkSession, root: str) -> DataFrame:
-    return copies.film_peak_demand(_tables(spark, root))
+revenue_by_category_month = over_tables(rentals.revenue_by_category_month)
+revenue_by_city = over_tables(rentals.revenue_by_city)
+customer_lifetime_value = over_tables(rentals.customer_lifetime_value)
+top_customers_by_spend = over_tables(rentals.top_customers_by_spend)
+top_films_by_rentals = over_tables(rentals.top_films_by_rentals)
+films_never_rented = over_tables(rentals.films_never_rented)
+overdue_rentals = over_tables(rentals.overdue_rentals)
+open_rentals_as_of = over_tables(rentals.open_rentals_as_of)
+inventory_utilization = over_tables(rentals.inventory_utilization)
+store_monthly_rentals = over_tables(rentals.store_monthly_rentals)
+category_rank_per_city = over_tables(rentals.category_rank_per_city)
+daily_rental_activity = over_tables(rentals.daily_rental_activity)
+actor_category_breadth = over_tables(rentals.actor_category_breadth)
+rental_duration_by_category = over_tables(rentals.rental_duration_by_category)
+monthly_active_customers = over_tables(rentals.monthly_active_customers)
+unpaid_rentals = over_tables(rentals.unpaid_rentals)
+duplicate_renter_emails = over_tables(rentals.duplicate_renter_emails)
+late_return_rate_by_category = over_tables(rentals.late_return_rate_by_category)
+renter_cohort_retention = over_tables(rentals.renter_cohort_retention)
+film_revenue_per_copy = over_tables(copies.film_revenue_per_copy)
+film_peak_demand = over_tables(copies.film_peak_demand)
 
 
 # Tables for analysts ---------------------------------------------------------
@@ -315,16 +233,9 @@ def database_table_scan(spark: SparkSession, root: str) -> DataFrame:
 
 # Approximate answers and samples ---------------------------------------------
 
-def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_monthly_active_customers(_tables(spark, root))
-
-
-def approx_rental_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_rental_length_quantiles(_tables(spark, root))
-
-
-def approx_top_films(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_top_films(_tables(spark, root))
+approx_monthly_active_customers = over_tables(approx.approx_monthly_active_customers)
+approx_rental_length_quantiles = over_tables(approx.approx_rental_length_quantiles)
+approx_top_films = over_tables(approx.approx_top_films)
 
 
 def sampled_rentals(spark: SparkSession, root: str) -> DataFrame:
@@ -333,181 +244,57 @@ def sampled_rentals(spark: SparkSession, root: str) -> DataFrame:
 
 # Graphs ----------------------------------------------------------------------
 
-def actor_costar_components(spark: SparkSession, root: str) -> DataFrame:
-    return graphs.actor_costar_components(_tables(spark, root))
-
-
-def actor_costar_distance(spark: SparkSession, root: str) -> DataFrame:
-    return graphs.actor_costar_distance(_tables(spark, root))
-
-
-def renter_household_groups(spark: SparkSession, root: str) -> DataFrame:
-    return graphs.renter_household_groups(_tables(spark, root))
+actor_costar_components = over_tables(graphs.actor_costar_components)
+actor_costar_distance = over_tables(graphs.actor_costar_distance)
+renter_household_groups = over_tables(graphs.renter_household_groups)
 
 
 # Learned reports --------------------------------------------------------------
 
-def film_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    return models.film_recommendations(_tables(spark, root))
-
-
-def rental_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return models.rental_demand_forecast(_tables(spark, root))
-
-
-def renter_activity_model(spark: SparkSession, root: str) -> DataFrame:
-    return models.renter_activity_model(_tables(spark, root))
-
-
-def renter_segments(spark: SparkSession, root: str) -> DataFrame:
-    return models.renter_segments(_tables(spark, root))
+film_recommendations = over_tables(models.film_recommendations)
+rental_demand_forecast = over_tables(models.rental_demand_forecast)
+renter_activity_model = over_tables(models.renter_activity_model)
+renter_segments = over_tables(models.renter_segments)
 
 
 # Building blocks, one operator each --------------------------------------------
 
-
-def project_alias(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.project_alias(_tables(spark, root))
-
-
-def derived_column(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.derived_column(_tables(spark, root))
-
-
-def filter_equals(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.filter_equals(_tables(spark, root))
-
-
-def filter_at_most(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.filter_at_most(_tables(spark, root))
-
-
-def filter_is_null(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.filter_is_null(_tables(spark, root))
-
-
-def filter_like(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.filter_like(_tables(spark, root))
-
-
-def filter_ilike(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.filter_ilike(_tables(spark, root))
-
-
-def derived_table(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.derived_table(_tables(spark, root))
-
-
-def join_inner_on(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.join_inner_on(_tables(spark, root))
-
-
-def join_inner_using(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.join_inner_using(_tables(spark, root))
-
-
-def join_bridge(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.join_bridge(_tables(spark, root))
-
-
-def join_chain(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.join_chain(_tables(spark, root))
-
-
-def join_left_outer(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.join_left_outer(_tables(spark, root))
-
-
-def join_anti(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.join_anti(_tables(spark, root))
-
-
-def agg_count_rows(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.agg_count_rows(_tables(spark, root))
-
-
-def agg_count_column(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.agg_count_column(_tables(spark, root))
-
-
-def agg_sum_integer(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.agg_sum_integer(_tables(spark, root))
-
-
-def agg_sum_money(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.agg_sum_money(_tables(spark, root))
-
-
-def agg_conditional_counts(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.agg_conditional_counts(_tables(spark, root))
-
-
-def agg_sum_duration(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.agg_sum_duration(_tables(spark, root))
-
-
-def agg_sum_epoch_seconds(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.agg_sum_epoch_seconds(_tables(spark, root))
-
-
-def window_dense_rank(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.window_dense_rank(_tables(spark, root))
-
-
-def window_rank(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.window_rank(_tables(spark, root))
-
-
-def top_n_with_ties(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.top_n_with_ties_query(_tables(spark, root))
-
-
-def sort_descending(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.sort_descending(_tables(spark, root))
-
-
-def sort_ascending(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.sort_ascending(_tables(spark, root))
-
-
-def top_k(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.top_k_query(_tables(spark, root))
-
-
-def top_one(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.top_one(_tables(spark, root))
-
-
-def union_distinct(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.union_distinct(_tables(spark, root))
-
-
-def union_by_name(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.union_by_name(_tables(spark, root))
-
-
-def case_simple(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.case_simple(_tables(spark, root))
-
-
-def case_searched(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.case_searched(_tables(spark, root))
-
-
-def timestamp_difference(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.timestamp_difference(_tables(spark, root))
-
-
-def epoch_seconds(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.epoch_seconds_query(_tables(spark, root))
-
-
-def date_spine(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.date_spine_query(_tables(spark, root))
-
-
-def json_encode(spark: SparkSession, root: str) -> DataFrame:
-    return fragments.json_encode(_tables(spark, root))
+project_alias = over_tables(fragments.project_alias)
+derived_column = over_tables(fragments.derived_column)
+filter_equals = over_tables(fragments.filter_equals)
+filter_at_most = over_tables(fragments.filter_at_most)
+filter_is_null = over_tables(fragments.filter_is_null)
+filter_like = over_tables(fragments.filter_like)
+filter_ilike = over_tables(fragments.filter_ilike)
+derived_table = over_tables(fragments.derived_table)
+join_inner_on = over_tables(fragments.join_inner_on)
+join_inner_using = over_tables(fragments.join_inner_using)
+join_bridge = over_tables(fragments.join_bridge)
+join_chain = over_tables(fragments.join_chain)
+join_left_outer = over_tables(fragments.join_left_outer)
+join_anti = over_tables(fragments.join_anti)
+agg_count_rows = over_tables(fragments.agg_count_rows)
+agg_count_column = over_tables(fragments.agg_count_column)
+agg_sum_integer = over_tables(fragments.agg_sum_integer)
+agg_sum_money = over_tables(fragments.agg_sum_money)
+agg_conditional_counts = over_tables(fragments.agg_conditional_counts)
+agg_sum_duration = over_tables(fragments.agg_sum_duration)
+agg_sum_epoch_seconds = over_tables(fragments.agg_sum_epoch_seconds)
+window_dense_rank = over_tables(fragments.window_dense_rank)
+window_rank = over_tables(fragments.window_rank)
+top_n_with_ties = over_tables(fragments.top_n_with_ties_query)
+sort_descending = over_tables(fragments.sort_descending)
+sort_ascending = over_tables(fragments.sort_ascending)
+top_k = over_tables(fragments.top_k_query)
+top_one = over_tables(fragments.top_one)
+union_distinct = over_tables(fragments.union_distinct)
+union_by_name = over_tables(fragments.union_by_name)
+case_simple = over_tables(fragments.case_simple)
+case_searched = over_tables(fragments.case_searched)
+timestamp_difference = over_tables(fragments.timestamp_difference)
+epoch_seconds = over_tables(fragments.epoch_seconds_query)
+date_spine = over_tables(fragments.date_spine_query)
+json_encode = over_tables(fragments.json_encode)
 
 
 def jdbc_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,6 @@ holding a tenth of all rentals) costs no more than its distinct rows.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,39 +54,33 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-@dataclass
 class RentalTables:
-    """The eleven rental tables as DataFrames, checked for required columns."""
-
-    category: DataFrame
-    film: DataFrame
-    film_category: DataFrame
-    actor: DataFrame
-    film_actor: DataFrame
-    inventory: DataFrame
-    rental: DataFrame
-    payment: DataFrame
-    renter: DataFrame
-    address: DataFrame
-    city: DataFrame
+    """The eleven rental tables as attributes, from ``read``, a function of a
+    table's name, or given one by one.  A table is opened, and checked for
+    required columns, when it is first used."""
+
+    def __init__(self, read: Callable[[str], DataFrame] | None = None, **tables: DataFrame):
+        self._read = read or tables.__getitem__
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in RENTAL_SCHEMA_COLUMNS:
+            raise AttributeError(name)
+        df = self._read(name)
+        missing = [c for c in RENTAL_SCHEMA_COLUMNS[name] if c not in df.columns]
+        if missing:
+            raise ValueError(f"table {name} lacks columns {missing}")
+        setattr(self, name, df)
+        return df
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "RentalTables":
-        frames = {name: read_table(spark, root, name) for name in RENTAL_SCHEMA_COLUMNS}
-        return cls(**frames)
+        return cls(lambda name: read_table(spark, root, name))
 
     @classmethod
     def from_database(cls, read: Callable[[str], DataFrame]) -> "RentalTables":
         """The tables by their names in the rental database, where ``renter``
         is called ``customer``.  ``read`` gives the table of a name."""
-        return cls(**{name: read(DATABASE_NAMES.get(name, name)) for name in RENTAL_SCHEMA_COLUMNS})
-
-    def __post_init__(self) -> None:
-        for name, required in RENTAL_SCHEMA_COLUMNS.items():
-            df = getattr(self, name)
-            missing = [c for c in required if c not in df.columns]
-            if missing:
-                raise ValueError(f"table {name} lacks columns {missing}")
+        return cls(lambda name: read(DATABASE_NAMES.get(name, name)))
 
     # Current state ---------------------------------------------------------
 
