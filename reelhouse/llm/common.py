@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import sys
 import types
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,15 +44,29 @@ def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def _worker_store() -> types.ModuleType:
+    """A place that lives as long as the Python worker does."""
+    return sys.modules.setdefault("reelhouse_worker_store", types.ModuleType("reelhouse_worker_store"))
+
+
 def worker_cache(name: str, limit: int) -> dict:
     """A dictionary that lives as long as the Python worker, so that tasks
     which run one after another share what they have worked out.  A worker
     keeps one at a time, and starts it anew once it holds ``limit`` entries;
     results never depend on it."""
-    home = sys.modules.setdefault("reelhouse_worker_cache", types.ModuleType("reelhouse_worker_cache"))
+    home = _worker_store()
     if getattr(home, "held", None) != name:
         home.held, home.cache = name, {}
     cache = home.cache
     if len(cache) >= limit:
         cache.clear()
     return cache
+
+
+def worker_model(name: str, load: Callable[[], Any]) -> Any:
+    """What ``load`` returns, loaded once per Python worker.  A worker keeps
+    the last one only."""
+    home = _worker_store()
+    if getattr(home, "model_name", None) != name:
+        home.model, home.model_name = load(), name
+    return home.model

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import stored, table, worker_cache
+from reelhouse.llm.common import stored, table, worker_cache, worker_model
 from reelhouse.session import new_work_dir
 
 END_ID = 1
@@ -79,21 +79,27 @@ class WordEncoder:
     spaces.  Each distinct word is encoded once per worker."""
 
     def __init__(self, tokenizer_json: str):
+        self.name = f"words-{zlib.crc32(tokenizer_json.encode())}"
+        self.tokenizer = worker_model(self.name, lambda: self.load(tokenizer_json))
+        self.width = id_width(self.tokenizer.get_vocab_size())
+
+    @staticmethod
+    def load(tokenizer_json: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        self.name = f"words-{zlib.crc32(tokenizer_json.encode())}"
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.width = id_width(self.tokenizer.get_vocab_size())
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        return tokenizer
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, little-endian, ``width`` bytes each."""
         known = worker_cache(self.name, CACHED_WORDS)
         split = [(text or "").encode().lower().replace(b"\n", b" ").split(b" ") for text in texts]
-        new = list({word for words in split for word in words}.difference(known))
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        known.update(zip(new, (np.array(x.ids, f"<u{self.width}").tobytes() for x in found)))
+        new = list(set().union(*split).difference(known))
+        found = self.tokenizer.encode_batch_fast(list(map(bytes.decode, new)), add_special_tokens=False)
+        code = "H" if self.width == 2 else "I"
+        known.update(zip(new, (struct.pack(f"<{len(ids)}{code}", *ids) for ids in (x.ids for x in found))))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
