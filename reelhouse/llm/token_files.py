@@ -36,7 +36,7 @@ from reelhouse.session import new_work_dir
 END_ID = 1
 NO_ID = -(1 << 63)
 CACHED_WORDS = 1_000_000
-TEXTS_AT_ONCE = 200
+CHARACTERS_AT_ONCE = 2_000_000
 
 
 def masked_crc(data: bytes) -> int:
@@ -126,8 +126,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, *,
         with (store.open_output_stream(f"{root}/.{own}.records") as data,
               store.open_output_stream(f"{root}/.{own}.offsets") as offsets):
             for batch in batches:
-                for start in range(0, len(batch), TEXTS_AT_ONCE):
-                    part = batch.iloc[start:start + TEXTS_AT_ONCE]
+                length = batch["text"].map(lambda text: len(text or ""))
+                for _, part in batch.groupby(length.cumsum() // CHARACTERS_AT_ONCE):
                     for key, payload in zip(part["id"], encoder.encode(list(part["text"]))):
                         record = frame(payload + end)
                         data.write(record)
