@@ -4,8 +4,8 @@ Texts are reduced to templates: numbers, names and units of measure become
 typed placeholders, all else is lower-cased without punctuation.  Windows of a
 document's template are joined by hash with those of the benchmark items.
 Windows that match along one alignment form a candidate.  It counts when the
-item is covered and its slots are filled consistently: a value that the item
-repeats must be replaced by one and the same value everywhere.
+item is covered and the slots in matched windows are filled consistently: a
+value repeated there must be replaced by one and the same value.
 
 Everything runs as Spark SQL expressions.
 """
@@ -115,12 +115,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, id_column: str = "
         *[hits(tokens, size) for size in sizes]))).alias("hit")).select("id", F.col("hit.at").alias("doc_at"), "hit.hash")
     aligned = (found.join(broadcast_up_to(windows, BROADCAST_ROWS), "hash")
                .groupBy("id", "item", (F.col("doc_at") - F.col("at")).alias("shift"))
-               .agg((F.count_distinct("at") / F.first("windows")).alias("coverage"))
+               .agg((F.count_distinct("at") / F.first("windows")).alias("coverage"), F.collect_set("at").alias("matched"),
+                    F.first("size").alias("size"))
                .where(F.col("coverage") >= covered))
     aligned = stored(aligned, "alignments")
 
     slots = F.filter(F.sequence(F.lit(0), F.size("template") - 1),
-                     lambda i: F.get("template", i).rlike(r"\{(number|name|unit)\}") & (i + F.col("shift") >= 0))
+                     lambda i: F.get("template", i).rlike(r"\{(number|name|unit)\}")
+                     & F.exists("matched", lambda at: (at <= i) & (i < at + F.col("size"))))
     pairs = F.array_distinct(F.transform(slots, lambda i: F.struct(
         F.get("plain", i).alias("item"), F.get("words", (i + F.col("shift")).cast("int")).alias("document"))))
     spoken = rows.join(broadcast_up_to(aligned.select("id").distinct(), BROADCAST_ROWS), "id").select(

@@ -103,6 +103,19 @@ def test_leaks_with_changed_slots(spark):
     assert decontamination.find_leaks(texts(spark, *rows), bench.limit(0)).count() == 0
 
 
+#: Made up for the tests: 41 words, with "3 hours" near the start and near the end.
+LONG_ITEM = ("a small ferry needs 3 hours to cross the wide bay when the wind is calm and the captain keeps a steady course "
+             "along the coast but on the way back it waits 3 hours near the old harbour wall")
+
+
+def test_leaks_of_partial_items(spark):
+    bench = spark.createDataFrame([(7, LONG_ITEM)], "item_id long, text string")
+    excerpt = " ".join(LONG_ITEM.split()[:28])
+    rows = [excerpt, excerpt + " and nobody there has ever seen such a thing before or since that day in May"]
+    found = {r.doc_id: r.altered for r in decontamination.find_leaks(texts(spark, *rows), bench).collect()}
+    assert found == {0: False, 1: False}
+
+
 def test_decontamination_runs_no_python(spark):
     plan = decontamination.benchmark_leaks(spark, data_dir("sf0.001"))._jdf.queryExecution().toString()
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
