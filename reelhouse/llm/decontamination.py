@@ -3,9 +3,10 @@
 Texts are reduced to templates: numbers, names and units of measure become
 typed placeholders, all else is lower-cased without punctuation.  Windows of a
 document's template are joined by hash with those of the benchmark items.
-Windows that match along one alignment form a candidate.  It counts when the
-item is covered and the slots in matched windows are filled consistently: a
-value repeated there must be replaced by one and the same value.
+Successive windows that match along one alignment form a run.  Runs that lie
+within about an item's length count together, so words put in or left out do
+not hide an item.  It is found when they cover it and fill its slots
+consistently: a repeated value must be replaced by one and the same value.
 
 Everything runs as Spark SQL expressions.
 """
@@ -86,10 +87,57 @@ def bit_map(windows: DataFrame) -> tuple[Column, int]:
     return F.split(F.lit(",".join(map(str, words))), ",").cast("array<bigint>"), bits
 
 
+def _runs(at: Column, shift: Column) -> Column:
+    """Runs of successive window positions in the sorted array ``at``."""
+    firsts = F.filter(at, lambda x: ~F.array_contains(at, x - 1))
+    lasts = F.filter(at, lambda x: ~F.array_contains(at, x + 1))
+    return F.zip_with(firsts, lasts, lambda first, last: F.struct(
+        shift.alias("shift"), first.alias("first"), last.alias("last")))
+
+
+def _filled(run: Column) -> Column:
+    """A run with what its slots hold in the item and in the document.
+
+    A name next to another one in the document only may be part of a longer
+    name, so it is not compared."""
+    def longer(i: Column, step: int) -> Column:
+        def named(tokens: str, at: Column) -> Column:
+            return F.when(at >= 0, F.coalesce(F.get(tokens, at.cast("int")).contains("{name}"), F.lit(False))).otherwise(False)
+        return named("forms", i + run["shift"] + step) & ~named("template", i + step)
+
+    def compared(i: Column) -> Column:
+        form = F.get("template", i)
+        return form.contains("{") & ~(form.contains("{name}") & (longer(i, -1) | longer(i, 1)))
+
+    def words(i: Column) -> Column:
+        return F.struct(F.get("plain", i).alias("item"), F.get("words", (i + run["shift"]).cast("int")).alias("document"))
+
+    tokens = F.sequence(run["first"], run["last"] + F.col("size") - 1)
+    return F.struct((run["first"] - run["last"]).alias("order"),
+                    F.exists(tokens, lambda i: ~words(i)["item"].eqNullSafe(words(i)["document"])).alias("altered"),
+                    F.sequence(run["first"], run["last"]).alias("at"),
+                    F.array_distinct(F.transform(F.filter(tokens, compared), words)).alias("pairs"))
+
+
+def _consistent(runs: Column) -> Column:
+    """Window positions ``at`` of the runs that fill the slots alike.  The
+    longest come first; later ones must agree with them and add windows."""
+    start = F.struct(F.lit(False).alias("altered"), F.array().cast("array<int>").alias("at"),
+                     F.array().cast("array<struct<item:string,document:string>>").alias("pairs"))
+
+    def add(found: Column, run: Column) -> Column:
+        at, pairs = F.array_union(found["at"], run["at"]), F.array_union(found["pairs"], run["pairs"])
+        agree = F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda pair: pair["item"])))
+        return F.when(agree & (F.size(at) > F.size(found["at"])), F.struct(
+            (found["altered"] | run["altered"]).alias("altered"), at.alias("at"), pairs.alias("pairs"))).otherwise(found)
+
+    return F.aggregate(runs, start, add)
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
                item_column: str = "item_id", item_text_column: str = "text", covered: float = COVERED) -> DataFrame:
     """One row per document and benchmark item found in it: ``coverage`` (share
-    of the item's windows, along the best alignment) and ``altered`` (whether
+    of the item's windows, at the best place) and ``altered`` (whether
     slots hold other values than the item's).  NULL ids and texts are in no
     row, nor are items of fewer than ``SHORTEST_ITEM`` words."""
     items = stored(benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text"))
@@ -113,25 +161,25 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, id_column: str = "
         "id IS NOT NULL AND text IS NOT NULL")
     found = rows.select("id", F.explode(_bind(template_tokens(F.col("text")), lambda tokens: F.concat(
         *[hits(tokens, size) for size in sizes]))).alias("hit")).select("id", F.col("hit.at").alias("doc_at"), "hit.hash")
-    aligned = (found.join(broadcast_up_to(windows, BROADCAST_ROWS), "hash")
-               .groupBy("id", "item", (F.col("doc_at") - F.col("at")).alias("shift"))
-               .agg((F.count_distinct("at") / F.first("windows")).alias("coverage"), F.collect_set("at").alias("matched"),
-                    F.first("size").alias("size"))
-               .where(F.col("coverage") >= covered))
-    aligned = stored(aligned, "alignments")
-
-    slots = F.filter(F.sequence(F.lit(0), F.size("template") - 1),
-                     lambda i: F.get("template", i).rlike(r"\{(number|name|unit)\}")
-                     & F.exists("matched", lambda at: (at <= i) & (i < at + F.col("size"))))
-    pairs = F.array_distinct(F.transform(slots, lambda i: F.struct(
-        F.get("plain", i).alias("item"), F.get("words", (i + F.col("shift")).cast("int")).alias("document"))))
-    spoken = rows.join(broadcast_up_to(aligned.select("id").distinct(), BROADCAST_ROWS), "id").select(
-        "id", plain_tokens(F.col("text")).alias("words"))
-    filled = aligned.join(spoken, "id").join(items, "item").select("id", "item", "coverage", pairs.alias("pairs"))
-    consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"])))
-    altered = F.exists("pairs", lambda p: ~p["item"].eqNullSafe(p["document"]))
-    return (filled.where(consistent).groupBy("id", "item")
-            .agg(F.max("coverage").alias("coverage"), F.min(altered).alias("altered"))
+    runs = (found.join(broadcast_up_to(windows, BROADCAST_ROWS), "hash")
+            .groupBy("id", "item", (F.col("doc_at") - F.col("at")).alias("shift"))
+            .agg(F.sort_array(F.collect_set("at")).alias("at"), F.first("windows").alias("windows"),
+                 F.first("size").alias("size"))
+            .select("id", "item", "windows", "size", F.explode(_runs(F.col("at"), F.col("shift"))).alias("run")))
+    length = F.col("windows") + F.col("size") - 1
+    place = F.floor(F.col("run.shift") / length)
+    passages = stored(runs.withColumn("place", F.explode(F.array(place, place - 1)))
+                      .groupBy("id", "item", "place", "windows", "size").agg(F.collect_set("run").alias("runs"))
+                      .where(F.aggregate("runs", F.lit(0), lambda n, run: n + run["last"] - run["first"] + 1)
+                             >= covered * F.col("windows")), "passages")
+
+    spoken = rows.join(broadcast_up_to(passages.select("id").distinct(), BROADCAST_ROWS), "id").select(
+        "id", plain_tokens(F.col("text")).alias("words"), template_tokens(F.col("text")).alias("forms"))
+    matched = passages.join(spoken, "id").join(items, "item").select(
+        "id", "item", "windows", _consistent(F.sort_array(F.transform("runs", _filled))).alias("matched"))
+    coverage = F.size("matched.at") / F.col("windows")
+    return (matched.where(coverage >= covered).groupBy("id", "item")
+            .agg(F.max(coverage).alias("coverage"), F.min("matched.altered").alias("altered"))
             .withColumnsRenamed({"id": id_column, "item": item_column}))
 
 

@@ -116,6 +116,25 @@ def test_leaks_of_partial_items(spark):
     assert found == {0: False, 1: False}
 
 
+def test_leaks_with_words_put_in(spark):
+    bench = spark.createDataFrame([(7, LONG_ITEM)], "item_id long, text string")
+    words = LONG_ITEM.split()
+    one_more = " ".join(words[:20] + ["really"] + words[20:])
+    rows = [one_more, one_more.replace("3 hours", "5 days"), one_more.replace("3 hours", "5 hours", 1),
+            " ".join(words[:15]) + " other" * 200 + " " + " ".join(words[26:])]
+    found = {r.doc_id: (r.altered, r.coverage) for r in decontamination.find_leaks(texts(spark, *rows), bench).collect()}
+    windows = len(words) - 7
+    assert found == {0: (False, (windows - 7) / windows), 1: (True, (windows - 7) / windows)}
+
+
+def test_leaks_with_longer_names(spark):
+    item = ("every morning the baker Anna puts 40 loaves on the shelf by the window and in the evening "
+            "the neighbours of Anna carry the last 6 of them home to their children")
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = decontamination.find_leaks(texts(spark, item.replace("Anna", "Mary Ann")), bench).collect()
+    assert [(r.item_id, r.altered) for r in found] == [(7, True)]
+
+
 def test_decontamination_runs_no_python(spark):
     plan = decontamination.benchmark_leaks(spark, data_dir("sf0.001"))._jdf.queryExecution().toString()
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
