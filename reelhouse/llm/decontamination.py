@@ -1,8 +1,10 @@
 """Benchmark decontamination that sees through changed numbers and names.
 
 Texts are reduced to templates: numbers, names and units of measure become
-typed placeholders, all else is lower-cased without punctuation.  Windows of a
-document's template are joined by hash with those of the benchmark items.
+typed placeholders, all else is lower-cased without punctuation.  Whether a
+word that opens a sentence is a name cannot be seen, so both readings are
+tried, and the plain words too.  Windows of a document in any of these forms
+are joined by hash with those of the benchmark items.
 Successive windows that match along one alignment form a run.  Runs that lie
 within about an item's length count together, so words put in or left out do
 not hide an item.  It is found when they cover it and fill its slots
@@ -32,7 +34,8 @@ UNITS = ("mm cm m km in ft yd mi mg g kg lb lbs oz ml l cl s sec secs min mins h
 NAME = r"(?<=[\p{Ll}\p{N},;:] )\p{Lu}\p{Ll}+"
 NUMBER = r"\p{N}+(?:[.,:/]\p{N}+)*"
 UNIT = r"(?<=\{number\} ?)(?:" + "|".join(UNITS) + r")(?![\p{L}\p{N}])"
-PUNCTUATION = r"[^\p{L}\p{M}\p{N}\s{}]+"
+OPENING = r"(?<![\p{L}\p{M}\p{N}}])\p{Lu}\p{Ll}+"
+PUNCTUATION = r"[^\p{L}\p{M}\p{N}\s{}<]+"
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -41,18 +44,21 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _tokens(text: Column) -> Column:
-    return F.filter(F.split(F.regexp_replace(text, PUNCTUATION, ""), r"\s+"), lambda token: token != "")
+    return F.filter(F.split(text, r"\s+"), lambda token: token != "")
 
 
-def plain_tokens(text: Column) -> Column:
-    """Words as they stand, in lower case; one for each template token."""
-    return _tokens(F.lower(F.regexp_replace(text, r"[{}]", "")))
-
-
-def template_tokens(text: Column) -> Column:
-    """Words with ``{number}``, ``{name}`` and ``{unit}`` in place of such."""
-    names = F.lower(F.regexp_replace(F.regexp_replace(text, r"[{}]", ""), NAME, "{name}"))
-    return _tokens(F.regexp_replace(F.regexp_replace(names, NUMBER, "{number}"), UNIT, "{unit}"))
+def token_forms(text: Column) -> Column:
+    """The tokens of a text in three forms, position by position: ``plain``
+    words in lower case; ``strict`` with ``{number}``, ``{name}`` and
+    ``{unit}`` in place of such; and ``loose``, where capitalised words that
+    open a sentence or a line are names too."""
+    bare = F.regexp_replace(text, r"[{}<]", "")
+    marked = F.lower(F.regexp_replace(F.regexp_replace(bare, NAME, "{name}"), OPENING, "<$0"))
+    slots = F.regexp_replace(F.regexp_replace(F.regexp_replace(marked, NUMBER, "{number}"), UNIT, "{unit}"), PUNCTUATION, "")
+    return _bind(slots, lambda clean: F.struct(
+        _tokens(F.regexp_replace(F.lower(bare), PUNCTUATION, "")).alias("plain"),
+        _tokens(F.translate(clean, "<", "")).alias("strict"),
+        _tokens(F.regexp_replace(clean, r"<\p{L}+", "{name}")).alias("loose")))
 
 
 def window_hashes(tokens: Column, size: int) -> Column:
@@ -63,15 +69,23 @@ def window_hashes(tokens: Column, size: int) -> Column:
 
 def item_windows(items: DataFrame) -> DataFrame:
     """Windows of the benchmark: ``item``, ``windows`` (how many it has),
-    ``size``, ``at`` and ``hash``.  Items shorter than a window are one."""
-    sized = items.withColumn("size", F.least(F.lit(WINDOW), F.size("template")))
-    per_size = [sized.where(F.col("size") == size).select(
-        "item", "size", F.size("template").alias("length"), window_hashes(F.col("template"), size).alias("hashes"))
-        for size in range(SHORTEST_ITEM, WINDOW + 1)]
+    ``size``, ``at`` and ``hash``, one for each form that differs.  Items
+    shorter than a window are one.  Windows of slots alone say nothing, so
+    they count in plain words only."""
+    sized = items.withColumn("size", F.least(F.lit(WINDOW), F.size("plain"))).withColumn(
+        "form", F.explode(F.array("plain", "strict", "loose")))
+
+    def telling(size: int) -> Column:
+        return F.transform(window_hashes(F.col("form"), size), lambda value, at: F.when(
+            F.exists(F.slice("form", at + 1, size), lambda token: ~token.contains("{")), value))
+
+    per_size = [sized.where(F.col("size") == size).select("item", "size", telling(size).alias("hashes"))
+                for size in range(SHORTEST_ITEM, WINDOW + 1)]
     together = per_size[0]
     for more in per_size[1:]:
         together = together.unionByName(more)
-    return together.select("item", "size", F.size("hashes").alias("windows"), F.posexplode("hashes").alias("at", "hash"))
+    return together.select("item", "size", F.size("hashes").alias("windows"), F.posexplode("hashes").alias("at", "hash")).where(
+        "hash IS NOT NULL").distinct()
 
 
 def bit_map(windows: DataFrame) -> tuple[Column, int]:
@@ -98,16 +112,18 @@ def _runs(at: Column, shift: Column) -> Column:
 def _filled(run: Column) -> Column:
     """A run with what its slots hold in the item and in the document.
 
-    A name next to another one in the document only may be part of a longer
-    name, so it is not compared."""
+    Words that open a sentence are compared when the item has them as names
+    elsewhere.  A name next to another one in the document only may be part of
+    a longer name, so it is not compared."""
     def longer(i: Column, step: int) -> Column:
         def named(tokens: str, at: Column) -> Column:
             return F.when(at >= 0, F.coalesce(F.get(tokens, at.cast("int")).contains("{name}"), F.lit(False))).otherwise(False)
-        return named("forms", i + run["shift"] + step) & ~named("template", i + step)
+        return named("forms", i + run["shift"] + step) & ~named("loose", i + step)
 
     def compared(i: Column) -> Column:
-        form = F.get("template", i)
-        return form.contains("{") & ~(form.contains("{name}") & (longer(i, -1) | longer(i, 1)))
+        slot = F.get("strict", i).contains("{") | (
+            F.get("loose", i).contains("{name}") & F.array_contains("names", F.get("plain", i)))
+        return slot & ~(F.get("loose", i).contains("{name}") & (longer(i, -1) | longer(i, 1)))
 
     def words(i: Column) -> Column:
         return F.struct(F.get("plain", i).alias("item"), F.get("words", (i + run["shift"]).cast("int")).alias("document"))
@@ -142,8 +158,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, id_column: str = "
     row, nor are items of fewer than ``SHORTEST_ITEM`` words."""
     items = stored(benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text"))
                    .where("item IS NOT NULL AND text IS NOT NULL").dropDuplicates(["item"])
-                   .select("item", template_tokens(F.col("text")).alias("template"),
-                           plain_tokens(F.col("text")).alias("plain")), "benchmark-templates")
+                   .select("item", token_forms(F.col("text")).alias("forms")).select("item", "forms.*"), "benchmark-templates")
     windows = stored(item_windows(items), "benchmark-windows")
     sizes = [row.size_ for row in windows.select(F.col("size").alias("size_")).distinct().collect()] or [WINDOW]
     words, bits = bit_map(windows)
@@ -159,8 +174,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, id_column: str = "
 
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(
         "id IS NOT NULL AND text IS NOT NULL")
-    found = rows.select("id", F.explode(_bind(template_tokens(F.col("text")), lambda tokens: F.concat(
-        *[hits(tokens, size) for size in sizes]))).alias("hit")).select("id", F.col("hit.at").alias("doc_at"), "hit.hash")
+    found = rows.select("id", F.explode(_bind(token_forms(F.col("text")), lambda forms: F.array_distinct(F.concat(
+        *[hits(forms[form], size) for size in sizes for form in ("plain", "strict", "loose")])))).alias("hit")).select("id", F.col("hit.at").alias("doc_at"), "hit.hash")
     runs = (found.join(broadcast_up_to(windows, BROADCAST_ROWS), "hash")
             .groupBy("id", "item", (F.col("doc_at") - F.col("at")).alias("shift"))
             .agg(F.sort_array(F.collect_set("at")).alias("at"), F.first("windows").alias("windows"),
@@ -174,8 +189,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, id_column: str = "
                              >= covered * F.col("windows")), "passages")
 
     spoken = rows.join(broadcast_up_to(passages.select("id").distinct(), BROADCAST_ROWS), "id").select(
-        "id", plain_tokens(F.col("text")).alias("words"), template_tokens(F.col("text")).alias("forms"))
-    matched = passages.join(spoken, "id").join(items, "item").select(
+        "id", token_forms(F.col("text")).alias("forms")).select(
+        "id", F.col("forms.plain").alias("words"), F.col("forms.loose").alias("forms"))
+    names = F.transform(F.filter(F.arrays_zip("plain", "strict"), lambda token: token["strict"].contains("{name}")),
+                        lambda token: token["plain"])
+    matched = passages.join(spoken, "id").join(items.withColumn("names", names), "item").select(
         "id", "item", "windows", _consistent(F.sort_array(F.transform("runs", _filled))).alias("matched"))
     coverage = F.size("matched.at") / F.col("windows")
     return (matched.where(coverage >= covered).groupBy("id", "item")

@@ -135,6 +135,17 @@ def test_leaks_with_longer_names(spark):
     assert [(r.item_id, r.altered) for r in found] == [(7, True)]
 
 
+def test_leaks_with_names_that_open_sentences(spark):
+    item = "Tom has 5 apples. Tom buys 3 more apples. How many apples does Tom have now?"
+    bench = spark.createDataFrame([(7, item), (8, "Paris lies on which river"), (9, "1 2 3 4 5 6 7 8 9")],
+                                  "item_id long, text string")
+    changed = item.replace("Tom", "Anna").replace("5", "7").replace("3", "4")
+    rows = [changed, "question: " + changed, changed.replace("Anna", "Berta", 1), "question: Paris lies on which river",
+            "PARIS LIES ON WHICH RIVER", "2 3 4 5 6 7 8 9 10 11 12", "so 1 2 3 4 5 6 7 8 9"]
+    found = {(r.doc_id, r.item_id): r.altered for r in decontamination.find_leaks(texts(spark, *rows), bench).collect()}
+    assert found == {(0, 7): True, (1, 7): True, (3, 8): False, (4, 8): False, (5, 9): False, (6, 9): False}
+
+
 def test_decontamination_runs_no_python(spark):
     plan = decontamination.benchmark_leaks(spark, data_dir("sf0.001"))._jdf.queryExecution().toString()
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
