@@ -262,6 +262,16 @@ def test_repeated_runs_leave_unmarked_pages(spark):
     assert found[8] == "Head\n\nOne two"
 
 
+def test_articles_under_several_addresses_stay(spark):
+    article = "the old mill by the river was sold to a young couple last week"
+    quote = "we will never give up this mill said the mayor"
+    blocks = [[article], [article], [article], [article, "Print view"]] + [[f"{n} hears: {quote} and leaves {n}"] for n in "abcd"]
+    pages = spark.createDataFrame([(i, f"http://h.example/{i}", "".join(f"<div>{x}</div>" for x in page))
+                                   for i, page in enumerate(blocks)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in page_text.extract_page_text(pages).collect()}
+    assert found == {i: "\n\n".join(page) for i, page in enumerate(blocks)}
+
+
 def test_language_of_unseen_documents(spark):
     found = language.document_languages(spark, data_dir("sf0.01")).where("held_out")
     truth = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").select("doc_id", "lang").where("lang IS NOT NULL")
