@@ -251,6 +251,14 @@ def test_pages():
     assert page_text.page_blocks("<div class='ad'>never closed<article><p>Text < 5") == (["Text"], True)
 
 
+def test_names_hide_no_text():
+    assert page_text.page_blocks('<article class="post comments-open"><p>Text</article>') == (["Text"], True)
+    assert page_text.page_blocks('<article class="search"><h2 class="banner">Head</h2><p>Text</article>') == (["Head", "Text"], True)
+    page = """<body class="no-sidebar"><section id="related-work"><h2 id="search">Methods</h2><p>Text</section>
+      <div class="wide sidebar">Side</div><div class="cookie-banner">We</div></body>"""
+    assert page_text.page_blocks(page) == (["Methods", "Text"], False)
+
+
 def test_repeated_runs_leave_unmarked_pages(spark):
     shared = "you are reading the daily paper of our small town"
     pages = spark.createDataFrame(
