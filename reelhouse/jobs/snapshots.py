@@ -3,7 +3,7 @@
 ``snapshot_tables`` exports several tables for one date.  Tables are
 independent: each export is its own Spark job, submitted concurrently from a
 small thread pool, and a failure in one neither stops nor undoes the others.
-The row count of each export is read back from its written files.
+The tasks that write an export count its rows.
 """
 
 from __future__ import annotations

@@ -1,11 +1,15 @@
 """Date-partitioned datasets that can be rerun one day at a time.
 
-``write_days`` lands a DataFrame partitioned by ``ds``.  ``rerun_days``
-replaces exactly the given days: days for which the rerun has rows get
-those rows, days for which it has none become empty, and every other day
-keeps its files.  Spark's dynamic partition overwrite alone cannot empty a
-day (a day without rows is simply not touched), so empty days are written
-as an empty dataset straight into their ``ds=`` folder.
+Every write makes a new version of the days it brings, in files under
+``<root>/version=<number>/ds=<date>/``.  A list beside them,
+``<root>/current/upto=<number>/``, says which version of each day counts.  It
+is written last, so readers see all days of a rerun at once or none of them,
+and a run that fails midway changes nothing.  A day that a rerun has no rows
+for just leaves the list.
+
+One job writes a dataset at a time.  Files of replaced versions stay, for
+readers that are still at them; remove them by age with the storage's own
+rules.
 """
 
 from __future__ import annotations
@@ -15,45 +19,62 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reelhouse.landing.files import last_finished
+
+CURRENT = "ds date, version long"
 
 
 def _day(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
-def write_days(df: DataFrame, root: str, fmt: str = "parquet", partition_col: str = "ds") -> None:
+def current_versions(spark: SparkSession, root: str) -> dict[dt.date, int]:
+    """The version that counts of each day that has rows."""
+    last = last_finished(spark, f"{root}/current/*")
+    if last is None:
+        return {}
+    return {row.ds: row.version for row in spark.read.schema(CURRENT).parquet(f"{root}/current/upto={last}").collect()}
+
+
+def _write_version(rows: DataFrame, root: str, days: set[dt.date] | None) -> set[dt.date]:
+    """Write a new version of ``days``, or of those that ``rows`` hold, and
+    make it count.  Returns the days that have rows."""
+    spark, root = rows.sparkSession, root.rstrip("/")
+    version = (last_finished(spark, f"{root}/current/*") or 0) + 1
+    # Spark puts small days together and splits large ones among tasks.
+    rows.hint("rebalance", "ds").write.mode("overwrite").partitionBy("ds").parquet(f"{root}/version={version}")
+    written = spark.read.schema(rows.schema).parquet(f"{root}/version={version}").select("ds").distinct()
+    present = {row.ds for row in written.collect()}
+    current = {day: old for day, old in current_versions(spark, root).items() if day not in (present if days is None else days)}
+    current.update(dict.fromkeys(present, version))
+    spark.createDataFrame(sorted(current.items()), CURRENT).coalesce(1).write.mode("overwrite").parquet(
+        f"{root}/current/upto={version}")
+    return present
+
+
+def write_days(df: DataFrame, root: str) -> None:
     """Write all days of ``df``, replacing only the days it holds."""
-    (df.repartition(partition_col)
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col)
-     .format(fmt).save(root))
+    _write_version(df, root, None)
 
 
-def rerun_days(df: DataFrame, root: str, days: Iterable[str | dt.date], fmt: str = "parquet",
-               partition_col: str = "ds") -> list[dt.date]:
+def rerun_days(df: DataFrame, root: str, days: Iterable[str | dt.date]) -> list[dt.date]:
     """Replace exactly ``days`` with the rows of ``df`` on those days.
 
     Rows of ``df`` outside ``days`` are ignored.  Returns the days that were
-    emptied.  The set of days present is read from the rerun data (at most
-    one value per requested day)."""
-    wanted = sorted({_day(d) for d in days})
+    emptied."""
+    wanted = {_day(d) for d in days}
     if not wanted:
         return []
-    rows = df.where(F.col(partition_col).isin(wanted))
-    present = {r[0] for r in rows.select(partition_col).distinct().collect()}
-    if present:
-        write_days(rows, root, fmt, partition_col)
-    emptied = [d for d in wanted if d not in present]
-    spark: SparkSession = df.sparkSession
-    empty = spark.createDataFrame([], rows.drop(partition_col).schema)
-    for d in emptied:
-        empty.write.mode("overwrite").format(fmt).save(f"{root.rstrip('/')}/{partition_col}={d.isoformat()}")
-    return emptied
-
-
-def read_days(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame:
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(root)
+    return sorted(wanted - _write_version(df.where(F.col("ds").isin(sorted(wanted))), root, wanted))
+
+
+def read_days(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
+    """All days as they count now.  A dataset never written reads as empty."""
+    root, current = root.rstrip("/"), current_versions(spark, root)
+    rows = spark.createDataFrame([], schema)
+    if not current:
+        return rows
+    folders = [f"{root}/version={version}/ds={day}" for day, version in sorted(current.items())]
+    return spark.read.schema(rows.schema).option("basePath", root).parquet(*folders).select(*rows.columns)

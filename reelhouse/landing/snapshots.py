@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from reelhouse.landing.counts import rows_written
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Read-side marker for NULL: the reader sees it for unquoted empty fields only.
 NULL_MARKER = "\u0001null\u0001"
@@ -76,12 +78,10 @@ def write_snapshot(df: DataFrame, root: str, table: str, ds: str | dt.date,
     """Export the whole DataFrame as CSV with a header to
     ``<root>[/<source>]/<table>/ds=<ds>/``, replacing that date only.
 
-    Returns the number of rows written, counted from the written files (so
-    the count is of what landed, not of what was meant to)."""
-    path = dated_path(root, table, ds, source)
-    _csv_ready(df).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
-    spark = df.sparkSession
-    return spark.read.options(**READ_OPTIONS).csv(path).count()
+    Returns the number of rows written, counted by the tasks that write them."""
+    path, spark = dated_path(root, table, ds, source), df.sparkSession
+    count = rows_written(spark, lambda: _csv_ready(df).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path))
+    return spark.read.options(**READ_OPTIONS).csv(path).count() if count is None else count
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str, ds: str | dt.date,

@@ -1,57 +1,48 @@
 """Reading whole database tables in parallel key ranges.
 
-``key_range_predicates`` splits a numeric key into ``n`` ranges between a
-lower and an upper bound.  The bounds only divide the work: the first range
-is open below and also takes NULL keys, the last is open above, so every row
-lands in exactly one range.  ``read_jdbc_ranges`` hands the predicates to
-``spark.read.jdbc``, one partition (and one connection) per range;
-``read_jdbc_snapshot`` reads through a single connection, which sees the
-table at one instant.  ``scan_key_ranges`` applies the same split to any
-DataFrame source.
+The ranges hold about equally many rows, whatever the keys are like: their
+bounds are quantiles of the key column, taken from a sketch of it.  Bounds only
+divide the work.  The first range is open below and also takes NULL keys, the
+last is open above, so every row lands in exactly one range, rows added after
+the sketch included.
+
+``read_jdbc_ranges`` uses one partition, and one connection, per range;
+``read_jdbc_snapshot`` reads through a single connection, which sees the table
+at one instant.  ``scan_key_ranges`` applies the same split to any DataFrame.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def key_range_predicates(column: str, lower: int, upper: int, n: int) -> list[str]:
-    """SQL predicates covering every value of ``column`` (NULL included),
-    split into ``n`` ranges of equal width between ``lower`` and ``upper``."""
+def even_bounds(keys: DataFrame, column: str, n: int) -> list[int]:
+    """Up to ``n`` - 1 values that split a column into ranges of like size."""
     if n < 1:
         raise ValueError("n must be >= 1")
-    if n == 1 or upper <= lower:
-        return ["1 = 1"]
-    n = min(n, upper - lower)
-    bounds = [lower + (upper - lower) * i // n for i in range(1, n)]
-    preds = [f"{column} < {bounds[0]} OR {column} IS NULL"]
-    preds += [f"{column} >= {lo} AND {column} < {hi}" for lo, hi in zip(bounds, bounds[1:])]
-    preds.append(f"{column} >= {bounds[-1]}")
-    return preds
+    shares = [i / n for i in range(1, n)]
+    found = keys.agg(F.percentile_approx(column, shares, 100 * n)).first()[0] if shares else None
+    return sorted({int(value) for value in found or []})
 
 
-def key_bounds(df: DataFrame, column: str) -> tuple[int | None, int | None]:
-    row = df.agg(F.min(column), F.max(column)).first()
-    return row[0], row[1]
+def key_range_predicates(column: str, bounds: list[int]) -> list[str]:
+    """SQL predicates that part all values of ``column``, NULL included, at
+    ``bounds``."""
+    if not bounds:
+        return ["1 = 1"]
+    between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(bounds, bounds[1:])]
+    return [f"{column} < {bounds[0]} OR {column} IS NULL", *between, f"{column} >= {bounds[-1]}"]
 
 
 def read_jdbc_ranges(spark: SparkSession, url: str, table: str, column: str, n: int,
-                     properties: dict[str, str], lower: int | None = None,
-                     upper: int | None = None) -> DataFrame:
-    """A whole table over JDBC, one partition per key range.
-
-    Bounds default to the key's current minimum and maximum, asked of the
-    database with one small query."""
-    if lower is None or upper is None:
-        bounds = spark.read.jdbc(
-            url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) b",
-            properties=properties).first()
-        lower = bounds[0] if lower is None else lower
-        upper = bounds[1] if upper is None else upper
-    if lower is None:
-        return read_jdbc_snapshot(spark, url, table, properties)
-    return spark.read.jdbc(url, table, predicates=key_range_predicates(column, int(lower), int(upper), n),
+                     properties: dict[str, str]) -> DataFrame:
+    """A whole table over JDBC in ``n`` key ranges.  The key column alone is
+    read once before, to find the bounds."""
+    keys = spark.read.jdbc(url, f"(SELECT {column} FROM {table}) k", properties=properties)
+    return spark.read.jdbc(url, table, predicates=key_range_predicates(column, even_bounds(keys, column, n)),
                            properties=properties)
 
 
@@ -62,13 +53,6 @@ def read_jdbc_snapshot(spark: SparkSession, url: str, table: str,
 
 
 def scan_key_ranges(df: DataFrame, column: str, n: int) -> DataFrame:
-    """The rows of ``df`` read as ``n`` key ranges, unioned; a multiset
-    equal to ``df``.  Bounds are the key's minimum and maximum."""
-    lower, upper = key_bounds(df, column)
-    if lower is None:
-        return df
-    parts = [df.where(F.expr(p)) for p in key_range_predicates(column, int(lower), int(upper), n)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The rows of ``df`` as ``n`` key ranges, one after another."""
+    parts = [df.where(p) for p in key_range_predicates(column, even_bounds(df, column, n))]
+    return reduce(DataFrame.unionByName, parts)

@@ -24,11 +24,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from reelhouse.functions.time import hour_start, utc_date
-from reelhouse.landing.days import rerun_days
+from reelhouse.landing.days import read_days, rerun_days
 from reelhouse.landing.feed import read_documents, write_documents
 from reelhouse.plans.feed import classify_answers, parse_items
 from reelhouse.session import checkpoint_root
-from reelhouse.streaming.tables import add_batch, read_newest, read_table_or_none
+from reelhouse.streaming.tables import add_batch, read_newest
 from reelhouse.tables import RENTAL_COLUMNS
 
 
@@ -147,11 +147,7 @@ def start_feed_landing(answers: DataFrame, landing: str, checkpoint: str,
 
 
 def read_feed_items(spark: SparkSession, items_table: str) -> DataFrame:
-    schema = "item_index int, product_id bigint, item_date string, ds date"
-    df = read_table_or_none(spark, items_table, schema)
-    if df is None:
-        return spark.createDataFrame([], "ds date, item_index int, product_id bigint, item_date string")
-    return df.select("ds", "item_index", "product_id", "item_date")
+    return read_days(spark, items_table, "ds date, item_index int, product_id bigint, item_date string")
 
 
 # The API as a stream of days ---------------------------------------------------

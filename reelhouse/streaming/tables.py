@@ -13,22 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.landing.files import last_finished
 from reelhouse.tables import latest_per_key
 
 
-def read_table_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
-
-
 def add_batch(rows: DataFrame, path: str, batch: int, key: str, order_by: Sequence[str] = ()) -> None:
     """Add batch number ``batch``.  With ``order_by``, only the newest row per
     key is stored; without, keys must be unique and later batches win."""
@@ -36,16 +27,9 @@ def add_batch(rows: DataFrame, path: str, batch: int, key: str, order_by: Sequen
     newest.write.mode("overwrite").parquet(f"{path}/changes/batch={batch}")
 
 
-def _last_finished(spark: SparkSession, pattern: str) -> int | None:
-    """The greatest number among folders ``<name>=<number>`` that are complete."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found or []), default=None)
-
-
 def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.parquet(f"{path}/changes").withColumn("batch", F.col("batch").cast("long"))
-    merged = _last_finished(spark, f"{path}/merged/*")
+    merged = last_finished(spark, f"{path}/merged/*")
     if merged is None:
         return rows
     return rows.where(F.col("batch") > merged).unionByName(spark.read.parquet(f"{path}/merged/upto={merged}"))
@@ -60,8 +44,8 @@ def read_newest(spark: SparkSession, path: str, key: str, order_by: Sequence[str
 def compact(spark: SparkSession, path: str, key: str, order_by: Sequence[str] = ()) -> int | None:
     """Merge all finished batches, for faster reads; returns the last one's
     number.  Run it beside the stream, one run at a time."""
-    last = _last_finished(spark, f"{path}/changes/*")
-    if last is not None and last != _last_finished(spark, f"{path}/merged/*"):
+    last = last_finished(spark, f"{path}/changes/*")
+    if last is not None and last != last_finished(spark, f"{path}/merged/*"):
         finished = _stored_rows(spark, path).where(F.col("batch") <= last)
         latest_per_key(finished, key, list(order_by) or ["batch"]).write.mode("overwrite").parquet(
             f"{path}/merged/upto={last}")

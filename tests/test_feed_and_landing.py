@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.json import is_json_text
 from reelhouse.jobs.feed import BadAnswer, backfill, catch_up, import_day, rest_fetcher
-from reelhouse.landing.days import rerun_days, write_days
+from reelhouse.landing.days import read_days, rerun_days, write_days
 from reelhouse.landing.feed import landed_dates, read_documents
 from reelhouse.landing.snapshots import read_snapshot, write_snapshot
 from reelhouse.plans.feed import parse_items
@@ -167,13 +167,74 @@ def test_csv_snapshot_round_trip_keeps_nulls_spaces_and_microseconds(spark, tmp_
     assert text.strip() == "id,text,at"
 
 
+def test_written_rows_are_counted_once_when_tasks_repeat(spark, tmp_root):
+    from reelhouse.landing.counts import rows_written
+
+    df = spark.range(1000, numPartitions=7)
+    assert rows_written(spark, lambda: df.write.csv(f"{tmp_root}/a")) == 1000
+    assert rows_written(spark, lambda: df.repartition(3).limit(10).write.parquet(f"{tmp_root}/b")) == 10
+    assert rows_written(spark, lambda: None) is None
+
+
+def days_of(spark, root):
+    return sorted(tuple(r) for r in read_days(spark, root, "ds date, v int").collect())
+
+
 def test_rerun_days_replaces_only_those_days(spark, tmp_root):
+    assert days_of(spark, tmp_root) == []
     df = spark.createDataFrame([(D(2024, 1, d), i) for d in (1, 2, 3) for i in range(3)], "ds date, v int")
     write_days(df, tmp_root)
-    rerun = spark.createDataFrame([(D(2024, 1, 2), 99)], "ds date, v int")
-    rerun_days(rerun, tmp_root, ["2024-01-02", "2024-01-03"])
-    got = sorted(tuple(r) for r in spark.read.parquet(tmp_root).select("ds", "v").collect())
-    assert got == [(D(2024, 1, 1), 0), (D(2024, 1, 1), 1), (D(2024, 1, 1), 2), (D(2024, 1, 2), 99)]
+    rerun = spark.createDataFrame([(D(2024, 1, 2), 99), (D(2024, 1, 1), 98)], "ds date, v int")
+    assert rerun_days(rerun, tmp_root, ["2024-01-02", "2024-01-03"]) == [D(2024, 1, 3)]
+    assert days_of(spark, tmp_root) == [(D(2024, 1, 1), 0), (D(2024, 1, 1), 1), (D(2024, 1, 1), 2), (D(2024, 1, 2), 99)]
+    assert rerun_days(rerun.limit(0), tmp_root, [D(2024, 1, 1), D(2024, 1, 2)]) == [D(2024, 1, 1), D(2024, 1, 2)]
+    assert days_of(spark, tmp_root) == []
+
+
+def test_readers_see_old_days_until_a_rerun_is_complete(spark, tmp_root, monkeypatch):
+    from reelhouse.landing import days
+
+    old = spark.createDataFrame([(D(2024, 1, d), 0) for d in (1, 2)], "ds date, v int")
+    new = spark.createDataFrame([(D(2024, 1, d), 1) for d in (1, 2)], "ds date, v int")
+    write_days(old, tmp_root)
+    during = read_days(spark, tmp_root, "ds date, v int")
+
+    def crash(*_):
+        raise RuntimeError("made up for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(days, "current_versions", crash)  # new files are written, but don't count yet
+        with pytest.raises(RuntimeError, match="made up"):
+            write_days(new, tmp_root)
+    assert days_of(spark, tmp_root) == [(D(2024, 1, 1), 0), (D(2024, 1, 2), 0)]
+    write_days(new, tmp_root)
+    assert days_of(spark, tmp_root) == [(D(2024, 1, 1), 1), (D(2024, 1, 2), 1)]
+    assert sorted(r.v for r in during.collect()) == [0, 0]
+
+
+def test_a_large_day_is_written_by_many_tasks(spark, tmp_root):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        write_days(spark.range(200_000).selectExpr("date'2024-01-01' AS ds", "id AS v"), tmp_root)
+    finally:
+        spark.conf.set(size, before)
+    files = os.listdir(os.path.join(tmp_root, "version=1", "ds=2024-01-01"))
+    assert sum(f.endswith(".parquet") for f in files) > 1
+
+
+def test_key_ranges_are_even_whatever_the_keys(spark):
+    from reelhouse.sources.jdbc import even_bounds, key_range_predicates
+
+    # Half the keys are below 1000, one is far out, some are missing.
+    keys = spark.range(1000).union(spark.range(10**6, 10**9, 10**6)).union(spark.sql("SELECT 9000000000000000000L")).union(
+        spark.sql("SELECT cast(NULL AS long) FROM range(5)"))
+    ranges = [keys.where(p).count() for p in key_range_predicates("id", even_bounds(keys, "id", 8))]
+    assert sum(ranges) == keys.count() and len(ranges) == 8
+    assert max(ranges) <= 2 * keys.count() / 8
+    assert even_bounds(keys.limit(0), "id", 8) == [] and key_range_predicates("id", []) == ["1 = 1"]
+    assert even_bounds(spark.sql("SELECT 7L AS id FROM range(50)"), "id", 8) == [7]
 
 
 def test_repeated_keys_and_long_numbers_are_json(spark):
