@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
 
-def last_finished(spark: SparkSession, pattern: str) -> int | None:
-    """The greatest number among folders ``<name>=<number>`` that are complete."""
+def last_finished(spark: SparkSession, pattern: str, before: float = math.inf) -> int | None:
+    """The greatest number, less than ``before``, among folders
+    ``<name>=<number>`` that are complete."""
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found or []), default=None)
+    numbers = [int(f.getPath().getParent().getName().split("=")[1]) for f in found or []]
+    return max((number for number in numbers if number < before), default=None)

@@ -150,6 +150,22 @@ _ITEMS = f"""(SELECT ds, CAST(i - 1 AS INTEGER) AS item_index,
         FROM {_LANDED} WHERE json_type(CAST(body AS JSON)) = 'ARRAY')
   WHERE json_type(e) = 'OBJECT')"""
 
+STOCK_OUTAGE_SALES_SQL = f"""
+WITH o AS (SELECT DISTINCT product_id, ds FROM {_ITEMS}
+           WHERE product_id IS NOT NULL AND ds BETWEEN DATE '2021-01-01' AND DATE '2022-12-31'),
+d AS (SELECT product_id, count(*) AS days_out FROM o GROUP BY 1),
+s AS (SELECT l_partkey AS product_id, CAST(CAST(o_orderdate AS DATE) + INTERVAL 24 YEAR AS DATE) AS ds,
+             coalesce(l_extendedprice * (1 - l_discount), 0) AS revenue
+      FROM lineitem JOIN orders ON l_orderkey = o_orderkey),
+t AS (SELECT s.product_id, sum(revenue) FILTER (WHERE o.ds IS NOT NULL) AS revenue_out,
+             sum(revenue) FILTER (WHERE o.ds IS NULL) AS revenue_in
+      FROM s LEFT JOIN o ON s.product_id = o.product_id AND s.ds = o.ds
+      WHERE s.ds BETWEEN DATE '2021-01-01' AND DATE '2022-12-31' GROUP BY 1)
+SELECT p_partkey AS product_id, p_name AS name, days_out, CAST(coalesce(revenue_out, 0) AS DOUBLE) AS revenue_out,
+       CASE WHEN days_out < 730 THEN CAST(coalesce(revenue_in, 0) AS DOUBLE) / (730 - days_out) * days_out END AS expected_revenue
+FROM part JOIN d ON p_partkey = d.product_id LEFT JOIN t ON p_partkey = t.product_id
+"""
+
 FEED_STATUS_GATE_SQL = f"""
 SELECT fetch_id, ds, status, reason = 'ok' AS good, reason FROM {_CLASSIFIED}
 """
@@ -187,6 +203,7 @@ SELECT ds, body FROM {_LANDED} WHERE ds BETWEEN DATE '2022-06-01' AND DATE '2022
 """
 
 FEED_SQL = {
+    "stock_outage_sales": STOCK_OUTAGE_SALES_SQL,
     "feed_stream": FEED_STREAM_SQL,
     "feed_items_stream": FEED_ITEMS_SQL,
     "feed_status_gate": FEED_STATUS_GATE_SQL,

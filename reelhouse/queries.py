@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.jobs.snapshots import snapshot_tables
 from reelhouse.landing.feed import read_documents
 from reelhouse.landing.snapshots import read_snapshot, write_snapshot
-from reelhouse.plans import approx, copies, feed, fragments, graphs, models, quality, rentals, reports, warehouse
+from reelhouse.plans import (approx, copies, feed, fragments, graphs, models, outages, quality, rentals, reports,
+                             statements, warehouse)
 from reelhouse.sources.jdbc import scan_key_ranges
 from reelhouse.session import new_work_dir
 from reelhouse.streaming import jobs as streams
+from reelhouse.streaming import reports as category_reports
 from reelhouse.tables import RentalTables, read_table
 
 
@@ -74,6 +76,8 @@ renter_cohort_retention = over_tables(rentals.renter_cohort_retention)
 film_revenue_per_copy = over_tables(copies.film_revenue_per_copy)
 film_peak_demand = over_tables(copies.film_peak_demand)
 
+renter_statements = over_tables(statements.renter_statements)
+
 
 # Tables for analysts ---------------------------------------------------------
 
@@ -132,6 +136,12 @@ def approx_distinct_out_of_stock_products(spark: SparkSession, root: str) -> Dat
     return feed.approx_distinct_products_per_month(feed.feed_items(_answers(spark, root)))
 
 
+def stock_outage_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales of out-of-stock products on those days, against other days."""
+    return outages.stock_outage_sales(_answers(spark, root), *[
+        read_table(spark, root, name) for name in ("part", "orders", "lineitem")])
+
+
 # Table snapshots -------------------------------------------------------------
 
 SNAPSHOT_DS = "2022-02-07"
@@ -210,6 +220,15 @@ def feed_items_stream(spark: SparkSession, root: str) -> DataFrame:
     return streams.read_feed_items(spark, f"{work}/items")
 
 
+def rental_reports_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and rental time per category, kept current from both streams."""
+    work = new_work_dir(spark, "category_reports")
+    _run_stream(lambda: category_reports.start_category_reports(
+        _stream_of(spark, root, "payment"), _stream_of(spark, root, "rental"), _tables(spark, root),
+        f"{work}/table", f"{work}/checkpoint"))
+    return category_reports.read_category_reports(spark, f"{work}/table")
+
+
 # Current state and quality ---------------------------------------------------
 
 def rental_latest_state(spark: SparkSession, root: str) -> DataFrame:
@@ -333,9 +352,11 @@ REFERENCE_SQL: dict[str, str] = {
     **copies.COPIES_SQL,
     **warehouse.WAREHOUSE_SQL,
     **feed.FEED_SQL,
+    "renter_statements": statements.RENTER_STATEMENTS_SQL,
     **quality.QUALITY_SQL,
     **graphs.GRAPH_SQL,
     **fragments.FRAGMENT_SQL,
+    "rental_reports_stream": category_reports.CATEGORY_REPORTS_SQL,
     "jdbc_scan": "SELECT * FROM rental",
     "json_daily_sink": feed.FEED_STREAM_SQL,
     "json_decode": feed.FEED_ITEMS_SQL,

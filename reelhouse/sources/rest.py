@@ -7,7 +7,10 @@ The out-of-stock API answers one logical date per request:
 * per date: a GET to the data endpoint whose JSON *body* is
   ``{"date": "YYYY-MM-DD"}``, with headers ``content-type:
   application/json`` and ``Authorization: JWT <token>``;
-* no paging: one request per date.
+* no paging: one request per date, repeated only when the API asks for it:
+  after a new login where the token has expired (401), and after a pause that
+  doubles each time where requests came too fast (429).  What the API still
+  answers then is the date's answer.
 
 ``DailyApiDataSource`` (format ``daily_api``) turns a date range into one row
 per date, ``(ds DATE, status INT, body STRING)``, good or bad, unparsed.
@@ -28,6 +31,7 @@ import http.client
 import importlib
 import json
 import sys
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
@@ -143,10 +147,19 @@ class DatesReader:
         return [DatesPartition([d.isoformat() for d in dates[i::n]], token) for i in range(n)]
 
     def read(self, partition: DatesPartition) -> Iterator[tuple]:
-        transport = load_transport(self.options, self.transport_class)
+        transport, token = load_transport(self.options, self.transport_class), partition.token
         for text in partition.dates:
             day = dt.date.fromisoformat(text)
-            answer = fetch_date(transport, self.options, partition.token, day)
+            answer = fetch_date(transport, self.options, token, day)
+            logins, pauses = int(self.options.get("logins", 1)), int(self.options.get("pauses", 6))
+            pause = float(self.options.get("pause_seconds", 1))
+            while answer is not None and (answer[0] == 401 and logins > 0 or answer[0] == 429 and pauses > 0):
+                if answer[0] == 401:
+                    logins, token = logins - 1, login(transport, self.options)
+                else:
+                    time.sleep(pause)
+                    pauses, pause = pauses - 1, 2 * pause
+                answer = fetch_date(transport, self.options, token, day)
             if answer is None:
                 yield (day, None, None)
             else:
@@ -181,7 +194,9 @@ class DailyApiDataSource(DataSource):
     Options: ``url``, ``endpoint`` (default ``/out_of_stock``),
     ``login_endpoint`` (default ``/auth``), ``username``, ``password``,
     ``start`` and ``end`` or ``dates``, ``partitions`` (parallel requests,
-    default 8), ``transport`` and ``transport.*``."""
+    default 8), ``logins`` (new ones per date, default 1), ``pauses`` (per date,
+    default 6), ``pause_seconds`` (the first one, default 1), ``transport`` and
+    ``transport.*``."""
 
     transport_class = None
 

@@ -43,7 +43,7 @@ def table_stream(spark: SparkSession, folder: str, schema: StructType, name: str
     return reader.parquet(f"{folder}/{name}.parque[t]" if name else folder)
 
 
-def _start(df: DataFrame, checkpoint: str, mode: str,
+def start_batches(df: DataFrame, checkpoint: str, mode: str,
            batch_fn: Callable[[DataFrame, int], None], available_now: bool) -> StreamingQuery:
     checkpoint_root(df.sparkSession)  # foreachBatch merges checkpoint their inputs
     writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
@@ -64,7 +64,7 @@ def start_rental_hourly(rentals: DataFrame, table: str, checkpoint: str,
 
     def merge(batch: DataFrame, epoch: int) -> None:
         add_batch(batch, table, epoch, "hour_start")
-    return _start(counts, checkpoint, "update", merge, available_now)
+    return start_batches(counts, checkpoint, "update", merge, available_now)
 
 
 def read_rental_hourly(spark: SparkSession, table: str) -> DataFrame:
@@ -84,7 +84,7 @@ def start_payment_daily_revenue(payments: DataFrame, table: str, checkpoint: str
 
     def merge(batch: DataFrame, epoch: int) -> None:
         add_batch(batch, table, epoch, "day")
-    return _start(daily, checkpoint, "update", merge, available_now)
+    return start_batches(daily, checkpoint, "update", merge, available_now)
 
 
 def read_payment_daily_revenue(spark: SparkSession, table: str) -> DataFrame:
@@ -99,7 +99,7 @@ def start_rental_state_upsert(rentals: DataFrame, table: str, checkpoint: str,
     rental_id; the greatest last_update wins even when it arrives first."""
     def merge(batch: DataFrame, epoch: int) -> None:
         add_batch(batch.select(*RENTAL_COLUMNS), table, epoch, "rental_id", ["last_update"])
-    return _start(rentals, checkpoint, "append", merge, available_now)
+    return start_batches(rentals, checkpoint, "append", merge, available_now)
 
 
 def read_rental_state(spark: SparkSession, table: str) -> DataFrame:
@@ -143,7 +143,7 @@ def start_feed_landing(answers: DataFrame, landing: str, checkpoint: str,
         if items_table:
             documents = read_documents(spark, landing).where(F.col("ds").isin(days))
             rerun_days(parse_items(documents.select("ds", "body")), items_table, days)
-    return _start(answers, checkpoint, "append", merge, available_now)
+    return start_batches(answers, checkpoint, "append", merge, available_now)
 
 
 def read_feed_items(spark: SparkSession, items_table: str) -> DataFrame:
@@ -163,7 +163,7 @@ def start_api_landing(answers: DataFrame, landing: str, log: str, checkpoint: st
         if not good.isEmpty():
             write_documents(good.select("ds", "body"), landing)
         add_batch(fetched.select("ds", "status"), log, epoch, "ds")
-    return _start(answers, checkpoint, "append", merge, available_now)
+    return start_batches(answers, checkpoint, "append", merge, available_now)
 
 
 def read_api_days(spark: SparkSession, landing: str, log: str) -> DataFrame:

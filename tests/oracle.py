@@ -12,7 +12,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["category", "film", "film_category", "actor", "film_actor", "inventory",
-          "rental", "payment", "renter", "address", "city", "stock_feed"]
+          "rental", "payment", "renter", "address", "city", "stock_feed",
+          "part", "orders", "lineitem"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -257,6 +257,33 @@ def test_dead_connections_are_missing_answers(monkeypatch):
     assert rest.HttpTransport().send("GET", "https://api.example", {}, None) is None
 
 
+class ImpatientApi:
+    """Made up for the test: a token lasts for three requests, and every
+    fourth request of a reader comes too fast."""
+
+    def __init__(self):
+        self.tokens, self.uses, self.requests = 0, 0, 0
+
+    def send(self, method, url, headers, body):
+        if method == "POST":
+            self.tokens, self.uses = self.tokens + 1, 0
+            return 200, '{"access_token": "t"}'
+        self.requests, self.uses = self.requests + 1, self.uses + 1
+        if self.requests % 4 == 0:
+            return 429, "slow down"
+        return (401, "expired") if self.uses > 3 else (200, body.decode())
+
+
+def test_expired_tokens_and_rate_limits_cost_no_date(spark):
+    from reelhouse.sources.rest import read_answers
+
+    options = {"url": "https://api.example", "start": "2024-01-01", "end": "2024-03-31", "partitions": "2", "pause_seconds": "0"}
+    found = read_answers(spark, options, ImpatientApi).collect()
+    assert len(found) == 91 and all(row.status == 200 and row.ds.isoformat() in row.body for row in found)
+    refused = read_answers(spark, options | {"logins": "0", "pauses": "0"}, ImpatientApi).collect()
+    assert len(refused) == 91 and {row.status for row in refused} == {200, 401, 429}
+
+
 def test_database_dump_reads_back_with_its_types(spark, tmp_root):
     from reelhouse.jobs.database import DumpFailed, dump_database
     from reelhouse.tables import read_table
@@ -285,3 +312,19 @@ def test_database_tables_are_read_over_jdbc(monkeypatch):
     spark = SimpleNamespace(read=SimpleNamespace(jdbc=lambda url, table, **more: seen.append((url, table, more))))
     jdbc_reader(spark, "jdbc:x", {"user": "u"})("customer")
     assert seen == [("jdbc:x", "customer", {"properties": {"user": "u"}})]
+
+
+def test_changes_between_dumps(spark):
+    from reelhouse.plans.changes import apply_changes, dump_changes
+
+    schema = "id long, a string, b string, at timestamp"
+    at = dt.datetime(2024, 1, 1, 0, 0, 0, 1)
+    old = spark.createDataFrame([(1, "x", None, at), (2, None, "x", at), (3, "", "x", None), (4, "same", "same", at)], schema)
+    new = spark.createDataFrame([(1, None, "x", at), (3, None, "x ", None), (4, "same", "same", at), (5, None, None, None)], schema)
+    changes = dump_changes(old, new, "id")
+    assert {(r.id, r.change, tuple(r.changed_columns), r.a, r.b) for r in changes.collect()} == {
+        (1, "changed", ("a", "b"), None, "x"), (2, "deleted", (), None, None), (3, "changed", ("a", "b"), None, "x "),
+        (5, "inserted", (), None, None)}
+    back = apply_changes(old, changes, "id")
+    assert back.exceptAll(new).isEmpty() and new.exceptAll(back).isEmpty()
+    assert dump_changes(new, new, "id").isEmpty()

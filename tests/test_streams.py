@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelhouse.streaming import jobs
 from reelhouse.landing.feed import read_documents
@@ -150,3 +151,29 @@ def test_stored_table_takes_batches_again_and_compacts(spark, tmp_root):
     add_batch(batch((2, 9, "d")), tmp_root, 2, "id", ["at"])
     assert stored() == [(1, 5, "a"), (2, 9, "d"), (3, 1, None)]
     assert compact(spark, tmp_root, "id", ["at"]) == 2 and stored()[1] == (2, 9, "d")
+
+
+def test_category_reports_in_any_order_and_across_restarts(spark, tmp_root):
+    from reelhouse.streaming.reports import CATEGORY_REPORTS_SQL, read_category_reports, start_category_reports
+    from reelhouse.tables import RentalTables
+    from tests.oracle import assert_same, duck
+
+    root, streams = data_dir("sf0.001"), {}
+    for name in ("payment", "rental"):
+        source = read_table(spark, root, name)
+        parts = source.orderBy(F.hash(*source.columns)).repartition(4)  # newer versions may come first
+        parts.write.parquet(f"{tmp_root}/late/{name}")
+        parts.where("rental_id % 3 = 0").write.parquet(f"{tmp_root}/{name}")
+        streams[name] = source.schema
+
+    def run():
+        payments, rentals = (jobs.table_stream(spark, f"{tmp_root}/{name}", schema, max_files_per_trigger=2)
+                             for name, schema in streams.items())
+        start_category_reports(payments, rentals, RentalTables.load(spark, root), f"{tmp_root}/table",
+                               f"{tmp_root}/checkpoint").awaitTermination()
+
+    run()
+    for name in streams:  # the rest arrives, with copies of what was there
+        spark.read.parquet(f"{tmp_root}/late/{name}").write.mode("append").parquet(f"{tmp_root}/{name}")
+    run()
+    assert_same(read_category_reports(spark, f"{tmp_root}/table"), duck(root), CATEGORY_REPORTS_SQL)
