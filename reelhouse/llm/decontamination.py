@@ -4,7 +4,10 @@ Texts are reduced to templates: numbers, names and units of measure become
 typed placeholders, all else is lower-cased without punctuation.  Whether a
 word that opens a sentence is a name cannot be seen, so both readings are
 tried, and the plain words too.  Windows of a document in any of these forms
-are joined by hash with those of the benchmark items.
+are joined by hash with those of the benchmark items.  Each of the latter has
+an anchor: its longest word that is no placeholder, and the word beside it.
+Windows of a document without one can't match, so templates are only worked
+out for texts that hold an anchor, and only windows around it are hashed.
 Successive windows that match along one alignment form a run.  Runs that lie
 within about an item's length count together, so words put in or left out do
 not hide an item.  It is found when they cover it and fill its slots
@@ -16,6 +19,7 @@ Everything runs as Spark SQL expressions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +48,12 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _tokens(text: Column) -> Column:
-    return F.filter(F.split(text, r"\s+"), lambda token: token != "")
+    return F.array_remove(F.split(text, r"\s+"), "")
+
+
+def plain_tokens(text: Column) -> Column:
+    """The words of a text in lower case, without punctuation."""
+    return _tokens(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}\s]+", ""))
 
 
 def token_forms(text: Column) -> Column:
@@ -56,49 +65,58 @@ def token_forms(text: Column) -> Column:
     marked = F.lower(F.regexp_replace(F.regexp_replace(bare, NAME, "{name}"), OPENING, "<$0"))
     slots = F.regexp_replace(F.regexp_replace(F.regexp_replace(marked, NUMBER, "{number}"), UNIT, "{unit}"), PUNCTUATION, "")
     return _bind(slots, lambda clean: F.struct(
-        _tokens(F.regexp_replace(F.lower(bare), PUNCTUATION, "")).alias("plain"),
+        plain_tokens(text).alias("plain"),
         _tokens(F.translate(clean, "<", "")).alias("strict"),
         _tokens(F.regexp_replace(clean, r"<\p{L}+", "{name}")).alias("loose")))
 
 
-def window_hashes(tokens: Column, size: int) -> Column:
-    """Hash of every run of ``size`` tokens, by position."""
-    starts = F.when(F.size(tokens) >= size, F.sequence(F.lit(1), F.size(tokens) - size + 1)).otherwise(F.array())
-    return F.transform(starts, lambda start: F.xxhash64(F.slice(tokens, start, size)))
+def window_hash(tokens: Column, start: Column, size: int) -> Column:
+    """Hash of the ``size`` tokens from position ``start`` on."""
+    return F.xxhash64(F.slice(tokens, start + 1, size))
 
 
 def item_windows(items: DataFrame) -> DataFrame:
     """Windows of the benchmark: ``item``, ``windows`` (how many it has),
-    ``size``, ``at`` and ``hash``, one for each form that differs.  Items
-    shorter than a window are one.  Windows of slots alone say nothing, so
-    they count in plain words only."""
+    ``size``, ``at``, ``hash``, ``word`` (the longest) and ``anchor`` (a hash),
+    one for each form that differs.  Items shorter than a window are one.
+    Windows of slots alone say nothing, so they count in plain words only."""
     sized = items.withColumn("size", F.least(F.lit(WINDOW), F.size("plain"))).withColumn(
         "form", F.explode(F.array("plain", "strict", "loose")))
 
-    def telling(size: int) -> Column:
-        return F.transform(window_hashes(F.col("form"), size), lambda value, at: F.when(
-            F.exists(F.slice("form", at + 1, size), lambda token: ~token.contains("{")), value))
-
-    per_size = [sized.where(F.col("size") == size).select("item", "size", telling(size).alias("hashes"))
-                for size in range(SHORTEST_ITEM, WINDOW + 1)]
-    together = per_size[0]
-    for more in per_size[1:]:
-        together = together.unionByName(more)
-    return together.select("item", "size", F.size("hashes").alias("windows"), F.posexplode("hashes").alias("at", "hash")).where(
-        "hash IS NOT NULL").distinct()
-
-
-def bit_map(windows: DataFrame) -> tuple[Column, int]:
-    """A literal array of 64-bit words with a bit set for every window hash,
-    and its number of bits: 64 per window, ``MOST_BITS`` at most."""
-    bits = min(MOST_BITS, 1 << max(12, (64 * windows.count()).bit_length()))
-    place = F.pmod("hash", F.lit(bits))
-    rows = (windows.groupBy(F.floor(place / 64).cast("int").alias("word"))
+    def window(start: Column, size: int) -> Column:
+        def literal(at: Column) -> Column:
+            return F.when((at >= start) & (at < start + size), F.get("form", at).contains("{") == F.lit(False))
+
+        places = F.filter(F.sequence(start, start + size - 1), literal)
+        at = F.array_max(F.transform(places, lambda at: F.struct(F.length(F.get("form", at)), at.alias("at"))))["at"]
+        step = F.when(literal(at + 1), 1).when(literal(at - 1), -1).otherwise(0)
+        word = F.get("form", at)
+        return F.struct(start.alias("at"), window_hash(F.col("form"), start, size).alias("hash"), word.alias("word"),
+                        F.xxhash64(word, step, F.get("form", at + step)).alias("anchor"))
+
+    per_size = [sized.where(F.col("size") == size).select("item", "size", F.transform(
+        F.sequence(F.lit(0), F.size("form") - size), lambda start: window(start, size)).alias("found"))
+        for size in range(SHORTEST_ITEM, WINDOW + 1)]
+    return reduce(DataFrame.unionByName, per_size).select(
+        "item", "size", F.size("found").alias("windows"), F.inline("found")).where("word IS NOT NULL").distinct()
+
+
+def bit_test(hashes: DataFrame) -> Callable[[Column], Column]:
+    """A test whether a value may be one of the column ``hash``.  It looks into
+    a literal array of 64 bits per hash, ``MOST_BITS`` at most."""
+    bits = min(MOST_BITS, 1 << max(12, (64 * hashes.count()).bit_length()))
+    place = F.col("hash").bitwiseAND(bits - 1)
+    rows = (hashes.groupBy(F.shiftright(place, 6).cast("int").alias("word"))
             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))).alias("bits")).collect())
     words = [0] * (bits // 64)
     for row in rows:
         words[row.word] = row.bits
-    return F.split(F.lit(",".join(map(str, words))), ",").cast("array<bigint>"), bits
+    array = F.split(F.lit(",".join(map(str, words))), ",").cast("array<bigint>")
+
+    def may_match(value: Column) -> Column:
+        place = value.bitwiseAND(bits - 1)
+        return F.getbit(F.get(array, F.shiftright(place, 6).cast("int")), place.bitwiseAND(63).cast("int")) == 1
+    return may_match
 
 
 def _runs(at: Column, shift: Column) -> Column:
@@ -150,32 +168,64 @@ def _consistent(runs: Column) -> Column:
     return F.aggregate(runs, start, add)
 
 
+def short_item_lines(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """Items of fewer than ``SHORTEST_ITEM`` words, which are too common to
+    look for within sentences, where they make up a whole line."""
+    short = items.where(F.size("plain").between(1, SHORTEST_ITEM - 1)).select("item", F.array_join("plain", " ").alias("line"))
+    if short.isEmpty():
+        return short.select(F.lit(None).alias("id"), "item").limit(0)
+    lines = rows.select("id", F.explode(F.split("text", r"[\r\n]+")).alias("line"))
+    return lines.select("id", F.array_join(plain_tokens(F.col("line")), " ").alias("line")).join(
+        broadcast_up_to(short, BROADCAST_ROWS), "line").select("id", "item").distinct()
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
                item_column: str = "item_id", item_text_column: str = "text", covered: float = COVERED) -> DataFrame:
     """One row per document and benchmark item found in it: ``coverage`` (share
     of the item's windows, at the best place) and ``altered`` (whether
-    slots hold other values than the item's).  NULL ids and texts are in no
-    row, nor are items of fewer than ``SHORTEST_ITEM`` words."""
-    items = stored(benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text"))
-                   .where("item IS NOT NULL AND text IS NOT NULL").dropDuplicates(["item"])
+    slots hold other values than the item's).
+
+    Items of fewer than ``SHORTEST_ITEM`` words count as whole lines only.
+    Different texts under one id, of items or documents, are searched apart; the
+    best match counts.  NULL ids and texts are in no row."""
+    def keyed(rows: DataFrame, key: str, text: str, name: str) -> DataFrame:
+        return rows.select(F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text")).alias(name),
+                           F.col(text).alias("text")).where(f"{name}.id IS NOT NULL AND text IS NOT NULL")
+
+    items = stored(keyed(benchmark, item_column, item_text_column, "item").dropDuplicates(["item"])
                    .select("item", token_forms(F.col("text")).alias("forms")).select("item", "forms.*"), "benchmark-templates")
     windows = stored(item_windows(items), "benchmark-windows")
     sizes = [row.size_ for row in windows.select(F.col("size").alias("size_")).distinct().collect()] or [WINDOW]
-    words, bits = bit_map(windows)
-
-    def may_match(value: Column) -> Column:
-        place = F.pmod(value, F.lit(bits))
-        return F.getbit(F.get(words, F.floor(place / 64).cast("int")), (place % 64).cast("int")) == 1
-
-    def hits(tokens: Column, size: int) -> Column:
-        return _bind(window_hashes(tokens, size), lambda hashes: F.filter(
-            F.transform(hashes, lambda value, at: F.when(may_match(value), F.struct(at.alias("at"), value.alias("hash")))),
-            lambda hit: hit.isNotNull()))
-
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(
-        "id IS NOT NULL AND text IS NOT NULL")
-    found = rows.select("id", F.explode(_bind(token_forms(F.col("text")), lambda forms: F.array_distinct(F.concat(
-        *[hits(forms[form], size) for size in sizes for form in ("plain", "strict", "loose")])))).alias("hit")).select("id", F.col("hit.at").alias("doc_at"), "hit.hash")
+    may_match = bit_test(windows.select("hash"))
+    may_be_word = bit_test(windows.select(F.xxhash64("word").alias("hash")).distinct())
+    shortest = windows.agg(F.min(F.length("word"))).first()[0] or 0
+    may_be_anchor = bit_test(windows.select(F.col("anchor").alias("hash")).distinct())
+
+    def starts(anchors: Column, tokens: Column, size: int) -> Column:
+        """Where the windows that hold an anchor start."""
+        around = F.transform(anchors, lambda at: F.sequence(F.greatest(at - size + 1, F.lit(0)), F.least(at, F.size(tokens) - size)))
+        return F.when(F.size(tokens) >= size, F.array_distinct(F.flatten(around))).otherwise(F.array().cast("array<int>"))
+
+    def anchors(tokens: Column) -> Column:
+        """Positions of words that stand as an anchor has them."""
+        words = F.array_compact(F.transform(tokens, lambda token, at: F.when(
+            (F.length(token) >= shortest) & may_be_word(F.xxhash64(token)), at)))
+        steps = F.array(F.lit(-1), F.lit(0), F.lit(1))
+        return F.filter(words, lambda at: F.exists(steps, lambda step: F.when(at + step >= 0, may_be_anchor(
+            F.xxhash64(F.get(tokens, at), step, F.get(tokens, at + step)))).otherwise(False)))
+
+    def hits(forms: Column, anchored: Column) -> Column:
+        found = [_bind(starts(anchored, forms["plain"], size), lambda places: F.concat(*[F.filter(
+            F.transform(places, lambda at: F.struct(at.alias("at"), window_hash(forms[form], at, size).alias("hash"))),
+            lambda hit: may_match(hit["hash"])) for form in ("plain", "strict", "loose")])) for size in sizes]
+        return F.array_distinct(F.concat(*found))
+
+    rows = keyed(documents, id_column, text_column, "id")
+    # Templates are only worked out for texts that hold an anchor.
+    matching = _bind(_bind(plain_tokens(F.col("text")), anchors), lambda anchored: F.when(
+        F.size(anchored) > 0, _bind(token_forms(F.col("text")), lambda forms: hits(forms, anchored))))
+    found = rows.select("id", F.explode(matching).alias("hit")).select(
+        "id", F.col("hit.at").alias("doc_at"), "hit.hash")
     runs = (found.join(broadcast_up_to(windows, BROADCAST_ROWS), "hash")
             .groupBy("id", "item", (F.col("doc_at") - F.col("at")).alias("shift"))
             .agg(F.sort_array(F.collect_set("at")).alias("at"), F.first("windows").alias("windows"),
@@ -196,9 +246,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, id_column: str = "
     matched = passages.join(spoken, "id").join(items.withColumn("names", names), "item").select(
         "id", "item", "windows", _consistent(F.sort_array(F.transform("runs", _filled))).alias("matched"))
     coverage = F.size("matched.at") / F.col("windows")
-    return (matched.where(coverage >= covered).groupBy("id", "item")
-            .agg(F.max(coverage).alias("coverage"), F.min("matched.altered").alias("altered"))
-            .withColumnsRenamed({"id": id_column, "item": item_column}))
+    leaks = matched.where(coverage >= covered).select("id", "item", coverage.alias("coverage"), "matched.altered").unionByName(
+        short_item_lines(rows, items).select("id", "item", F.lit(1.0).alias("coverage"), F.lit(False).alias("altered")))
+    return leaks.groupBy(F.col("id.id").alias(id_column), F.col("item.id").alias(item_column)).agg(
+        F.max("coverage").alias("coverage"), F.min("altered").alias("altered"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

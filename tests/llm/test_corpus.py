@@ -146,6 +146,24 @@ def test_leaks_with_names_that_open_sentences(spark):
     assert found == {(0, 7): True, (1, 7): True, (3, 8): False, (4, 8): False, (5, 9): False, (6, 9): False}
 
 
+def test_leaks_of_short_and_repeated_items(spark):
+    first, second = LONG_ITEM, "seven quiet painters carry their ladders over the bridge before the rain begins at noon"
+    bench = spark.createDataFrame([(7, first), (7, second), (8, "What is salt?")], "item_id long, text string")
+    rows = [second, first, "what is salt", "Quiz\n what is SALT \nend", "nobody asks what is salt here"]
+    df = texts(spark, *rows).union(frame(spark, [(9, first[:90], "en", "a"), (9, first[90:], "en", "a")]))
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(df, bench, covered=0.6).collect()}
+    assert found == {(0, 7), (1, 7), (2, 8), (3, 8)}
+
+
+def test_exact_leaks_equal_brute_force(spark):
+    rng = random.Random(8)
+    items = [prose(rng, rng.randint(5, 30)) for _ in range(30)]
+    rows = [" ".join(rng.choice([prose(rng, rng.randint(1, 20)), rng.choice(items)]) for _ in range(4)) for _ in range(60)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(texts(spark, *rows), bench, covered=1.0).collect()}
+    assert found == {(i, j) for i, row in enumerate(rows) for j, item in enumerate(items) if f" {item} " in f" {row} "}
+
+
 def test_decontamination_runs_no_python(spark):
     plan = decontamination.benchmark_leaks(spark, data_dir("sf0.001"))._jdf.queryExecution().toString()
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
