@@ -9,17 +9,17 @@ Phrases are counted in the dictionary only, weighted with those frequencies.
 The words a chunk shares with its successor count there, so nothing counts
 twice.
 
-A phrase is as rare as its rarest part at least.  So the counts go by length,
-and look only at phrases whose two longest parts are frequent.  Tasks test that
-against a bit map of bounded size; what it lets through wrongly is counted like
-the rest and dropped for its exact count.
+A phrase is as rare as its rarest part at least.  So words and pairs of words
+are counted first, by hash, and only phrases made of frequent pairs are counted
+as such.  Tasks test that against a bit map of bounded size; what it lets
+through wrongly is counted like the rest and dropped for its exact count.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from itertools import count
 from zlib import crc32
 
 import numpy as np
@@ -34,9 +34,9 @@ from reelhouse.llm.common import stored, table
 LEAST = 100
 LONGEST = 5
 TOP = 2000
-CHUNK = 16
+CHUNK = 64
 MOST_BITS = 1 << 26
-COUNTS_AT_ONCE = 300_000
+CHUNKS_AT_ONCE = 100_000
 # Lower-cases ASCII letters and turns what separates pieces into line breaks.
 FOLDED = bytes(10 if chr(i) in ".,;:!?\n\x0b\x0c\r" else i for i in range(256)).lower()
 
@@ -50,106 +50,112 @@ def chunks(text: str, longest: int) -> Iterator[tuple[bytes, int]]:
             yield b" ".join(words[start:stop + longest - 1]), stop - start
 
 
-def _in_parts(counts: Counter, batches: Iterable, columns: list[str]) -> Iterator[pd.DataFrame]:
-    """The counts that going through ``batches`` gathers, whenever they get
-    many and at the end."""
-    for _ in batches:
-        if len(counts) >= COUNTS_AT_ONCE:
-            yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=columns)
-            counts.clear()
-    yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=columns)
-
-
 def chunk_dictionary(documents: DataFrame, longest: int) -> DataFrame:
     """Distinct chunks of ``lang`` and ``text``: ``lang``, ``chunk``, ``own``
     (words that count) and ``frequency``."""
+    columns = ["lang", "chunk", "own", "frequency"]
+
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = Counter()
-
-        def read() -> Iterator[None]:
-            for batch in batches:
-                for lang, text in zip(batch["lang"], batch["text"]):
-                    found.update((lang, chunk.decode(), own) for chunk, own in chunks(text, longest))
-                    yield
-        yield from _in_parts(found, read(), ["lang", "chunk", "own", "frequency"])
+        for batch in batches:
+            for lang, text in zip(batch["lang"], batch["text"]):
+                found.update((lang, chunk.decode(), own) for chunk, own in chunks(text, longest))
+                if len(found) >= CHUNKS_AT_ONCE:
+                    yield pd.DataFrame([(*key, n) for key, n in found.items()], columns=columns)
+                    found.clear()
+        yield pd.DataFrame([(*key, n) for key, n in found.items()], columns=columns)
 
     return (documents.mapInPandas(parse, "lang string, chunk string, own int, frequency long")
             .groupBy("lang", "chunk", "own").agg(F.sum("frequency").alias("frequency")))
 
 
-def _hashes(words: list[str]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-
-
-def _phrase_hashes(langs: np.ndarray, words: Iterable[np.ndarray]) -> np.ndarray:
-    """Hashes of phrases, given their languages' and their words' hashes."""
-    for word in words:
-        langs = (langs ^ word) * np.uint64(0x9E3779B97F4A7C15)
-        langs ^= langs >> np.uint64(29)
-    return langs
-
-
-def frequent_bits(phrases: DataFrame, size: int) -> np.ndarray:
-    """A bit map of phrases of ``size`` words: 64 bits for each, ``MOST_BITS``
-    at most."""
-    bits = min(MOST_BITS, 1 << max(12, (64 * phrases.count()).bit_length()))
-
-    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+class Words:
+    """The words of many chunks one after another, as numbers."""
+
+    def __init__(self, batches: list[pd.DataFrame]):
+        rows = pd.concat(batches)
+        numbers = defaultdict(count().__next__)
+        self.words = " ".join(rows["chunk"]).split(" ")
+        self.number = np.fromiter(map(numbers.__getitem__, self.words), np.int64, len(self.words))
+        self.distinct = len(numbers)
+        self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))[self.number]
+        lengths = np.fromiter((chunk.count(" ") + 1 for chunk in rows["chunk"]), np.int64, len(rows))
+        place = np.arange(len(self.words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        self.own = place < np.repeat(rows["own"].to_numpy(), lengths)
+        self.room = np.repeat(lengths, lengths) - place
+        self.frequency = np.repeat(rows["frequency"].to_numpy(), lengths)
+        lang, self.langs = pd.factorize(rows["lang"])
+        self.lang = np.repeat(lang, lengths)
+
+    @classmethod
+    def of(cls, batches: Iterator[pd.DataFrame]) -> Iterator[Words]:
+        held = []
         for batch in batches:
-            words = _hashes([word for phrase in batch["phrase"] for word in phrase.split(" ")]).reshape(-1, size)
-            at = _phrase_hashes(_hashes(list(batch["lang"])), words.T) % np.uint64(bits)
-            yield pd.DataFrame({"place": (at // 32).astype(np.int64), "bit": np.int64(1) << (at % 32).astype(np.int64)})
-
-    rows = phrases.select("lang", "phrase").mapInPandas(mark, "place long, bit long").groupBy("place").agg(
-        F.bit_or("bit").alias("bit")).toPandas()
+            held.append(batch)
+            if sum(map(len, held)) >= CHUNKS_AT_ONCE:
+                yield cls(held)
+                held = []
+        if sum(map(len, held)):
+            yield cls(held)
+
+    def phrase_hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the word and of the pair of words at each position."""
+        def mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            found = (left ^ right) * np.uint64(0x9E3779B97F4A7C15)
+            return found ^ (found >> np.uint64(29))
+        langs = np.fromiter(map(xxhash.xxh3_64_intdigest, self.langs), np.uint64, len(self.langs))[self.lang]
+        one = mix(langs, self.hashes)
+        return one, mix(one, np.append(self.hashes[1:], np.uint64(0)))
+
+    def count(self, at: np.ndarray, size: int) -> pd.DataFrame:
+        """How often the phrases of ``size`` words at positions ``at`` occur."""
+        key = self.lang[at] * self.distinct + self.number[at]
+        for i in range(1, size):
+            key = np.unique(key, return_inverse=True)[1] * self.distinct + self.number[at + i]
+        _, first, phrase = np.unique(key, return_index=True, return_inverse=True)
+        counts = np.zeros(len(first), np.int64)
+        np.add.at(counts, phrase, self.frequency[at])
+        return pd.DataFrame({"lang": self.langs[self.lang[at[first]]], "words": size, "f": counts,
+                             "phrase": [" ".join(self.words[i:i + size]) for i in at[first].tolist()]})
+
+
+def frequent_bits(dictionary: DataFrame, least: int) -> np.ndarray:
+    """A bit map of the hashes of all words and pairs of words that occur
+    ``least`` times or more: 64 bits for each, ``MOST_BITS`` at most."""
+    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for words in Words.of(batches):
+            for size, hashes in enumerate(words.phrase_hashes(), 1):
+                at = words.own & (words.room >= size)
+                yield pd.DataFrame({"hash": hashes[at].view(np.int64), "f": words.frequency[at]})
+
+    frequent = stored(dictionary.mapInPandas(look, "hash long, f long").groupBy("hash").agg(F.sum("f").alias("f"))
+                      .where(F.col("f") >= least).select("hash"), "frequent-hashes")
+    bits = min(MOST_BITS, 1 << max(12, (64 * frequent.count()).bit_length()))
+    place = F.col("hash").bitwiseAND(bits - 1)
+    rows = frequent.groupBy((place / 32).cast("int").alias("place")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 32).cast("int"))).alias("bits")).toPandas()
     found = np.zeros(bits // 32, np.uint32)
-    found[rows["place"]] = rows["bit"]
+    found[rows["place"]] = rows["bits"]
     return found
 
 
-def count_phrases(dictionary: DataFrame, size: int, shorter: np.ndarray | None) -> DataFrame:
-    """``lang``, ``phrase`` and count ``f`` of the phrases of ``size`` words,
-    but for those that have a part outside the bit map ``shorter``."""
-    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = Counter()
-
-        def read() -> Iterator[None]:
-            for batch in batches:
-                texts = [chunk.split(" ") for chunk in batch["chunk"]]
-                words = [word for text in texts for word in text]
-                lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-                row = np.repeat(np.arange(len(texts)), lengths)
-                place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-                chosen = (place < batch["own"].to_numpy()[row]) & (place + size <= lengths[row])
-                if shorter is not None:
-                    hashes = _hashes(words)
-                    hashes = np.append(hashes, np.zeros(size, np.uint64))
-                    langs = _hashes(list(batch["lang"]))[row]
-                    at = _phrase_hashes(langs, (hashes[i:len(words) + i] for i in range(size - 1))) % np.uint64(32 * len(shorter))
-                    known = shorter[at // np.uint64(32)] >> (at % np.uint64(32)).astype(np.uint32) & np.uint32(1) == 1
-                    chosen &= known & np.append(known[1:], False)
-                langs, frequency = batch["lang"].to_numpy(), batch["frequency"].to_numpy()
-                at = np.flatnonzero(chosen)
-                for i, lang, n in zip(at.tolist(), langs[row[at]], frequency[row[at]].tolist()):
-                    counts[lang, " ".join(words[i:i + size])] += n
-                yield
-        yield from _in_parts(counts, read(), ["lang", "phrase", "f"])
-
-    return dictionary.mapInPandas(look, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-
-
 def frequent_phrases(dictionary: DataFrame, least: int, longest: int) -> DataFrame:
     """``lang``, ``phrase``, ``words`` and count ``f`` of all phrases of 1 to
     ``longest`` words that occur ``least`` times or more."""
-    found, shorter = [], None
-    for size in range(1, longest + 1):
-        counted = count_phrases(dictionary, size, shorter).where(F.col("f") >= least)
-        found.append(stored(counted.withColumn("words", F.lit(size)), f"phrases-{size}"))
-        if size < longest:
-            shorter = frequent_bits(found[-1], size)
-            if not shorter.any():
-                break
-    return reduce(DataFrame.unionByName, found)
+    bits = frequent_bits(dictionary, least)
+
+    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for words in Words.of(batches):
+            places = [hashes & np.uint64(32 * len(bits) - 1) for hashes in words.phrase_hashes()]
+            one, two = (bits[at >> np.uint64(5)] >> (at & np.uint64(31)).astype(np.uint32) & np.uint32(1) == 1 for at in places)
+            yield words.count(np.flatnonzero(one & words.own), 1)
+            chain = two & words.own
+            for size in range(2, longest + 1):
+                yield words.count(np.flatnonzero(chain & (words.room >= size)), size)
+                chain &= np.append(two[size - 1:], np.zeros(size - 1, bool))
+
+    return (dictionary.mapInPandas(look, "lang string, words int, f long, phrase string")
+            .groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).where(F.col("f") >= least))
 
 
 def _part(words: Column | str, start: Column | int, size: Column | int) -> Column:
@@ -196,7 +202,7 @@ def collocations(documents: DataFrame, *, lang_column: str = "lang", text_column
         "text IS NOT NULL")
     dictionary = stored(chunk_dictionary(rows, longest), "chunks")
     totals = dictionary.groupBy("lang").agg(F.sum(F.col("own") * F.col("frequency")).alias("n"))
-    phrases = frequent_phrases(dictionary, least, longest)
+    phrases = stored(frequent_phrases(dictionary, least, longest), "phrases")
     scored = stored(weakest_cuts(phrases, totals).join(outside_longer(phrases), ["lang", "phrase"], "left_semi"), "scored")
     order = [F.desc("score"), F.desc("a"), "phrase"]
     # The best of each share first, so that no task sorts a whole language.
