@@ -142,6 +142,11 @@ def stock_outage_sales(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, name) for name in ("part", "orders", "lineitem")])
 
 
+def product_outage_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each product is to run out in the half-year after June 2022."""
+    return outages.product_outage_chances(_answers(spark, root))
+
+
 # Table snapshots -------------------------------------------------------------
 
 SNAPSHOT_DS = "2022-02-07"
