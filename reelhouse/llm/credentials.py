@@ -1,10 +1,11 @@
 """Secret scan with linking of credential parts.
 
 Strong patterns are reported wherever they stand: assignments to secret
-names, access identifiers, long hexadecimal strings.  Weak ones, a bare key
-or a service address, mean nothing alone.  They are joined with the nearest
-complementary parts of the same document, and reported only when an
-identifier, a secret and, for an address, both lie within one scope.
+names, access identifiers, long hexadecimal strings.  Weak ones mean nothing
+alone: a bare key, a service address, a user or client name.  They are joined
+by position with the other parts of the same document, and reported only when
+complementary parts lie within one scope: a key needs an identifier, a name
+needs a secret, an address needs both.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from reelhouse.llm.common import table
@@ -24,62 +24,52 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 BARE_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?=[a-z+/]*[A-Z0-9])(?=[A-Z+/]*[a-z0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])")
-ENDPOINT = re.compile(r"https?://[^\s\"'<>]+")
-KINDS = ("assign", "access", "hex", "key", "endpoint")
+ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]{1,20}://[^\s\"'<>]+")
+USER = re.compile(r"""\b(?:client_?id|user_?(?:name|id)?|account(?:_?id)?|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@-]{3,}""",
+                  re.IGNORECASE | re.ASCII)
+KINDS = ("assign", "access", "hex", "key", "endpoint", "user")
+ASSIGNED, IDENTIFIER, HEXADECIMAL, KEY, ADDRESS, NAME = range(len(KINDS))
 BASE_KINDS = KINDS[:3]
 SCOPE = 400
 
 
 def find_spans(text: str) -> list[tuple[int, int, int]]:
-    """Candidate parts of a text as (start, index of kind, end)."""
-    spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
-    spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
-    spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    if spans:  # weak parts are only ever reported beside strong ones
-        spans += [(m.start(), 3, m.end()) for m in BARE_KEY.finditer(text)]
-        spans += [(m.start(), 4, m.end()) for m in ENDPOINT.finditer(text)]
-    return spans
-
-
-def candidate_spans(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: ``id`` and the ``spans`` that ``find_spans`` gives."""
-    id_type = documents.schema[id_column].dataType.simpleString()
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [find_spans(text or "") for text in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "spans": [
-                [{"start": a, "kind": kind, "end": b} for a, kind, b in spans] for spans in found]})
-
-    return documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInPandas(
-        scan, f"id {id_type}, spans array<struct<start: long, kind: int, end: long>>")
-
-
-def link_parts(spans: DataFrame, scope: int = SCOPE) -> DataFrame:
-    """Keep strong spans, and weak ones with complementary parts in scope.
-
-    ``spans`` has ``id``, ``start``, ``kind``, ``end``.  For each span the join
-    finds the nearest identifier and the nearest secret before and after it,
-    one sort each way, whatever the number of spans in a document."""
-    identifier = F.col("kind") == 1
-    secret = F.col("kind").isin(0, 2, 3)
-
-    def nearest(part, value, order):
-        return F.last(F.when(part, F.col(value)), ignorenulls=True).over(
-            W.partitionBy("id").orderBy(*order).rowsBetween(W.unboundedPreceding, -1))
-
-    forward = ("start", "kind")
-    backward = (F.desc("start"), F.desc("kind"))
-
-    def near(part):
-        before, after = nearest(part, "end", forward), nearest(part, "start", backward)
-        return (F.coalesce(F.col("start") - before <= scope, F.lit(False))
-                | F.coalesce(after - F.col("end") <= scope, F.lit(False)))
-
-    marked = spans.withColumn("near_identifier", near(identifier)).withColumn("near_secret", near(secret))
-    return marked.where((F.col("kind") < len(BASE_KINDS)) | ((F.col("kind") == 3) & F.col("near_identifier"))
-                        | ((F.col("kind") == 4) & F.col("near_identifier") & F.col("near_secret"))
-                        | F.col("kind").isNull()).drop("near_identifier", "near_secret")
+    """Candidate parts of a text as (start, index of kind, end), sorted."""
+    spans = [(m.start(), ASSIGNED, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
+    spans += [(m.start(), IDENTIFIER, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
+    spans += [(m.start(), HEXADECIMAL, m.end()) for m in HEX.finditer(text)]
+    spans += [(m.start(), NAME, m.end()) for m in USER.finditer(text)]
+    if spans:  # keys and addresses are only ever reported beside other parts
+        spans += [(m.start(), KEY, m.end()) for m in BARE_KEY.finditer(text)]
+        spans += [(m.start(), ADDRESS, m.end()) for m in ENDPOINT.finditer(text)]
+    return sorted(spans)
+
+
+def near(spans: list[tuple[int, int, int]], kinds: tuple[int, ...], scope: int) -> list[bool]:
+    """For each of the sorted spans, whether another one of ``kinds`` lies at
+    most ``scope`` characters away or overlaps it.  One sweep each way keeps the
+    furthest end so far and the nearest start to come."""
+    found, furthest, nearest = [False] * len(spans), float("-inf"), float("inf")
+    for i, (start, kind, end) in enumerate(spans):
+        found[i] = start - furthest <= scope
+        if kind in kinds:
+            furthest = max(furthest, end)
+    for i, (start, kind, end) in reversed(list(enumerate(spans))):
+        found[i] = found[i] or nearest - end <= scope
+        if kind in kinds:
+            nearest = start
+    return found
+
+
+def link_parts(spans: list[tuple[int, int, int]], scope: int = SCOPE) -> list[tuple[int, int, int]]:
+    """The strong ones of the sorted spans, and weak ones with complementary
+    parts in scope."""
+    if all(kind < len(BASE_KINDS) for _, kind, _ in spans):
+        return spans
+    identifier = near(spans, (IDENTIFIER, NAME), scope)
+    secret = near(spans, (ASSIGNED, HEXADECIMAL, KEY), scope)
+    return [span for span, by_identifier, by_secret in zip(spans, identifier, secret)
+            if span[1] < len(BASE_KINDS) or (by_identifier or span[1] == NAME) and (by_secret or span[1] == KEY)]
 
 
 def _written(spans, wanted):
@@ -90,14 +80,19 @@ def _written(spans, wanted):
 
 def scan_credentials(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
                      scope: int = SCOPE) -> DataFrame:
-    """One row per document id: ``spans``, an array of (start, kind, end) in
-    order of start, kinds numbered as in ``KINDS``.  Offsets count code
-    points, ends are exclusive.  A NULL text has no span."""
-    found = candidate_spans(documents, id_column, text_column)
-    parts = found.select("id", F.explode_outer("spans").alias("span")).select("id", "span.*")
-    kept = F.collect_list(F.when(F.col("kind").isNotNull(), F.struct("start", "kind", "end")))
-    return (link_parts(parts, scope).groupBy("id").agg(F.array_sort(kept).alias("spans"))
-            .withColumnRenamed("id", id_column))
+    """One row per row of ``documents``: its id, which may be missing or
+    repeated, and ``spans``, an array of (start, kind, end) in order of start,
+    kinds numbered as in ``KINDS``.  Offsets count code points, ends are
+    exclusive.  A NULL text has no span."""
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"id": batch["id"], "spans": [
+                [{"start": start, "kind": kind, "end": end} for start, kind, end in link_parts(find_spans(text or ""), scope)]
+                for text in batch["text"]]})
+
+    id_type = documents.schema[id_column].dataType.simpleString()
+    return documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInPandas(
+        scan, f"id {id_type}, spans array<struct<start: long, kind: int, end: long>>").withColumnRenamed("id", id_column)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

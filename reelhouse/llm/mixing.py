@@ -3,6 +3,10 @@
 Tokens are summed per source, which gives each source a repetition rate.
 Each document is emitted floor(rate) times, and once more when its hashed
 number in [0, 1) lies below the rate's fraction.
+
+The draws of a source with few or uneven documents can miss its target by
+far.  So each source tries ``DRAWS`` hash seeds and takes the one that comes
+nearest; its draws stay independent of each other and the same in every run.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 TOTAL_SHARE = 1.5
 MOST_REPEATS = 2.0
 BROADCAST_SOURCES = 100_000
+DRAWS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -49,6 +54,29 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total
         F.least("most", F.coalesce(F.col("open_level") * F.col("weight"), F.col("most"))).alias("target"))
 
 
+def _copies(key: Column, seed: Column) -> Column:
+    """How often a document is emitted at its source's ``rate``."""
+    rate = F.col("rate")
+    return (F.floor(rate) + (unit_hash(key, seed=seed) < rate - F.floor(rate)).cast("int")).cast("int")
+
+
+def source_rates(sizes: DataFrame, first_seed: int = 9) -> DataFrame:
+    """One row per source: ``source``, ``source_size``, ``target``, its ``rate``
+    of repetition and the ``seed`` whose draws come nearest to the target.
+
+    ``sizes`` has one row per document: ``id``, ``source`` and ``size``."""
+    targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    rates = stored(targets.withColumn("rate", rate), "source-rates")
+    small = broadcast_up_to(rates.withColumnRenamed("source", "of"), BROADCAST_SOURCES)
+    seeds = F.explode(F.sequence(F.lit(first_seed), F.lit(first_seed + DRAWS - 1)))
+    taken = (sizes.join(small, F.col("source").eqNullSafe(F.col("of"))).withColumn("seed", seeds)
+             .groupBy("source", "seed", "target").agg(F.sum(_copies(F.col("id"), F.col("seed")) * F.col("size")).alias("taken")))
+    best = taken.groupBy(F.col("source").alias("of")).agg(
+        F.min(F.struct(F.abs(F.col("taken") - F.col("target")).alias("miss"), "seed"))["seed"].alias("seed"))
+    return rates.join(best, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+
+
 def with_copies(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
                 source_column: str = "source", seed: int = 9) -> DataFrame:
     """Each row of ``documents`` as struct ``row``, with ``size`` (words), its
@@ -56,14 +84,11 @@ def with_copies(documents: DataFrame, *, id_column: str = "doc_id", text_column:
     emits it.  Rows that share an id and a source share their random number."""
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")).withColumn(
         "size", word_count(F.col("row")[text_column]))
-    source = F.col("row")[source_column]
-    sizes = (documents.select(F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"))
-             .groupBy("source").agg(F.sum("size").alias("source_size")))
-    targets = broadcast_up_to(stored(source_targets(sizes), "source-targets"), BROADCAST_SOURCES)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    extra = unit_hash(F.col("row")[id_column], seed=seed) < rate - F.floor(rate)
-    return (rows.join(targets, source.eqNullSafe(F.col("source")))
-            .withColumn("copies", (F.floor(rate) + extra.cast("int")).cast("int")).drop("source"))
+    sizes = stored(documents.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"),
+                                    word_count(F.col(text_column)).alias("size")), "document-sizes")
+    rates = broadcast_up_to(stored(source_rates(sizes, seed), "source-seeds"), BROADCAST_SOURCES)
+    return (rows.join(rates, F.col("row")[source_column].eqNullSafe(F.col("source")))
+            .withColumn("copies", _copies(F.col("row")[id_column], F.col("seed"))).drop("source", "rate", "seed"))
 
 
 def mix_sources(documents: DataFrame, **columns) -> DataFrame:

@@ -186,6 +186,48 @@ def test_credentials(spark):
     assert spans(6) == [("access", access)]
 
 
+def test_linked_parts_equal_brute_force():
+    rng = random.Random(6)
+    for _ in range(400):
+        starts = [rng.randrange(300) for _ in range(rng.randrange(9))]
+        spans = sorted((start, rng.randrange(6), start + rng.choice([1, 5, 20, 150])) for start in starts)
+
+        def others(i, kinds):
+            return any(kind in kinds and max(start - spans[i][2], spans[i][0] - end) <= 30
+                       for j, (start, kind, end) in enumerate(spans) if j != i)
+
+        needs = {3: [(1, 5)], 4: [(1, 5), (0, 2, 3)], 5: [(0, 2, 3)]}
+        expected = [span for i, span in enumerate(spans) if all(others(i, kinds) for kinds in needs.get(span[1], []))]
+        assert credentials.link_parts(spans, scope=30) == expected
+
+
+def test_credentials_of_repeated_rows_stay_apart(spark):
+    # Made up for the test: no real identifiers or keys.
+    access, key = "AKIA" + "Q7" * 8, "abcdEFGH12" * 4
+    rows = [(1, access), (1, key), (None, f"user: alice {key}"), (None, f"user: alice"), (2, access), (2, access),
+            (3, f"token={'x' * 300}{'0f' * 16}{'y' * 300} {access} db://x.example/a")]
+    found = credentials.scan_credentials(frame(spark, [(i, text, None, None) for i, text in rows])).collect()
+    kinds = [(row.doc_id, [credentials.KINDS[s.kind] for s in row.spans]) for row in found]
+    assert sorted(kinds, key=str) == sorted([(1, ["access"]), (1, []), (None, ["user", "key"]), (None, []), (2, ["access"]),
+                                             (2, ["access"]), (3, ["assign", "hex", "access", "endpoint"])], key=str)
+
+
+def test_secret_counts_and_digest(spark, tmp_path):
+    text = f"é password = 'hunter2hunter2' {'0f' * 16} AKIA{'Q7' * 8}"  # made up for the test
+    texts(spark, text, None).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(credentials.document_secrets(spark, str(tmp_path)))
+    spans = "assign:2:28,hex:30:62,access:63:83"
+    assert tuple(found[0]) == (0, 1, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert tuple(found[1]) == (1, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
+
+
+def test_sources_come_near_their_targets(spark):
+    found = mixing.document_mix(spark, data_dir("sf0.01")).join(
+        spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").select("doc_id", "source"), "doc_id")
+    totals = found.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert totals and all(abs(row.taken - row.target) <= 0.02 * row.target for row in totals)
+
+
 def test_mix_fills_targets_up_to_the_limit(spark):
     sizes = [("a", 10), ("b", 1000), ("c", 1000), ("d", 500), (None, 0)]
     df = spark.createDataFrame(sizes, "source string, source_size long")
