@@ -1,11 +1,12 @@
 """Exact duplicates against immutable snapshots.
 
-A snapshot keeps one row per distinct text: its SHA-256 digest, the newest
-document and the number of copies.  Its digests are dealt into shards, and
-each shard has a static binary-fuse filter of one byte per entry.  A new batch
-is first grouped on its own.  Its digests pass the filters; those that no
-filter knows are new for certain, and only the others are joined with the
-snapshot's rows, where all 32 bytes of the digest decide.
+A snapshot is written once for a set of documents: one row per distinct text
+(its SHA-256 digest, the newest document, the number of copies), and static
+binary-fuse filters of one byte per entry, one for each shard of digests.
+Later batches only read it.  A new batch is first grouped on its own.  Its
+digests pass the stored filters; those that no filter knows are new for
+certain.  Only the others are joined with the snapshot's rows, and of those
+that meet, the texts themselves are compared byte by byte.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import stored, table
+from reelhouse.llm.common import broadcast_up_to, stored, table
+from reelhouse.session import new_work_dir
 
 SHARD = 500_000
+BROADCAST_TEXTS = 100_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -98,9 +101,9 @@ def normalised(text: Column) -> Column:
 
 
 def digests(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id`` and ``digest`` (hexadecimal SHA-256 of the normalised text)."""
-    return documents.select(F.col(id_column).alias("id"),
-                            F.sha2(normalised(F.col(text_column)), 256).alias("digest"))
+    """``id``, normalised ``text`` and ``digest`` (its hexadecimal SHA-256)."""
+    rows = documents.select(F.col(id_column).alias("id"), normalised(F.col(text_column)).alias("text"))
+    return rows.withColumn("digest", F.sha2("text", 256))
 
 
 def grouped(rows: DataFrame) -> DataFrame:
@@ -112,63 +115,94 @@ def _key(digest: Column) -> Column:
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
 
-def build_filters(snapshot: DataFrame, shards: int) -> DataFrame:
+def build_filters(groups: DataFrame, shards: int) -> DataFrame:
     """One filter per shard of a snapshot's digests."""
     def build(group: pd.DataFrame) -> pd.DataFrame:
         made = FuseFilter.build(group["key"].to_numpy())
         return pd.DataFrame({"shard": group["shard"].iloc[:1], "seed": made.seed, "segment": made.segment,
                              "starts": made.starts, "cells": [made.cells.tobytes()]})
 
-    keyed = snapshot.select(_key(F.col("digest")).alias("key"))
+    keyed = groups.select(_key(F.col("digest")).alias("key"))
     return keyed.withColumn("shard", F.col("key") % shards).groupBy("shard").applyInPandas(
         build, "shard long, seed long, segment long, starts long, cells binary")
 
 
-def screen(batch: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
-    """The rows of ``batch`` (one per digest) with ``known``, false when the
-    snapshot certainly lacks the digest."""
+def write_snapshot(documents: DataFrame, path: str) -> None:
+    """Write the snapshot of ``documents`` (see ``digests``) to a new folder:
+    its distinct texts under ``groups``, its filters under ``filters``."""
+    spark = documents.sparkSession
+    grouped(documents).write.parquet(f"{path}/groups")
+    groups = spark.read.parquet(f"{path}/groups")
+    shards = max(1, math.ceil(groups.count() / SHARD))
+    build_filters(groups, shards).withColumn("shards", F.lit(shards)).write.parquet(f"{path}/filters")
+
+
+def screen(batch: DataFrame, filters: DataFrame) -> DataFrame:
+    """The digests of ``batch`` (one row each) that the snapshot may hold."""
+    shards = filters.agg(F.max("shards")).first()[0] or 1
+    slices = max(1, math.ceil(batch.count() / shards / SHARD))  # a batch may be far larger than the snapshot
+
     def probe(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        known = np.zeros(len(rows), bool)
-        if len(found) and len(rows):
-            own = found.iloc[0]
-            held = FuseFilter(int(own["seed"]), int(own["segment"]), int(own["starts"]),
-                              np.frombuffer(own["cells"], np.uint8))
-            known = held.may_hold(rows["key"].to_numpy())
-        return rows[["digest", "keep_id", "group_size"]].assign(known=known)
-
-    id_type = batch.schema["keep_id"].dataType.simpleString()
-    keyed = batch.withColumn("key", _key(F.col("digest"))).withColumn("shard", F.col("key") % shards)
-    return keyed.groupBy("shard").cogroup(filters.groupBy("shard")).applyInPandas(
-        probe, f"digest string, keep_id {id_type}, group_size long, known boolean")
-
-
-def add_batch(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
-    """The next snapshot: ``snapshot`` with the groups of ``batch`` added."""
-    shards = max(1, math.ceil(max(snapshot.count(), batch.count()) / SHARD))
-    screened = stored(screen(batch, build_filters(snapshot, shards), shards), "screened")
-    again = screened.where("known").select("digest", F.col("keep_id").alias("new_id"), F.col("group_size").alias("more"))
-    old = snapshot.join(again, "digest", "left").select(
-        "digest", F.greatest("keep_id", "new_id").alias("keep_id"),
-        (F.col("group_size") + F.coalesce("more", F.lit(0))).alias("group_size"))
-    new = screened.where("NOT known").drop("known")
-    passed_wrongly = screened.where("known").drop("known").join(snapshot, "digest", "left_anti")
-    return old.unionByName(new).unionByName(passed_wrongly)
-
-
-def exact_duplicates(earlier: DataFrame, later: DataFrame) -> DataFrame:
+        if not len(found) or not len(rows):
+            return rows[["digest"]].iloc[:0]
+        own = found.iloc[0]
+        held = FuseFilter(int(own["seed"]), int(own["segment"]), int(own["starts"]), np.frombuffer(own["cells"], np.uint8))
+        return rows.loc[held.may_hold(rows["key"].to_numpy()), ["digest"]]
+
+    keyed = batch.select("digest", _key(F.col("digest")).alias("key")).withColumns(
+        {"shard": F.col("key") % shards, "slice": F.pmod(F.xxhash64("digest"), F.lit(slices))})
+    copied = filters.withColumn("slice", F.expr(f"explode(sequence(0L, {slices - 1}L))"))
+    return keyed.groupBy("shard", "slice").cogroup(copied.groupBy("shard", "slice")).applyInPandas(probe, "digest string")
+
+
+def known_texts(path: str, earlier: DataFrame, later: DataFrame, batch: DataFrame) -> DataFrame:
+    """``digest``, ``old_id`` and ``old_size`` of the texts that both the
+    snapshot at ``path``, taken of ``earlier``, and ``later`` hold, byte for
+    byte.  ``batch`` has the groups of ``later``."""
+    spark = later.sparkSession
+    old = spark.read.parquet(f"{path}/groups").select("digest", F.col("keep_id").alias("old_id"), F.col("group_size").alias("old_size"))
+    hits = screen(batch, spark.read.parquet(f"{path}/filters"))
+    met = stored(batch.join(hits, "digest").select("digest", "keep_id").join(old, "digest"), "digests-met")
+
+    def texts(documents: DataFrame, key: str) -> DataFrame:
+        wanted = broadcast_up_to(met.select(F.col("digest").alias("of"), key), BROADCAST_TEXTS)
+        return documents.join(wanted, (F.col("digest") == F.col("of")) & F.col("id").eqNullSafe(F.col(key))).select("digest", "text")
+
+    same = texts(later, "keep_id").join(texts(earlier, "old_id"), ["digest", "text"], "left_semi").select("digest").distinct()
+    return met.join(same, "digest").select("digest", "old_id", "old_size")
+
+
+def exact_duplicates(earlier: DataFrame, later: DataFrame, snapshot: str | None = None) -> DataFrame:
     """One row per row of both: ``id``, ``keep_id``, ``group_size``, ``kept``
-    and ``digest``.  ``earlier`` and ``later`` have ``id`` and ``digest``.  Of
-    equal texts the largest id stays; a NULL id stays only when no other does."""
-    groups = add_batch(stored(grouped(earlier), "snapshot"), stored(grouped(later), "batch"))
-    return earlier.unionByName(later).join(groups, "digest").select(
-        "id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
+    and ``digest``.  Both are frames of ``digests``; ``snapshot`` is the folder
+    that ``write_snapshot`` filled from ``earlier``, and is made when missing.
+
+    Of equal texts the largest id stays; a NULL id stays only when no other
+    does.  Rows that repeat the id that stays all stay."""
+    spark = later.sparkSession
+    if snapshot is None:
+        snapshot = new_work_dir(spark, "snapshot")
+        write_snapshot(earlier, snapshot)
+    batch = stored(grouped(later), "batch")
+    known = stored(known_texts(snapshot, earlier, later, batch), "known-texts")
+    both = known.join(batch, "digest").select(
+        "digest", F.greatest("keep_id", "old_id").alias("all_id"), (F.col("group_size") + F.col("old_size")).alias("all_size"))
+
+    def labelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        merged = groups.join(both, "digest", "left").select(
+            "digest", F.when(F.col("all_size").isNull(), F.col("keep_id")).otherwise(F.col("all_id")).alias("keep_id"),
+            F.coalesce("all_size", "group_size").alias("group_size"))
+        return rows.select("id", "digest").join(merged, "digest").select(
+            "id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
+
+    return labelled(earlier, spark.read.parquet(f"{snapshot}/groups")).unionByName(labelled(later, batch))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Exact copies among all documents.  The lower half of the range of ids
     forms the stored snapshot, the upper half arrives as a new batch."""
-    rows = stored(digests(table(spark, folder, "documents")), "digests")
-    ends = rows.agg(F.min("id").alias("low"), F.max("id").alias("high")).first()
-    later = F.coalesce(F.col("id") > ((ends.low or 0) + (ends.high or 0)) // 2, F.lit(False))
-    return exact_duplicates(rows.where(~later), rows.where(later)).select(
+    documents = table(spark, folder, "documents")
+    ends = documents.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
+    later = F.coalesce(F.col("doc_id") > ((ends.low or 0) + (ends.high or 0)) // 2, F.lit(False))
+    return exact_duplicates(digests(documents.where(~later)), digests(documents.where(later))).select(
         F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))

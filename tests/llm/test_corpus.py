@@ -82,6 +82,35 @@ def test_exact_copies(spark):
     assert snapshots.exact_duplicates(none, none).count() == 0
 
 
+def test_copies_equal_brute_force_and_reuse_the_snapshot(spark, tmp_path, monkeypatch):
+    rng = random.Random(9)
+    rows = [(rng.randrange(80) if i % 9 else None, rng.choice([None, "", "A b", "a B", "a", "b", "c", "D", str(i)])) for i in range(120)]
+    earlier, later = (snapshots.digests(frame(spark, [(i, text, None, None) for i, text in part])) for part in (rows[:70], rows[70:]))
+    snapshots.write_snapshot(earlier, f"{tmp_path}/first")
+    monkeypatch.setattr(snapshots, "build_filters", None)  # no filter is built for a stored snapshot
+    monkeypatch.setattr(snapshots, "SHARD", 7)
+    groups = {}
+    for i, text in rows:
+        groups.setdefault((text or "").lower(), []).append(i)
+    expected = []
+    for i, text in rows:
+        ids = groups[(text or "").lower()]
+        keep = max((x for x in ids if x is not None), default=None)
+        expected.append((i, keep, len(ids), i == keep, hashlib.sha256((text or "").lower().encode()).hexdigest()))
+    found = snapshots.exact_duplicates(earlier, later, f"{tmp_path}/first").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
+def test_equal_digests_do_not_join_different_texts(spark):
+    def forced(*rows):  # made up for the test: all digests are the same
+        return spark.createDataFrame(rows, "id long, text string").withColumn("digest", F.lit("ab" * 32))
+
+    apart = by_id(snapshots.exact_duplicates(forced((1, "x")), forced((2, "y"))))
+    assert [tuple(apart[i])[1:4] for i in (1, 2)] == [(1, 1, True), (2, 1, True)]
+    alike = by_id(snapshots.exact_duplicates(forced((1, "x")), forced((2, "x"))))
+    assert [tuple(alike[i])[1:4] for i in (1, 2)] == [(2, 2, False), (2, 2, True)]
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 10, 1000, 50_000])
 def test_fuse_filter_knows_every_member(size):
     np = pytest.importorskip("numpy")
