@@ -337,7 +337,24 @@ def test_pages():
       <section id="comments"><article>Me too</article></section><form>Send</form><footer>&copy;</footer></body>"""
     assert page_text.page_blocks(page) == (["Head & more", "One two three four", "Five"], True)
     assert page_text.page_blocks("") == ([], False)
-    assert page_text.page_blocks("<div class='ad'>never closed<article><p>Text < 5") == (["Text"], True)
+    assert page_text.page_blocks("<div class='ad'>never closed<article><p>Text < 5") == (["Text < 5"], True)
+    assert page_text.page_blocks("<p>if x < 3 then the pump stops") == (["if x < 3 then the pump stops"], False)
+    assert page_text.page_blocks("<p>cut off <a href='x") == (["cut off"], False)
+
+
+def test_hiding_elements_without_end_tag():
+    for part, kept in [
+        ("<ul><li class='related'>r<li>keep</ul><p>z</p>", ["keep", "z"]),
+        ("<ul><li class='related'>r<ul><li>s<li>t</ul>u<li>keep</ul>z", ["keep", "z"]),
+        ("<ul><li class='related'>r</ul>z", ["z"]),
+        ("<ul><li class='related'><ul><li>s</li></ul></li><li>keep</li></ul>z", ["keep", "z"]),
+        ("<p class='ad'>r <b>s</b><p>keep", ["keep"]),
+        ("<p class='ad'>r</p>keep", ["keep"]),
+        ("<table><tr><td class='ad'>r<td>keep<tr class='ad'><td>s<td>t<tr><td>too</table>z", ["keep", "too", "z"]),
+        ("<dl><dt class='ad'>r<dd>keep</dl>z", ["keep", "z"]),
+        ("<div class='user-comments'><div>r</div></div><div class='comment-body'>s</div>z", ["z"]),
+    ]:
+        assert page_text.page_blocks(f"<article>{part}</article>") == (kept, True), part
 
 
 def test_names_hide_no_text():
