@@ -2,6 +2,9 @@
 
 Each stage takes the documents that its predecessor kept and returns those it
 keeps, with the same columns; the last returns what the token files hold.
+
+Documents are dropped by ``doc_id``.  Rows that share an id stay or go
+together, and rows without one always stay, so give every document its own.
 """
 
 from __future__ import annotations
