@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.jobs.snapshots import snapshot_tables
+from reelhouse.landing.files import write_table
 from reelhouse.landing.snapshots import dated_path, read_snapshot
 from reelhouse.plans.reports import rental_reports
 from reelhouse.sources.jdbc import read_jdbc_snapshot
@@ -60,9 +61,9 @@ def dump_database(spark: SparkSession, read: Reader, root: str, ds: str) -> Data
         rows, *nulls = landed.agg(F.count("*"), *[F.count_if(F.col(c).isNull()) for c in schema.names]).first()
         manifest += [(name, field.name, dt.date.fromisoformat(ds), i + 1, field.dataType.simpleString(), rows, nulls[i])
                      for i, field in enumerate(schema)]
-    path = dated_path(root, "manifest", ds)
-    spark.createDataFrame(manifest, "table_name string, column_name string, ds date, position int, column_type string, "
-                                    "row_count bigint, null_count bigint").coalesce(1).write.mode("overwrite").parquet(path)
+    columns = spark.createDataFrame(manifest, "table_name string, column_name string, ds date, position int, "
+                                              "column_type string, row_count bigint, null_count bigint")
+    landed = write_table(columns.coalesce(1), dated_path(root, "manifest", ds))
     if errors:
         raise DumpFailed(", ".join(f"{name}: {error}" for name, error in sorted(errors.items())))
-    return spark.read.parquet(path)
+    return landed

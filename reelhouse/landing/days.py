@@ -2,8 +2,7 @@
 
 Every write makes a new version of the days it brings, in files under
 ``<root>/version=<number>/ds=<date>/``.  A list beside them,
-``<root>/current/upto=<number>/``, says which version of each day counts.  It
-is written last, so readers see all days of a rerun at once or none of them,
+``<root>/current/``, says which version of each day counts.  It is written last, so readers see all days of a rerun at once or none of them,
 and a run that fails midway changes nothing.  A day that a rerun has no rows
 for just leaves the list.
 
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelhouse.landing.files import last_finished
+from reelhouse.landing.files import last_run, next_number, write_table
 
 CURRENT = "ds date, version long"
 
@@ -32,25 +31,24 @@ def _day(value: str | dt.date) -> dt.date:
 
 def current_versions(spark: SparkSession, root: str) -> dict[dt.date, int]:
     """The version that counts of each day that has rows."""
-    last = last_finished(spark, f"{root}/current/*")
+    last = last_run(spark, f"{root}/current")
     if last is None:
         return {}
-    return {row.ds: row.version for row in spark.read.schema(CURRENT).parquet(f"{root}/current/upto={last}").collect()}
+    return {row.ds: row.version for row in spark.read.schema(CURRENT).parquet(last).collect()}
 
 
 def _write_version(rows: DataFrame, root: str, days: set[dt.date] | None) -> set[dt.date]:
     """Write a new version of ``days``, or of those that ``rows`` hold, and
     make it count.  Returns the days that have rows."""
     spark, root = rows.sparkSession, root.rstrip("/")
-    version = (last_finished(spark, f"{root}/current/*") or 0) + 1
+    version = next_number(spark, root, "version")
     # Spark puts small days together and splits large ones among tasks.
-    rows.hint("rebalance", "ds").write.mode("overwrite").partitionBy("ds").parquet(f"{root}/version={version}")
+    rows.hint("rebalance", "ds").write.partitionBy("ds").parquet(f"{root}/version={version}")
     written = spark.read.schema(rows.schema).parquet(f"{root}/version={version}").select("ds").distinct()
     present = {row.ds for row in written.collect()}
     current = {day: old for day, old in current_versions(spark, root).items() if day not in (present if days is None else days)}
     current.update(dict.fromkeys(present, version))
-    spark.createDataFrame(sorted(current.items()), CURRENT).coalesce(1).write.mode("overwrite").parquet(
-        f"{root}/current/upto={version}")
+    write_table(spark.createDataFrame(sorted(current.items()), CURRENT).coalesce(1), f"{root}/current")
     return present
 
 

@@ -1,7 +1,7 @@
 """Dated CSV snapshots of whole tables and the raw-zone layout.
 
 A snapshot of table ``t`` for date ``d`` lives in ``<root>/<t>/ds=<d>/`` as
-CSV with a header row.  The options make it read back unchanged:
+CSV with a header row, each export in a ``run=<number>`` folder of its own.  The options make it read back unchanged:
 
 * NULL is written as an unquoted empty field and an empty string as ``""``;
   the reader maps only the unquoted empty field to NULL;
@@ -9,7 +9,8 @@ CSV with a header row.  The options make it read back unchanged:
   commas, quotes or line breaks are quoted, and reading is multi-line;
 * timestamps carry six fraction digits and their offset.
 
-Rewriting a date replaces that folder only; other dates are untouched.  The
+Readers take the last complete export of a date, so a new one replaces that
+date only and removes no file.  The
 export is one stage from scan to write on the executors: nothing passes
 through the driver and the table is not coalesced into one task.
 """
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from reelhouse.landing.counts import rows_written
+from reelhouse.landing.files import last_run, next_run
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Read-side marker for NULL: the reader sees it for unquoted empty fields only.
@@ -79,15 +81,19 @@ def write_snapshot(df: DataFrame, root: str, table: str, ds: str | dt.date,
     ``<root>[/<source>]/<table>/ds=<ds>/``, replacing that date only.
 
     Returns the number of rows written, counted by the tasks that write them."""
-    path, spark = dated_path(root, table, ds, source), df.sparkSession
-    count = rows_written(spark, lambda: _csv_ready(df).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path))
+    spark = df.sparkSession
+    path = next_run(spark, dated_path(root, table, ds, source))
+    count = rows_written(spark, lambda: _csv_ready(df).write.options(**WRITE_OPTIONS).csv(path))
     return spark.read.options(**READ_OPTIONS).csv(path).count() if count is None else count
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str, ds: str | dt.date,
                   schema: StructType, source: str | None = None) -> DataFrame:
     """A snapshot read back with the table's declared schema."""
+    path = last_run(spark, dated_path(root, table, ds, source))
+    if path is None:
+        raise FileNotFoundError(f"no complete snapshot in {dated_path(root, table, ds, source)}")
     flat = StructType([StructField(f.name, StringType() if _is_nested(f) else f.dataType) for f in schema])
-    rows = spark.read.schema(flat).options(**READ_OPTIONS).csv(dated_path(root, table, ds, source))
+    rows = spark.read.schema(flat).options(**READ_OPTIONS).csv(path)
     return rows.select(*[F.from_json(f.name, f.dataType).alias(f.name) if _is_nested(f) else F.col(f.name)
                          for f in schema])

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.landing.files import next_run, write_table
 from reelhouse.streaming.tables import add_batch, read_newest
 from reelhouse.tables import RENTAL_COLUMNS, RentalTables
 
@@ -124,7 +125,7 @@ def validate(t: RentalTables, quarantine_root: str | None = None,
              fail_on_violation: bool = False) -> DataFrame:
     """One row per (table_name, check) with its number of violating rows,
     zeros included.  With ``quarantine_root``, each check's violating rows
-    are written to ``<root>/<table>/check=<check>/``; with ``fail_on_violation``,
+    are written to ``<root>/<table>/run=<number>/check=<check>/``; with ``fail_on_violation``,
     any violation raises ``ValidationFailed`` after the counts are known."""
     if quarantine_root:
         violating: dict[str, list[DataFrame]] = {}
@@ -135,8 +136,7 @@ def validate(t: RentalTables, quarantine_root: str | None = None,
             rows = frames[0]
             for f in frames[1:]:
                 rows = rows.unionByName(f)
-            (rows.write.mode("overwrite").partitionBy("check")
-             .parquet(f"{quarantine_root.rstrip('/')}/{table}"))
+            rows.write.partitionBy("check").parquet(next_run(rows.sparkSession, f"{quarantine_root.rstrip('/')}/{table}"))
     result = _counts(t)
     if fail_on_violation:
         bad = result.where(F.col("violations") > 0).collect()
@@ -145,12 +145,6 @@ def validate(t: RentalTables, quarantine_root: str | None = None,
     return result
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a table and return it read back from storage."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def rental_latest_state(t: RentalTables, path: str) -> DataFrame:
     """The current-state rental table (one row per rental_id), written to ``path``."""
     return write_table(t.current_rentals(), path)

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.landing.files import write_table
 from reelhouse.landing.snapshots import dated_path
-from reelhouse.plans.quality import write_table
 from reelhouse.plans.reports import REPORTS
 from reelhouse.tables import RentalTables, payments_by_rental
 

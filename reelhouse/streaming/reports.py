@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from reelhouse.landing.files import last_finished
+from reelhouse.landing.files import last_before, last_runs, write_table
 from reelhouse.streaming.jobs import start_batches
 from reelhouse.tables import RentalTables
 
@@ -104,11 +104,11 @@ def start_category_reports(payments: DataFrame, rentals: DataFrame, tables: Rent
     def add(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         differences = batch.select("report", "category_name", *[F.col(f).cast("decimal(28,0)") for f in FIGURES])
-        last = last_finished(spark, f"{table}/*", before=epoch)  # a batch that runs again starts from the same totals
+        last = last_before(last_runs(spark, table, "upto"), epoch)  # a batch that runs again starts from the same totals
         if last is not None:
-            differences = differences.unionByName(spark.read.parquet(f"{table}/upto={last}"))
-        differences.groupBy("report", "category_name").agg(
-            *[F.sum(f).cast("decimal(28,0)").alias(f) for f in FIGURES]).write.mode("overwrite").parquet(f"{table}/upto={epoch}")
+            differences = differences.unionByName(spark.read.parquet(last))
+        write_table(differences.groupBy("report", "category_name").agg(
+            *[F.sum(f).cast("decimal(28,0)").alias(f) for f in FIGURES]), f"{table}/upto={epoch}")
     return start_batches(changes, checkpoint, "append", add, available_now)
 
 
@@ -116,7 +116,7 @@ def read_category_reports(spark: SparkSession, table: str) -> DataFrame:
     """``report``, ``category_name`` and ``total``: revenue, and for each city
     pattern the rental time in seconds of customers who live there, NULL while
     nothing was returned."""
-    sums = spark.read.parquet(f"{table}/upto={last_finished(spark, f'{table}/*')}")
+    sums = spark.read.parquet(last_before(last_runs(spark, table, "upto")))
     total = F.when(F.col("filled") > 0, F.col("micros") * F.lit("0.000001").cast("decimal(6,6)"))
     return sums.where("rows > 0").select("report", "category_name", total.cast("decimal(36,6)").alias("total"))
 

@@ -26,7 +26,7 @@ from pyspark.sql.datasource import DataSource, InputPartition
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.landing.feed import read_documents, write_documents
-from reelhouse.landing.files import last_finished
+from reelhouse.landing.files import last_before, last_runs, write_table
 from reelhouse.sources.rest import DailyApiStreamReader, DatesPartition, DatesReader
 from reelhouse.streaming.jobs import start_batches
 
@@ -135,7 +135,7 @@ def start_patient_landing(days: DataFrame, ask: Ask, landing: str, log: str, che
         if not good.isEmpty():
             write_documents(good.select("ds", "body"), landing)
         settled = earlier.join(asked, "ds", "left_anti")
-        settled.unionByName(asked.drop("body")).coalesce(1).write.mode("overwrite").parquet(f"{log}/batch={epoch}")
+        write_table(settled.unionByName(asked.drop("body")).coalesce(1), f"{log}/batch={epoch}")
 
     return start_batches(days, checkpoint, "append", merge, available_now)
 
@@ -144,8 +144,8 @@ def read_log(spark: SparkSession, log: str, before: float = math.inf) -> DataFra
     """One row per date asked for, up to the last batch or the last one
     ``before`` a number: ds, attempts, the last day it was asked for, and the
     day it was landed (NULL if it never was)."""
-    batch = last_finished(spark, f"{log}/*", before)
-    return spark.createDataFrame([], LOG) if batch is None else spark.read.schema(LOG).parquet(f"{log}/batch={batch}")
+    last = last_before(last_runs(spark, log, "batch"), before)
+    return spark.createDataFrame([], LOG) if last is None else spark.read.schema(LOG).parquet(last)
 
 
 def read_patient_landing(spark: SparkSession, landing: str, log: str) -> DataFrame:

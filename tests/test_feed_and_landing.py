@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
-import re
 import threading
 
 import pytest
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.json import is_json_text
 from reelhouse.jobs.feed import BadAnswer, backfill, catch_up, import_day, rest_fetcher
 from reelhouse.landing.days import read_days, rerun_days, write_days
-from reelhouse.landing.feed import landed_dates, read_documents
+from reelhouse.landing.feed import landed_dates, read_documents, write_documents
 from reelhouse.landing.snapshots import read_snapshot, write_snapshot
 from reelhouse.plans.feed import parse_items
 from reelhouse.sources.rest import read_answers
@@ -147,8 +146,7 @@ def test_landing_read_prunes_to_requested_dates(spark, tmp_root):
     root = os.path.join(tmp_root, "landing")
     backfill(spark, fetch, root, "2024-01-01", "2024-01-06", mode="skip").collect()
     df = read_documents(spark, root, "2024-01-02", "2024-01-02")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PartitionFilters: \[[^\]]*ds", plan)
+    assert df.inputFiles() and all("/ds=2024-01-02/" in file for file in df.inputFiles())
     assert [r.ds for r in df.collect()] == [D(2024, 1, 2)]
 
 
@@ -162,11 +160,34 @@ def test_csv_snapshot_round_trip_keeps_nulls_spaces_and_microseconds(spark, tmp_
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
     empty = spark.createDataFrame([], df.schema)
     assert write_snapshot(empty, tmp_root, "e", "2024-01-01") == 0
-    files = [f for f in os.listdir(os.path.join(tmp_root, "e", "ds=2024-01-01")) if f.endswith(".csv")]
-    text = "".join(open(os.path.join(tmp_root, "e", "ds=2024-01-01", f)).read() for f in files)
+    folder = os.path.join(tmp_root, "e", "ds=2024-01-01", "run=1")
+    text = "".join(open(os.path.join(folder, f)).read() for f in os.listdir(folder) if f.endswith(".csv"))
     assert text.strip() == "id,text,at"
 
 
+def test_writing_again_removes_no_file(spark, tmp_root):
+    def files():
+        return {os.path.join(folder, name): os.path.getsize(os.path.join(folder, name))
+                for folder, _, names in os.walk(tmp_root) for name in names
+                if name.startswith("part-") or name == "own.txt"}
+
+    def document(day, body):
+        return spark.createDataFrame([(D(2024, 1, day), body)], "ds date, body string")
+
+    os.makedirs(f"{tmp_root}/t/ds=2024-01-01")
+    with open(f"{tmp_root}/t/ds=2024-01-01/own.txt", "w") as own:
+        own.write("a file of someone else")
+    small, large = spark.range(3).coalesce(1), spark.range(5).coalesce(1)
+    write_snapshot(small, tmp_root, "t", "2024-01-01")
+    write_documents(document(1, "[1]").union(document(2, "[2]")), f"{tmp_root}/feed")
+    before = files()
+    write_snapshot(large, tmp_root, "t", "2024-01-01")
+    write_documents(document(1, "[3]"), f"{tmp_root}/feed")
+    assert before.items() < files().items()
+    assert read_snapshot(spark, tmp_root, "t", "2024-01-01", large.schema).count() == 5
+    assert {r.ds.day: r.body for r in read_documents(spark, f"{tmp_root}/feed").collect()} == {1: "[3]", 2: "[2]"}
+
+
 def test_written_rows_are_counted_once_when_tasks_repeat(spark, tmp_root):
     from reelhouse.landing.counts import rows_written
 
