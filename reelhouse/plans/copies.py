@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.time import month_start, utc_date
-from reelhouse.tables import RentalTables, payments_by_rental
+from reelhouse.tables import RentalTables
 
 
 def film_revenue_per_copy(t: RentalTables) -> DataFrame:
     """Revenue per copy and month, and whether the copy has paid for its
     film's replacement by then.  Payments without a known copy drop."""
     copies = t.inventory.select("inventory_id", "film_id")
-    monthly = (payments_by_rental(t.payment).join(t.current_rentals().select("rental_id", "inventory_id"), "rental_id")
+    monthly = (t.payments_by_rental().join(t.current_rentals().select("rental_id", "inventory_id"), "rental_id")
                .groupBy("inventory_id", month_start("payment_date").alias("month"))
                .agg(F.sum("amount").cast("decimal(17,2)").alias("revenue")))
     to_date = F.sum("revenue").over(Window.partitionBy("inventory_id").orderBy("month")).cast("decimal(17,2)")

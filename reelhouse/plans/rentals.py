@@ -22,7 +22,7 @@ from reelhouse.functions.time import (
 )
 from reelhouse.operators.dates import date_spine
 from reelhouse.operators.ranking import top_k, top_n_with_ties
-from reelhouse.tables import RentalTables, payments_by_rental
+from reelhouse.tables import RentalTables
 
 
 def _copy_film(t: RentalTables) -> DataFrame:
@@ -57,7 +57,7 @@ def _instant(value: str | dt.datetime) -> F.Column:
 
 def revenue_by_category_month(t: RentalTables) -> DataFrame:
     """Revenue and payment count per (category_id, UTC month of payment)."""
-    per_rental = (payments_by_rental(t.payment)
+    per_rental = (t.payments_by_rental()
                   .groupBy("rental_id", month_start("payment_date").alias("month"))
                   .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("payments")))
     rentals = t.current_rentals().select("rental_id", "inventory_id")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.time import elapsed_micros, epoch_seconds, micros_to_seconds
 from reelhouse.operators.ranking import first_per_group, top_k, top_n_with_ties
 from reelhouse.operators.patterns import tag_patterns
-from reelhouse.tables import RentalTables, payments_by_rental
+from reelhouse.tables import RentalTables
 
 DEFAULT_CATEGORY = "Children"
 DEFAULT_PATTERNS = ("a%", "%-%")
@@ -63,7 +63,7 @@ def revenue_per_film(t: RentalTables) -> DataFrame:
     Payments are de-duplicated and summed per rental in the partitioning the
     current rentals already have, so that join needs no further shuffle; the
     sum per film comes before the bridge, which then sees one row per film."""
-    per_rental = (payments_by_rental(t.payment)
+    per_rental = (t.payments_by_rental()
                   .groupBy("rental_id").agg(F.sum("amount").alias("amount")))
     rentals = t.current_rentals().select("rental_id", "inventory_id")
     return (per_rental.join(rentals, "rental_id")

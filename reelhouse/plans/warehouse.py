@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelhouse.landing.files import write_table
 from reelhouse.landing.snapshots import dated_path
 from reelhouse.plans.reports import REPORTS
-from reelhouse.tables import RentalTables, payments_by_rental
+from reelhouse.tables import RentalTables
 
 
 def rental_version_history(t: RentalTables, path: str) -> DataFrame:
@@ -41,7 +41,7 @@ def rental_star_schema(t: RentalTables, root: str) -> DataFrame:
     write_table(t.category, f"{root}/dim_category")
     write_table(t.film_category_pairs(), f"{root}/film_category")
 
-    paid = payments_by_rental(t.payment).groupBy("rental_id").agg(
+    paid = t.payments_by_rental().groupBy("rental_id").agg(
         F.count("*").alias("payments"), F.sum("amount").alias("paid"))
     customer = customers.select(F.col("customer_id").alias("renter_id"), "city_id")
     copy = copies.select(F.col("inventory_id").alias("copy_id"), "store_id", "film_id")

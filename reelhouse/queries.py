@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.jobs.snapshots import snapshot_tables
 from reelhouse.landing.feed import read_documents
 from reelhouse.landing.snapshots import read_snapshot, write_snapshot
-from reelhouse.plans import (approx, copies, feed, fragments, graphs, models, outages, quality, rentals, reports,
+from reelhouse.plans import (approx, copies, current, feed, fragments, graphs, models, outages, quality, rentals, reports,
                              statements, warehouse)
 from reelhouse.sources.jdbc import scan_key_ranges
 from reelhouse.session import new_work_dir
@@ -89,6 +89,14 @@ def rental_star_schema(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.rental_star_schema(_tables(spark, root), new_work_dir(spark, "star"))
 
 
+def stored_rental_reports(spark: SparkSession, root: str) -> DataFrame:
+    """All rental reports from a current state that is stored once, in buckets
+    of ``rental_id``."""
+    folder = new_work_dir(spark, "rental_state")
+    current.store_current_state(_tables(spark, root), folder)
+    return reports.rental_reports(current.StoredTables(_tables(spark, root), folder))
+
+
 def rental_reports_landed(spark: SparkSession, root: str) -> DataFrame:
     """Every rental report as its own dated table."""
     return warehouse.land_reports(_tables(spark, root), new_work_dir(spark, "raw_zone"), SNAPSHOT_DS)

@@ -90,6 +90,9 @@ class RentalTables:
     def unique_payments(self) -> DataFrame:
         return unique_payments(self.payment)
 
+    def payments_by_rental(self) -> DataFrame:
+        return payments_by_rental(self.payment)
+
     def film_category_pairs(self) -> DataFrame:
         return distinct_pairs(self.film_category, "film_id", "category_id")
 
@@ -123,7 +126,7 @@ def unique_payments(payment: DataFrame) -> DataFrame:
     return payment.dropDuplicates(["payment_id"])
 
 
-def payments_by_rental(payment: DataFrame) -> DataFrame:
+def payments_by_rental(payment: DataFrame, partitions: int | None = None) -> DataFrame:
     """Unique payments that name a rental, hash-partitioned by rental_id.
 
     Copies share their payment_id and hence their rental_id, so removing
@@ -132,7 +135,7 @@ def payments_by_rental(payment: DataFrame) -> DataFrame:
     aggregation and a join with the current rentals (which are partitioned
     by rental_id too).  Fees (NULL rental_id) are left out."""
     return (payment.where(F.col("rental_id").isNotNull())
-            .repartition("rental_id")
+            .repartition(*filter(None, [partitions]), "rental_id")
             .dropDuplicates(["rental_id", "payment_id"]))
 
 
