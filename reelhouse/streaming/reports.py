@@ -1,20 +1,24 @@
 """Category reports that stay current while payments and rentals stream in.
 
 A rental counts by its newest version.  What it adds to the reports is kept as
-state under its id, in the stream's checkpoint.  When a newer version or a
-payment arrives, the rental gives out the difference: what it adds now, less
-what it added before.  Old rentals are never read again.  Each batch adds its
-differences to the stored totals, which are a few rows per category.
+state in the stream's checkpoint.  When a newer version or a payment arrives,
+the rental gives out the difference: what it adds now, less what it added
+before.  Each batch adds its differences to the stored totals, which are a few
+rows per category.
+
+Rentals with neighbouring ids share one state, since Spark calls Python once
+per state.  A batch reads and writes only the states of the rentals it touches.
 """
 
 from __future__ import annotations
 
 import json
-from collections import Counter
+import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -26,6 +30,10 @@ from reelhouse.tables import RentalTables
 REVENUE = "revenue"
 PATTERNS = {"a%": "city ILIKE 'a%'", "%-%": "city LIKE '%-%'"}
 FIGURES = ("rows", "filled", "micros")
+#: Rentals that share a state have ids that are equal but for so many low bits.
+SHARED_BITS = 8
+EVENT = ("rental_id", "payment_id", "version", "categories", "reports", "amount", "filled")
+SUMS = ("payments", "paid", "rentals", "returned", "micros")
 
 
 def _categories_of_copies(tables: RentalTables) -> DataFrame:
@@ -44,52 +52,68 @@ def _reports_of_customers(tables: RentalTables) -> DataFrame:
 
 
 def _events(payments: DataFrame, rentals: DataFrame, tables: RentalTables) -> DataFrame:
+    """Versions and payments alike: ``amount`` is the rental time or the sum
+    paid, in millionths, and ``filled`` tells whether there is one."""
+    def names(column: str) -> Column:
+        return F.coalesce(F.to_json(column), F.lit("[]"))
+
+    micros = F.unix_micros("return_date") - F.unix_micros("rental_date")
     versions = (rentals.join(_categories_of_copies(tables), "inventory_id", "left")
                 .join(_reports_of_customers(tables), "customer_id", "left")
-                .select("rental_id", F.unix_micros("last_update").alias("version"),
-                        F.coalesce("categories", F.array().cast("array<string>")).alias("categories"),
-                        F.coalesce("reports", F.array().cast("array<string>")).alias("reports"),
-                        (F.unix_micros("return_date") - F.unix_micros("rental_date")).alias("micros"),
-                        F.lit(None).cast("string").alias("payment_id"), F.lit(None).cast("long").alias("amount")))
+                .select("rental_id", F.lit(None).cast("string").alias("payment_id"), F.unix_micros("last_update").alias("version"),
+                        names("categories").alias("categories"), names("reports").alias("reports"),
+                        F.coalesce(micros, F.lit(0)).alias("amount"), micros.isNotNull().alias("filled")))
     paid = payments.where("rental_id IS NOT NULL").select(
-        "rental_id", F.lit(None).cast("long").alias("version"), F.lit(None).cast("array<string>").alias("categories"),
-        F.lit(None).cast("array<string>").alias("reports"), F.lit(None).cast("long").alias("micros"),
-        F.col("payment_id").cast("string").alias("payment_id"), (F.col("amount") * 1_000_000).cast("long").alias("amount"))
-    return versions.unionByName(paid)
-
-
-def _adds(rental: dict) -> Counter:
-    """What a rental adds: (report, category, figure) -> amount."""
-    found = Counter()
-    for category in rental["categories"]:
-        for amount in rental["payments"].values():
-            found.update({(REVENUE, category, "rows"): 1, (REVENUE, category, "filled"): 1, (REVENUE, category, "micros"): amount})
-        for report in rental["reports"]:
-            found[report, category, "rows"] += 1
-            if rental["micros"] is not None:
-                found.update({(report, category, "filled"): 1, (report, category, "micros"): rental["micros"]})
-    return found
+        "rental_id", F.col("payment_id").cast("string").alias("payment_id"), F.lit(0).cast("long").alias("version"),
+        F.lit("[]").alias("categories"), F.lit("[]").alias("reports"),
+        (F.col("amount") * 1_000_000).cast("long").alias("amount"), F.lit(True).alias("filled"))
+    return versions.unionByName(paid).withColumn("shared", F.shiftright("rental_id", SHARED_BITS))
 
 
 def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The difference that new versions and payments of one rental make."""
-    rental = json.loads(state.get[0]) if state.exists else {
-        "version": None, "categories": [], "reports": [], "micros": None, "payments": {}}
-    before = _adds(rental)
+    """The difference that new versions and payments make, summed over rentals
+    of the same categories and reports.  The state holds for each rental its
+    newest version, if any, and its payments."""
+    rentals = json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+    sums = defaultdict(lambda: [0] * len(SUMS))
+
+    def count(rental: str, sign: int) -> None:
+        newest, payments = rentals[rental]
+        if newest:
+            _, categories, reports, micros, returned = newest
+            found = sums[categories, reports]
+            for i, n in enumerate((len(payments), sum(payments.values()), 1, int(returned), micros)):
+                found[i] += sign * n
+
+    touched = set()
     for batch in batches:
-        for event in batch.astype(object).where(batch.notna(), None).itertuples():
-            if event.payment_id is not None:
-                rental["payments"][event.payment_id] = int(event.amount)
-            elif rental["version"] is None or event.version > rental["version"]:
-                rental.update(version=int(event.version), categories=list(event.categories), reports=list(event.reports),
-                              micros=None if event.micros is None else int(event.micros))
-    state.update((json.dumps(rental),))
-    after = _adds(rental)
-    after.subtract(before)
-    changed = sorted({(report, category) for (report, category, _), n in after.items() if n})
-    yield pd.DataFrame({"report": [report for report, _ in changed], "category_name": [name for _, name in changed]} | {
-        figure: pd.Series([after[report, name, figure] for report, name in changed], dtype="int64")
-        for figure in FIGURES})
+        for number, payment, version, categories, reports, amount, filled in zip(*(batch[c].tolist() for c in EVENT)):
+            rental = str(number)
+            if rental not in touched:
+                touched.add(rental)
+                rentals.setdefault(rental, [None, {}])
+                count(rental, -1)
+            newest, payments = rentals[rental]
+            if payment is not None:
+                payments[payment] = amount
+            elif newest is None or version > newest[0]:
+                rentals[rental][0] = [version, categories, reports, amount, filled]
+    for rental in touched:
+        count(rental, 1)
+    state.update((zlib.compress(json.dumps(rentals, separators=(",", ":")).encode(), 1),))
+    yield pd.DataFrame([(*names, *found) for names, found in sums.items() if any(found)],
+                       columns=["categories", "reports", *SUMS])
+
+
+def _differences(changes: DataFrame) -> DataFrame:
+    """``report``, ``category_name`` and the figures that ``changes`` add."""
+    def figures(report: Column, *columns: str) -> Column:
+        return F.struct(report.alias("report"), *[F.col(c).cast("decimal(28,0)").alias(f) for c, f in zip(columns, FIGURES)])
+
+    reports = F.concat(F.array(figures(F.lit(REVENUE), "payments", "payments", "paid")), F.transform(
+        F.from_json("reports", "array<string>"), lambda report: figures(report, "rentals", "returned", "micros")))
+    return (changes.withColumn("category_name", F.explode(F.from_json("categories", "array<string>")))
+            .select("category_name", F.inline(reports)).select("report", "category_name", *FIGURES))
 
 
 def start_category_reports(payments: DataFrame, rentals: DataFrame, tables: RentalTables, table: str, checkpoint: str,
@@ -97,13 +121,13 @@ def start_category_reports(payments: DataFrame, rentals: DataFrame, tables: Rent
     """Keep the reports in ``table`` current from the streams ``payments`` and
     ``rentals``, in whatever order they bring their rows.  Copies, older
     versions and batches that run again change nothing."""
-    changes = _events(payments, rentals, tables).groupBy("rental_id").applyInPandasWithState(
-        _changes, "report string, category_name string, rows long, filled long, micros long", "rental string",
+    changes = _events(payments, rentals, tables).groupBy("shared").applyInPandasWithState(
+        _changes, "categories string, reports string, " + ", ".join(f"{name} long" for name in SUMS), "rentals binary",
         "append", GroupStateTimeout.NoTimeout)
 
     def add(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        differences = batch.select("report", "category_name", *[F.col(f).cast("decimal(28,0)") for f in FIGURES])
+        differences = _differences(batch)
         last = last_before(last_runs(spark, table, "upto"), epoch)  # a batch that runs again starts from the same totals
         if last is not None:
             differences = differences.unionByName(spark.read.parquet(last))

@@ -177,3 +177,18 @@ def test_category_reports_in_any_order_and_across_restarts(spark, tmp_root):
         spark.read.parquet(f"{tmp_root}/late/{name}").write.mode("append").parquet(f"{tmp_root}/{name}")
     run()
     assert_same(read_category_reports(spark, f"{tmp_root}/table"), duck(root), CATEGORY_REPORTS_SQL)
+
+
+def test_rentals_with_neighbouring_ids_share_one_state(spark, tmp_root):
+    from reelhouse.streaming.reports import start_category_reports
+    from reelhouse.tables import RentalTables
+
+    root = data_dir("sf0.001")
+    payments, rentals = (jobs.table_stream(spark, root, read_table(spark, root, name).schema, name)
+                         for name in ("payment", "rental"))
+    query = start_category_reports(payments, rentals, RentalTables.load(spark, root), f"{tmp_root}/table", f"{tmp_root}/checkpoint")
+    query.awaitTermination()
+    ids = read_table(spark, root, "rental").select("rental_id").union(
+        read_table(spark, root, "payment").where("rental_id IS NOT NULL").select("rental_id"))
+    states = ids.selectExpr("rental_id div 256").distinct().count()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == states < ids.distinct().count() / 50
