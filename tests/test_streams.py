@@ -180,15 +180,30 @@ def test_category_reports_in_any_order_and_across_restarts(spark, tmp_root):
 
 
 def test_rentals_with_neighbouring_ids_share_one_state(spark, tmp_root):
-    from reelhouse.streaming.reports import start_category_reports
+    from reelhouse.streaming.reports import read_category_reports, start_category_reports
     from reelhouse.tables import RentalTables
 
-    root = data_dir("sf0.001")
-    payments, rentals = (jobs.table_stream(spark, root, read_table(spark, root, name).schema, name)
-                         for name in ("payment", "rental"))
-    query = start_category_reports(payments, rentals, RentalTables.load(spark, root), f"{tmp_root}/table", f"{tmp_root}/checkpoint")
+    tables = RentalTables(
+        inventory=spark.createDataFrame([(1, 1, 1), (2, 2, 1)], "inventory_id long, film_id long, store_id int"),
+        film_category=spark.createDataFrame([(1, 1), (2, 2)], "film_id long, category_id long"),
+        category=spark.createDataFrame([(1, "Drama"), (2, "Music")], "category_id long, name string"),
+        renter=spark.sql("SELECT 1L customer_id, 'A' first_name, 'B' last_name, 'c' email, 1L address_id, true activebool, 1 active"),
+        address=spark.createDataFrame([(1, 1)], "address_id long, city_id long"),
+        city=spark.createDataFrame([(1, "Aix")], "city_id long, city string"))
+    # Ids 1 to 1000; of every tenth, a newer version moves to the other copy.
+    versions = spark.range(1, 1001).selectExpr(
+        "id rental_id", "timestamp_seconds(0) rental_date", "1L inventory_id", "1L customer_id",
+        "timestamp_seconds(60) return_date", "1 staff_id", "timestamp_seconds(60) last_update")
+    newer = versions.where("rental_id % 10 = 0").withColumns(
+        {"inventory_id": F.lit(2).cast("long"), "last_update": F.timestamp_seconds(F.lit(90))})
+    payments = versions.selectExpr("rental_id payment_id", "1L customer_id", "1 staff_id", "rental_id",
+                                   "CAST(2.5 AS DECIMAL(5,2)) amount", "rental_date payment_date")
+    streams = []
+    for name, rows_in in (("payment", payments), ("rental", newer.union(versions))):
+        rows_in.write.parquet(f"{tmp_root}/{name}")
+        streams.append(jobs.table_stream(spark, f"{tmp_root}/{name}", rows_in.schema))
+    query = start_category_reports(*streams, tables, f"{tmp_root}/table", f"{tmp_root}/checkpoint")
     query.awaitTermination()
-    ids = read_table(spark, root, "rental").select("rental_id").union(
-        read_table(spark, root, "payment").where("rental_id IS NOT NULL").select("rental_id"))
-    states = ids.selectExpr("rental_id div 256").distinct().count()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == states < ids.distinct().count() / 50
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 4
+    assert [(report, name, int(total)) for report, name, total in rows(read_category_reports(spark, f"{tmp_root}/table"))] == [
+        ("a%", "Drama", 54000), ("a%", "Music", 6000), ("revenue", "Drama", 2250), ("revenue", "Music", 250)]
