@@ -1,15 +1,22 @@
 """Main text of web pages.
 
-Markup settles most of a page: an ``article`` or ``main`` element holds the
-text, and menus, adverts, forms or comments are known by tag, role or class.
-Pages without such an element leave blocks that markup cannot settle.  For
-those, the pages of a host are read as one token stream, and its suffixes are
-sorted by their first tokens.  Blocks made up of runs that stand in several
-different texts are boilerplate and go.  Pages with the same blocks count as
-one text, so an article under two addresses stays, as do quotes inside blocks.
-
-Spark does the sorting, so the suffix array of a large host is spread over
-many tasks.  Only as many leading tokens are compared as a run must be long.
+Markup tells a lot: an ``article`` or ``main`` element holds the text, and
+menus, adverts, forms or comments are known by tag, role or class.  What it
+leaves open, repeats settle.  All pages of a host are read as one token stream,
+and its suffixes are grouped by their first tokens.  Blocks made up of runs that
+the host repeats are boilerplate and go:
+
+* on a page without such an element, runs that stand in several different texts;
+* inside an ``article`` or ``main`` element, only runs that most pages of the host
+  have.  So a notice in every article goes, but a passage that some articles or
+  versions of one share stays.
+
+Pages with the same blocks count as one text, so an article under two addresses
+stays, as do quotes inside blocks.
+
+Spark does the grouping, so the suffix array of a large host is spread over many
+tasks.  Only as many leading tokens are compared as a run must be long.  Inside
+an ``article``, the suffixes that cover each block from end to end are enough.
 """
 
 from __future__ import annotations
@@ -60,6 +67,8 @@ AROUND_NAMES = {"ad", "ads", "adsense", "advert", "adverts", "advertisement", "a
 RUN = 8
 #: A run is boilerplate when so many different texts of a host have it.
 LEAST_TEXTS = 3
+#: The same inside an ``article`` or ``main`` element, where more than half of the host's pages must have it too.
+LEAST_ARTICLES = 10
 BETWEEN_BLOCKS = "\n\n"
 
 
@@ -142,16 +151,16 @@ def page_blocks(source: str) -> tuple[list[str], bool]:
     return blocks[settled], settled
 
 
-def suffix_keys(tokens: list[str], run: int) -> np.ndarray:
-    """A hash of the first ``run`` tokens of every suffix that has as many."""
-    if len(tokens) < run:
-        return np.zeros(0, np.int64)
-    words = np.array([xxhash.xxh3_64_intdigest(token) for token in tokens], np.uint64)
-    keys = np.zeros(len(words) - run + 1, np.uint64)
-    for i in range(run):
-        keys = (keys ^ words[i:len(words) - run + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
-        keys ^= keys >> np.uint64(29)
-    return keys.view(np.int64)
+def covering_starts(blocks: list[str], run: int) -> Iterator[int]:
+    """Where runs start that cover each block from end to end without reaching
+    into another.  Blocks shorter than a run have none."""
+    start = 0
+    for block in blocks:
+        size = block.count(" ") + 1
+        if size >= run:
+            yield from range(start, start + size - run, run)
+            yield start + size - run
+        start += size
 
 
 def own_blocks(blocks: list[str], repeated: set[int], run: int) -> list[str]:
@@ -165,46 +174,65 @@ def own_blocks(blocks: list[str], repeated: set[int], run: int) -> list[str]:
     return [block for block, start, end in zip(blocks, [0, *ends], ends) if not covered[start:end].all()]
 
 
+def page_suffixes(pages: DataFrame, run: int) -> DataFrame:
+    """The suffixes of all pages: ``host``, ``suffix`` (a hash of its first
+    ``run`` tokens), ``settled`` (whether markup settles the page), ``text`` (a
+    hash of the page's blocks), ``page`` and ``start``, the token it starts at."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            suffixes, starts, sizes, settled, texts = [], [], [], [], []
+            for source in batch["html"]:
+                blocks, by_markup = page_blocks(source or "")
+                tokens = " ".join(blocks).split(" ")
+                found = list(covering_starts(blocks, run) if by_markup else range(len(tokens) - run + 1))
+                suffixes += [xxhash.xxh3_64_intdigest(" ".join(tokens[start:start + run])) for start in found]
+                starts += found
+                sizes.append(len(found))
+                settled.append(by_markup)
+                texts.append(xxhash.xxh3_64_intdigest("\n".join(blocks)))
+            yield pd.DataFrame({
+                "host": np.repeat(batch["host"].to_numpy(), sizes), "suffix": np.array(suffixes, np.uint64).view(np.int64),
+                "settled": np.repeat(np.array(settled, bool), sizes), "text": np.repeat(np.array(texts, np.uint64).view(np.int64), sizes),
+                "page": np.repeat(batch["page"].to_numpy(), sizes), "start": np.array(starts, np.int32)})
+
+    return pages.select("host", "page", "html").mapInPandas(
+        find, "host long, suffix long, settled boolean, text long, page long, start int")
+
+
+def boilerplate_starts(pages: DataFrame, run: int) -> DataFrame:
+    """``page`` and the ``starts`` of its runs that are boilerplate of its host,
+    for pages that have any."""
+    key = ["host", "suffix", "settled"]
+    enough = F.when(F.col("settled"), (F.col("texts") >= LEAST_ARTICLES) & (2 * F.col("texts") > F.col("pages"))).otherwise(
+        F.col("texts") >= LEAST_TEXTS)
+    # Plain counts are no lower than those of different texts, and leave few suffixes to look at closely.
+    frequent = stored(page_suffixes(pages, run).groupBy(key).agg(F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS)
+                      .join(pages.groupBy("host").agg(F.count("*").alias("pages")), "host").where(enough).drop("texts"),
+                      "frequent-suffixes")
+    found = stored(page_suffixes(pages, run).join(frequent, key), "suffixes")
+    repeated = found.groupBy(*key, "pages").agg(F.count_distinct("text").alias("texts")).where(enough)
+    return stored(found.join(repeated.select(key), key).groupBy("page").agg(F.collect_set("start").alias("starts")), "boilerplate")
+
+
 def extract_page_text(pages: DataFrame, *, id_column: str = "page_id", url_column: str = "url",
                       html_column: str = "html", run: int = RUN) -> DataFrame:
     """One row per page: id, url and ``text``, its blocks joined by an
-    empty line; the empty string when a page has none or is NULL.  Ids must
-    be unique among the pages that markup does not settle."""
+    empty line; the empty string when a page has none or is NULL.  Ids may
+    repeat or be NULL."""
     id_type, url_type = (pages.schema[c].dataType.simpleString() for c in (id_column, url_column))
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [page_blocks(source or "") for source in batch["html"]]
-            yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "blocks": [x[0] for x in found],
-                                "settled": [x[1] or not x[0] for x in found]})
-
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, host, same, blocks in batch[["id", "host", "same", "blocks"]].itertuples(index=False):
-                found = suffix_keys(" ".join(blocks).split(" "), run)
-                yield pd.DataFrame({"id": key, "host": host, "same": same, "start": np.arange(len(found)), "suffix": found})
-
     def trim(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [BETWEEN_BLOCKS.join(own_blocks(list(blocks), set() if starts is None else set(starts), run))
-                     for blocks, starts in zip(batch["blocks"], batch["starts"])]
+            texts = [BETWEEN_BLOCKS.join(own_blocks(page_blocks(source or "")[0], set() if starts is None else set(starts), run))
+                     for source, starts in zip(batch["html"], batch["starts"])]
             yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "text": texts})
 
     columns = [F.col(c).alias(name) for c, name in ((id_column, "id"), (url_column, "url"), (html_column, "html"))]
-    parsed = stored(pages.select(*columns).mapInPandas(
-        parse, f"id {id_type}, url {url_type}, blocks array<string>, settled boolean"), "page-blocks")
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)", 1), F.lit("")))
-    open_pages = parsed.where("NOT settled").withColumn("host", host).withColumn("same", F.xxhash64("blocks"))
-    suffixes = open_pages.select("id", "host", "same", "blocks").mapInPandas(
-        keys, f"id {id_type}, host string, same long, start long, suffix long")
-    repeated = suffixes.groupBy("host", "suffix").agg(F.count_distinct("same").alias("texts")).where(
-        F.col("texts") >= LEAST_TEXTS)
-    starts = (suffixes.join(repeated.select("host", "suffix"), ["host", "suffix"])
-              .groupBy("id").agg(F.collect_list("start").alias("starts")))
-    trimmed = open_pages.select("id", "url", "blocks").join(starts, "id", "left").select(
-        "id", "url", "blocks", "starts").mapInPandas(trim, f"id {id_type}, url {url_type}, text string")
-    settled = parsed.where("settled").select("id", "url", F.concat_ws(BETWEEN_BLOCKS, "blocks").alias("text"))
-    return settled.unionByName(trimmed).withColumnsRenamed({"id": id_column, "url": url_column})
+    hosted = pages.select(*columns).withColumn("host", F.xxhash64(host)).withColumn("page", F.xxhash64("host", "html"))
+    return (hosted.join(boilerplate_starts(hosted, run), "page", "left").select("id", "url", "html", "starts")
+            .mapInPandas(trim, f"id {id_type}, url {url_type}, text string")
+            .withColumnsRenamed({"id": id_column, "url": url_column}))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -386,6 +386,20 @@ def test_articles_under_several_addresses_stay(spark):
     assert found == {i: "\n\n".join(page) for i, page in enumerate(blocks)}
 
 
+def test_notices_in_most_articles_of_a_host_go(spark):
+    notice = "sign up for our weekly letter and be the first to know"
+    shared = "the old mill by the river was sold to a young couple last week"
+    texts = [[f"Report {i}", *([shared] if i < 10 else []), f"End {i}"] for i in range(20)]
+    pages = spark.createDataFrame(
+        [(None if i < 2 else 7, f"http://{host}.example/{i}", "<article>" + "".join(f"<p>{x}</p>" for x in [*text, notice]) + "</article>")
+         for host, count in (("large", 20), ("small", 9)) for i, text in enumerate(texts[:count])]
+        + [(8, f"http://copies.example/{i}", f"<main>{notice}</main>") for i in range(20)], "page_id long, url string, html string")
+    found = {r.url: r.text for r in page_text.extract_page_text(pages).collect()}
+    assert found == {**{f"http://large.example/{i}": "\n\n".join(x) for i, x in enumerate(texts)},
+                     **{f"http://small.example/{i}": "\n\n".join([*x, notice]) for i, x in enumerate(texts[:9])},
+                     **{f"http://copies.example/{i}": notice for i in range(20)}}
+
+
 def test_language_of_unseen_documents(spark):
     found = language.document_languages(spark, data_dir("sf0.01")).where("held_out")
     truth = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").select("doc_id", "lang").where("lang IS NOT NULL")
