@@ -13,6 +13,10 @@ A phrase is as rare as its rarest part at least.  So words and pairs of words
 are counted first, by hash, and only phrases made of frequent pairs are counted
 as such.  Tasks test that against a bit map of bounded size; what it lets
 through wrongly is counted like the rest and dropped for its exact count.
+
+A position gives one row at most, whatever the number of phrases that start
+there: its opening, the longest of them.  In sorted openings all that begin with
+the same phrase follow each other, so one pass counts phrases of every length.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -75,12 +81,14 @@ class Words:
     def __init__(self, batches: list[pd.DataFrame]):
         rows = pd.concat(batches)
         numbers = defaultdict(count().__next__)
-        self.words = " ".join(rows["chunk"]).split(" ")
-        self.number = np.fromiter(map(numbers.__getitem__, self.words), np.int64, len(self.words))
+        self.text = " ".join(rows["chunk"]) + " "
+        words = self.text.split(" ")[:-1]
+        self.stops = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        self.number = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
         self.distinct = len(numbers)
         self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))[self.number]
         lengths = np.fromiter((chunk.count(" ") + 1 for chunk in rows["chunk"]), np.int64, len(rows))
-        place = np.arange(len(self.words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         self.own = place < np.repeat(rows["own"].to_numpy(), lengths)
         self.room = np.repeat(lengths, lengths) - place
         self.frequency = np.repeat(rows["frequency"].to_numpy(), lengths)
@@ -107,16 +115,11 @@ class Words:
         one = mix(langs, self.hashes)
         return one, mix(one, np.append(self.hashes[1:], np.uint64(0)))
 
-    def count(self, at: np.ndarray, size: int) -> pd.DataFrame:
-        """How often the phrases of ``size`` words at positions ``at`` occur."""
-        key = self.lang[at] * self.distinct + self.number[at]
-        for i in range(1, size):
-            key = np.unique(key, return_inverse=True)[1] * self.distinct + self.number[at + i]
-        _, first, phrase = np.unique(key, return_index=True, return_inverse=True)
-        counts = np.zeros(len(first), np.int64)
-        np.add.at(counts, phrase, self.frequency[at])
-        return pd.DataFrame({"lang": self.langs[self.lang[at[first]]], "words": size, "f": counts,
-                             "phrase": [" ".join(self.words[i:i + size]) for i in at[first].tolist()]})
+    def openings(self, at: np.ndarray, size: np.ndarray | int, frequency: np.ndarray) -> pd.DataFrame:
+        """The ``size`` words from each position ``at`` on, a space after each."""
+        starts = np.append(0, self.stops)[at].tolist()
+        return pd.DataFrame({"lang": self.langs[self.lang[at]], "f": frequency, "opening": [
+            self.text[start:stop] for start, stop in zip(starts, self.stops[at + size - 1].tolist())]})
 
 
 def frequent_bits(dictionary: DataFrame, least: int) -> np.ndarray:
@@ -139,22 +142,67 @@ def frequent_bits(dictionary: DataFrame, least: int) -> np.ndarray:
     return found
 
 
-def frequent_phrases(dictionary: DataFrame, least: int, longest: int) -> DataFrame:
-    """``lang``, ``phrase``, ``words`` and count ``f`` of all phrases of 1 to
-    ``longest`` words that occur ``least`` times or more."""
+def openings(dictionary: DataFrame, least: int, longest: int) -> DataFrame:
+    """``lang``, ``opening`` and ``f``: at each position the words, up to
+    ``longest``, that may belong to phrases which start there and occur
+    ``least`` times or more."""
     bits = frequent_bits(dictionary, least)
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for words in Words.of(batches):
             places = [hashes & np.uint64(32 * len(bits) - 1) for hashes in words.phrase_hashes()]
             one, two = (bits[at >> np.uint64(5)] >> (at & np.uint64(31)).astype(np.uint32) & np.uint32(1) == 1 for at in places)
-            yield words.count(np.flatnonzero(one & words.own), 1)
-            chain = two & words.own
+            sizes = (one & words.own).astype(np.int64)
+            chain = two & one & words.own
             for size in range(2, longest + 1):
-                yield words.count(np.flatnonzero(chain & (words.room >= size)), size)
+                sizes += chain & (words.room >= size)
                 chain &= np.append(two[size - 1:], np.zeros(size - 1, bool))
+            several = np.flatnonzero(sizes > 1)
+            yield words.openings(several, sizes[several], words.frequency[several])
+            single = np.flatnonzero(sizes == 1)
+            _, first, word = np.unique(words.lang[single] * words.distinct + words.number[single],
+                                       return_index=True, return_inverse=True)
+            counts = np.zeros(len(first), np.int64)
+            np.add.at(counts, word, words.frequency[single])
+            yield words.openings(single[first], 1, counts)
+
+    return dictionary.mapInPandas(look, "lang string, opening string, f long")
 
-    return (dictionary.mapInPandas(look, "lang string, words int, f long, phrase string")
+
+def frequent_phrases(dictionary: DataFrame, least: int, longest: int) -> DataFrame:
+    """``lang``, ``phrase``, ``words`` and count ``f`` of all phrases of 1 to
+    ``longest`` words that occur ``least`` times or more."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            f = batch["f"].to_numpy()
+            words = pc.split_pattern(batch["opening"], " ")
+            # The empty string after the last space ends each list.
+            sizes = pc.list_value_length(words).to_numpy() - 1
+            begins = np.cumsum(sizes + 1) - sizes - 1
+            number = words.flatten().dictionary_encode().indices.to_numpy()
+            lang = batch["lang"].dictionary_encode().indices.to_numpy()
+            new = np.append(True, lang[1:] != lang[:-1])
+            for size in range(1, longest + 1):
+                word = number[begins + np.minimum(size - 1, sizes)]
+                new[1:] |= word[1:] != word[:-1]
+                first = np.flatnonzero(new)
+                counts = np.add.reduceat(f, first)
+                # The first and last phrase may go on in other batches.
+                kept = counts >= least
+                kept[[0, -1]] = True
+                kept &= sizes[first] >= size
+                at = pa.array(first[kept])
+                phrases = [" ".join(found[:size]) for found in words.take(at).to_pylist()]
+                yield pa.RecordBatch.from_pydict({
+                    "lang": batch["lang"].take(at), "words": pa.array([size] * len(at), pa.int32()),
+                    "f": counts[kept], "phrase": pa.array(phrases, pa.string())})
+
+    order = ["lang", "opening"]
+    return (openings(dictionary, least, longest).groupBy(*order).agg(F.sum("f").alias("f"))
+            .repartitionByRange(*order).sortWithinPartitions(*order)
+            .mapInArrow(count, "lang string, words int, f long, phrase string")
             .groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).where(F.col("f") >= least))
 
 

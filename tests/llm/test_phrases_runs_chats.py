@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from reelhouse.llm.chat_format import conversation_digests, format_conversations, read_turns
-from reelhouse.llm.collocations import collocations
+from reelhouse.llm.collocations import chunk_dictionary, collocations, openings
 from reelhouse.llm.periodic_runs import periodic_runs
 from tests.conftest import data_dir
 
@@ -58,6 +58,22 @@ def test_collocations_equal_brute_force(spark, top):
     assert {tuple(row) for row in found.collect()} == brute_collocations(rows, 6, top)
 
 
+def test_phrases_counted_from_one_row_a_position(spark):
+    rng = random.Random(3)
+    rows = [(" ".join(rng.choice("abcdefgh") for _ in range(40)), rng.choice(["en", "de"])) for _ in range(50)]
+    found = openings(chunk_dictionary(documents(spark, rows), 5), 2, 5).collect()
+    assert len(found) <= sum(len(text.split()) for text, _ in rows) == sum(row.f for row in found)
+    # Batches of three rows cut most phrases in parts.
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "3")
+    try:
+        found = collocations(documents(spark, rows), least=4).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert {tuple(row) for row in found} == brute_collocations(rows, 4, 2000)
+
+
 def test_no_collocations_in_no_text(spark):
     assert collocations(documents(spark, [(None, None)]).limit(0)).collect() == []
 
